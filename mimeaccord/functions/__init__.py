@@ -9,6 +9,7 @@ from mimeaccord.functions.lines import (
     fields,
     first_field,
     has_property,
+    once,
     prepare_line,
     strip_line_terminator,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "has_property",
     "input_order",
     "normalise_mime",
+    "once",
     "prepare_line",
     "stamped",
     "strip_line_terminator",

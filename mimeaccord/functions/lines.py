@@ -34,6 +34,17 @@ def fields(prepared: Column) -> Column:
     return F.split(prepared, TAB, -1)
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generator of exactly one row, so Spark evaluates it once per row.
+
+    Catalyst copies a projected expression into every later filter and projection that
+    uses it; for the line split that means splitting each line several times. A column
+    produced by a generator is materialised instead, and filters on it stay above it.
+    Select it with :meth:`Column.alias` like any other column.
+    """
+    return F.explode(F.array(value))
+
+
 def field_count(prepared: Column) -> Column:
     """Number of tab-separated fields of a prepared line."""
     return F.size(fields(prepared))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimeaccord.functions.lines import fields, first_field, has_property, prepare_line
+from mimeaccord.functions.lines import fields, first_field, has_property, once, prepare_line
 from mimeaccord.settings import DEFAULT_TOOLS, MIME
 
 RECORD_FIELDS = ("path", "tool", "property", "result")
@@ -40,7 +40,7 @@ def parse_records(
     source = lines
     if property_hint is not None:
         source = source.where(has_property(F.col(line_col), property_hint))
-    split = source.select(*cols, fields(prepare_line(F.col(line_col))).alias("_fields"))
+    split = source.select(*cols, once(fields(prepare_line(F.col(line_col)))).alias("_fields"))
     return split.where(F.size("_fields") == 4).select(
         *cols, *[F.get("_fields", i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     )
@@ -93,8 +93,14 @@ def split_records(
     The quarantine keeps the raw line, its field count and a ``reason``.
     """
     cols = _others(lines, line_col, keep)
-    prepared = prepare_line(F.col(line_col))
-    tagged = lines.select(*cols, F.col(line_col), fields(prepared).alias("_fields"), prepared.alias("_prepared"))
+    parts = F.struct(prepare_line(F.col(line_col)).alias("prepared"), F.col(line_col).alias("raw"))
+    split = lines.select(*cols, once(parts).alias("_line"))
+    tagged = split.select(
+        *cols,
+        F.col("_line.raw").alias(line_col),
+        F.col("_line.prepared").alias("_prepared"),
+        once(fields(F.col("_line.prepared"))).alias("_fields"),
+    )
     tagged = tagged.withColumn("fields", F.size("_fields")).withColumn(
         "reason", rejection_reason(F.col("fields"), F.col("_prepared"))
     )

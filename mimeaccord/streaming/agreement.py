@@ -64,30 +64,29 @@ def verdict_changes(tools: Sequence[str] = DEFAULT_TOOLS):
                 verdicts[t] = None if entry[0] is None else entry
         before = agreeing(verdicts)
         for pdf in batches:
-            for t in tools:
-                rows = pdf[pdf["tool"] == t]
-                if rows.empty:
+            columns = zip(
+                pdf["tool"].tolist(),
+                pdf["received_us"].tolist(),
+                pdf["run_id"].tolist(),
+                pdf["file_name"].tolist(),
+                pdf["line_no"].tolist(),
+                pdf["result"].tolist(),
+            )
+            for tool, received_us, run_id, file_name, line_no, result in columns:
+                current = verdicts.get(tool, False)
+                if current is False:
                     continue
-                best = max(
-                    zip(
-                        rows["received_us"].astype("int64"),
-                        rows["run_id"].astype("int64"),
-                        rows["file_name"],
-                        rows["line_no"].astype("int64"),
-                        rows["result"],
-                    )
-                )
-                best = (int(best[0]), int(best[1]), str(best[2]), int(best[3]), str(best[4]))
-                if verdicts[t] is None or best[:4] > verdicts[t][:4]:
-                    verdicts[t] = best
+                record = (received_us, run_id, file_name, line_no, result)
+                if current is None or record[:4] > current[:4]:
+                    verdicts[tool] = record
         after = agreeing(verdicts)
-        flat = []
+        flat: list = []
         for t in tools:
             flat += list(verdicts[t]) if verdicts[t] is not None else [None] * width
         state.update(tuple(flat))
-        labels = sorted(after - before) + sorted(before - after)
-        changes = [1] * len(after - before) + [-1] * len(before - after)
-        yield pd.DataFrame({"pair": labels, "change": pd.Series(changes, dtype="int64")})
+        joined, left = sorted(after - before), sorted(before - after)
+        if joined or left:
+            yield pd.DataFrame({"pair": joined + left, "change": [1] * len(joined) + [-1] * len(left)})
 
     return update
 
