@@ -45,6 +45,8 @@ AGREEMENT_COUNTS_SQL = _BASE + "SELECT pair, count(*) AS n FROM markers GROUP BY
 
 PARSE_RECORDS_SQL = _BASE + "SELECT run_id, file_name, line_no, path, tool, property, result FROM records"
 
+RECORDS_SQL = _BASE + "SELECT run_id, file_name, line_no, received_at, path, tool, property, result FROM records"
+
 FILTER_PROPERTY_SQL = _BASE + (
     "SELECT run_id, file_name, line_no, path, tool, property, result FROM records WHERE property = 'mime'"
 )
