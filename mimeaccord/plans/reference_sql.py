@@ -317,6 +317,8 @@ JOIN pairs p ON x.tool = p.a AND y.tool = p.b
 GROUP BY x.day, p.pair
 """
 
+AGREEMENT_REPORT_SQL = AGREEMENT_COUNTS_SQL + " ORDER BY pair"
+
 APPROX_DISTINCT_FILES_SQL = _BASE + "SELECT CAST(count(DISTINCT path) AS DOUBLE) AS files FROM records"
 
 APPROX_AGREEMENT_COUNTS_SQL = _BASE + "SELECT pair, CAST(count(*) AS DOUBLE) AS n FROM markers GROUP BY pair"
