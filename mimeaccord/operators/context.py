@@ -32,7 +32,10 @@ def run_containers(runs: DataFrame) -> DataFrame:
 
 def run_collections(runs: DataFrame, containers: DataFrame) -> DataFrame:
     """``run_id, container_id, collection``; a run without a container row gets null."""
-    archives = containers.select("container_id", "collection")
-    return runs.select("run_id", "container_id").join(archives, "container_id", "left").select(
-        "run_id", "container_id", "collection"
-    )
+    return run_archive_attribute(runs, containers, "collection").select("run_id", "container_id", "collection")
+
+
+def run_archive_attribute(runs: DataFrame, containers: DataFrame, attribute: str) -> DataFrame:
+    """``run_id, container_id, <attribute>`` of the run's archive; null without a container row."""
+    archives = containers.select("container_id", attribute)
+    return runs.select("run_id", "container_id").join(archives, "container_id", "left")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mimeaccord.functions.order import ORDER_COLUMNS, stamped
 from mimeaccord.operators import agreement as agreement_ops
 from mimeaccord.operators import delivery, estimates, history, profiles
-from mimeaccord.operators.context import run_collections, run_containers, sized_lookup
+from mimeaccord.operators.context import run_archive_attribute, run_collections, run_containers, sized_lookup
 from mimeaccord.operators.records import compared_records, extract_key as extract_key_op
 from mimeaccord.operators.records import filter_property as filter_property_op
 from mimeaccord.operators.records import filter_tools as filter_tools_op
@@ -206,6 +206,16 @@ def agreement_counts_by_collection(spark: SparkSession, folder: str) -> DataFram
     return _counts_by_run_attribute(_compared(spark, folder), lookup, "collection")
 
 
+def agreement_counts_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """``container_format, pair, n``: agreement per archive format (zip, tar, warc.gz, ...).
+
+    Verdicts are formed per (format, path); a run or archive without a row falls in the
+    null format.
+    """
+    lookup = run_archive_attribute(ident_runs(spark, folder), containers(spark, folder), "container_format")
+    return _counts_by_run_attribute(_compared(spark, folder), lookup.select("run_id", "container_format"), "container_format")
+
+
 def agreement_counts_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """``run_id, pair, n``; each run's verdicts come from its own output only."""
     verdicts = pivot_verdicts_op(_compared(spark, folder), DEFAULT_TOOLS, keys=("run_id", "path"))

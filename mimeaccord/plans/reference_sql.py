@@ -223,6 +223,12 @@ AGREEMENT_COUNTS_BY_COLLECTION_SQL = _BASE + _BY_GROUP.format(
     group_name="collection",
 )
 
+AGREEMENT_COUNTS_BY_FORMAT_SQL = _BASE + _BY_GROUP.format(
+    group_expr="k.container_format",
+    group_join="LEFT JOIN ident_runs r ON c.run_id = r.run_id LEFT JOIN containers k ON r.container_id = k.container_id",
+    group_name="container_format",
+)
+
 VERDICTS_ENRICHED_SQL = _BASE + """
 , last_run AS (
   SELECT path, run_id FROM compared

@@ -43,6 +43,7 @@ CASES = [
     ("agreement_counts_by_tool_versions", q.agreement_counts_by_tool_versions, sql.AGREEMENT_COUNTS_BY_TOOL_VERSIONS_SQL),
     ("agreement_counts_by_container", q.agreement_counts_by_container, sql.AGREEMENT_COUNTS_BY_CONTAINER_SQL),
     ("agreement_counts_by_collection", q.agreement_counts_by_collection, sql.AGREEMENT_COUNTS_BY_COLLECTION_SQL),
+    ("agreement_counts_by_format", q.agreement_counts_by_format, sql.AGREEMENT_COUNTS_BY_FORMAT_SQL),
     ("verdicts_enriched", q.verdicts_enriched, sql.VERDICTS_ENRICHED_SQL),
     ("rerun_changes", q.rerun_changes, sql.RERUN_CHANGES_SQL),
     ("duplicate_deliveries", q.duplicate_deliveries, sql.DUPLICATE_DELIVERIES_SQL),
