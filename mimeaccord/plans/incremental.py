@@ -4,10 +4,11 @@ A :class:`VerdictStore` is a folder holding
 
 * ``versions/<batch>-<attempt>/verdicts``: one row per path, each compared tool's last
   record stamped with its input order (``struct(received_at, run_id, file_name,
-  line_no, value)``), null where the tool has none;
+  line_no, value)``), null where the tool has none (the first batch's ``batch`` folder
+  serves as its verdicts);
 * ``versions/<batch>-<attempt>/counts``: ``pair, n`` derived from those verdicts;
 * ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the upper
-  bound of ``received_at`` it consumed, and the version folder it produced.
+  bound of ``received_at`` it consumed, and the verdict and count folders it produced.
 
 A batch is committed only after its version is completely written; a batch that failed
 half way leaves an uncommitted attempt folder behind, which is never read, and is
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from mimeaccord.operators.agreement import agrees, count_agreements
+from mimeaccord.operators.agreement import count_agreements
 from mimeaccord.operators.context import fits_broadcast
 from mimeaccord.operators.records import compared_records
 from mimeaccord.operators.verdicts import stamped_verdicts, unstamp
@@ -50,11 +51,14 @@ class VerdictStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tools = tuple(tools)
+        self._last: dict | None = None
 
     # -- commit log
 
     def last_commit(self) -> dict | None:
         """The newest committed batch, or None if nothing was committed yet."""
+        if self._last is not None:
+            return self._last
         try:
             log = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/commits")
         except AnalysisException:
@@ -62,19 +66,22 @@ class VerdictStore:
         if "batch" not in log.columns:
             return None
         rows = log.orderBy(F.col("batch").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        self._last = rows[0].asDict() if rows else None
+        return self._last
 
-    def _commit(self, batch: int, upper: datetime, version: str) -> None:
-        record = self.spark.createDataFrame(
-            [(batch, upper.astimezone(timezone.utc).isoformat(), version)], "batch long, upper string, version string"
+    def _commit(self, batch: int, upper: datetime, verdicts: str, counts: str) -> None:
+        record = {"batch": batch, "upper": upper.astimezone(timezone.utc).isoformat(), "verdicts": verdicts, "counts": counts}
+        frame = self.spark.createDataFrame(
+            [tuple(record.values())], "batch long, upper string, verdicts string, counts string"
         )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
+        frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
+        self._last = record
 
     # -- state
 
     def stamped(self) -> DataFrame | None:
         last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(f"{last['version']}/verdicts")
+        return None if last is None else self.spark.read.parquet(last["verdicts"])
 
     def verdicts(self) -> DataFrame:
         """``path`` and one plain verdict column per tool."""
@@ -89,64 +96,59 @@ class VerdictStore:
         last = self.last_commit()
         if last is None:
             return self.spark.createDataFrame([], "pair string, n long")
-        return self.spark.read.parquet(f"{last['version']}/counts").where(F.col("n") > 0)
+        return self.spark.read.parquet(last["counts"]).where(F.col("n") > 0)
 
     # -- one batch
 
     def apply(self, lines: DataFrame, batch: int, upper: datetime) -> None:
-        """Merge the records of ``lines`` (one batch) into the store and commit it."""
-        fresh = stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools)
+        """Merge the records of ``lines`` (one batch) into the store and commit it.
+
+        The batch's stamped verdicts are written once and read back, which cuts the
+        lineage: the size check and both joins reuse them instead of recomputing.
+        """
         last = self.last_commit()
         version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
+        stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools).write.parquet(
+            f"{version}/batch"
+        )
+        fresh = self.spark.read.parquet(f"{version}/batch")
         if last is None:
-            fresh.write.parquet(f"{version}/verdicts")
-            count_agreements(unstamp(self.spark.read.parquet(f"{version}/verdicts"), self.tools), self.tools).write.parquet(
-                f"{version}/counts"
-            )
-        else:
-            previous = self.spark.read.parquet(f"{last['version']}/verdicts")
-            old_counts = self.spark.read.parquet(f"{last['version']}/counts")
-            touched = self._touched(previous, fresh)
-            carried = self._untouched(previous, fresh)
-            merged = touched.select("path", *[F.greatest(f"_old_{t}", f"_new_{t}").alias(t) for t in self.tools])
-            carried.unionByName(merged).write.parquet(f"{version}/verdicts")
-            delta = self._count_changes(touched)
-            new_counts = (
-                old_counts.join(delta, "pair", "full_outer")
-                .select("pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n"))
-            )
-            new_counts.write.parquet(f"{version}/counts")
-        self._commit(batch, upper, version)
-
-    def _touched(self, previous: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Per path of the batch: its previous stamps (maybe null) and its batch stamps."""
-        old = previous.select("path", *[F.col(t).alias(f"_old_{t}") for t in self.tools])
-        new = fresh.select("path", *[F.col(t).alias(f"_new_{t}") for t in self.tools])
-        paths = new.select("path")
-        if fits_broadcast(paths, BROADCAST_PATHS):
-            old = old.join(F.broadcast(paths), "path", "left_semi")
-        return new.join(old, "path", "left")
-
-    def _untouched(self, previous: DataFrame, fresh: DataFrame) -> DataFrame:
+            count_agreements(unstamp(fresh, self.tools), self.tools).write.parquet(f"{version}/counts")
+            self._commit(batch, upper, f"{version}/batch", f"{version}/counts")
+            return
+        previous = self.spark.read.parquet(last["verdicts"])
         paths = fresh.select("path")
         if fits_broadcast(paths, BROADCAST_PATHS):
             paths = F.broadcast(paths)
-        return previous.join(paths, "path", "left_anti")
+        old = previous.select("path", *[F.col(t).alias(f"_old_{t}") for t in self.tools])
+        new = fresh.select("path", *[F.col(t).alias(f"_new_{t}") for t in self.tools])
+        new.join(old.join(paths, "path", "left_semi"), "path", "left").write.parquet(f"{version}/touched")
+        touched = self.spark.read.parquet(f"{version}/touched")
+        merged = touched.select("path", *[F.greatest(f"_old_{t}", f"_new_{t}").alias(t) for t in self.tools])
+        previous.join(paths, "path", "left_anti").unionByName(merged).write.parquet(f"{version}/verdicts")
+        old_counts = self.spark.read.parquet(last["counts"])
+        new_counts = old_counts.join(self._count_changes(touched), "pair", "full_outer").select(
+            "pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n")
+        )
+        new_counts.write.parquet(f"{version}/counts")
+        self._commit(batch, upper, f"{version}/verdicts", f"{version}/counts")
 
     def _count_changes(self, touched: DataFrame) -> DataFrame:
+        """``pair, change``: agreements gained minus agreements lost by the touched paths."""
         pairs = tool_pairs(self.tools)
         labels = pair_labels(self.tools)
 
-        def verdict(prefix: str, t: str):
-            return F.col(f"{prefix}{t}").getField("value")
+        def was(t: str):
+            return F.col(f"_old_{t}").getField("value")
+
+        def now(t: str):
+            return F.greatest(f"_old_{t}", f"_new_{t}").getField("value")
 
         changes = []
         for i, (a, b) in enumerate(pairs):
-            new_a = F.greatest(f"_old_{a}", f"_new_{a}").getField("value")
-            new_b = F.greatest(f"_old_{b}", f"_new_{b}").getField("value")
-            was = F.coalesce((verdict("_old_", a) == verdict("_old_", b)).cast("int"), F.lit(0))
-            now = F.coalesce((new_a == new_b).cast("int"), F.lit(0))
-            changes.append(F.sum(now - was).alias(f"_c{i}"))
+            before = F.coalesce((was(a) == was(b)).cast("int"), F.lit(0))
+            after = F.coalesce((now(a) == now(b)).cast("int"), F.lit(0))
+            changes.append(F.sum(after - before).alias(f"_c{i}"))
         totals = touched.agg(*changes)
         rows = F.explode(
             F.array(*[F.struct(F.lit(label).alias("pair"), F.col(f"_c{i}").alias("change")) for i, label in enumerate(labels)])
