@@ -85,13 +85,8 @@ def rejection_reason(field_total: Column, prepared: Column) -> Column:
     )
 
 
-def split_records(
-    lines: DataFrame, line_col: str = "line", keep: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """``(records, quarantine)``: every line goes to exactly one of them.
-
-    The quarantine keeps the raw line, its field count and a ``reason``.
-    """
+def tag_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] | None = None) -> DataFrame:
+    """Every line with its split ``_fields``, ``fields`` count and ``reason`` (null for records)."""
     cols = _others(lines, line_col, keep)
     parts = F.struct(prepare_line(F.col(line_col)).alias("prepared"), F.col(line_col).alias("raw"))
     split = lines.select(*cols, once(parts).alias("_line"))
@@ -101,9 +96,20 @@ def split_records(
         F.col("_line.prepared").alias("_prepared"),
         once(fields(F.col("_line.prepared"))).alias("_fields"),
     )
-    tagged = tagged.withColumn("fields", F.size("_fields")).withColumn(
+    return tagged.withColumn("fields", F.size("_fields")).withColumn(
         "reason", rejection_reason(F.col("fields"), F.col("_prepared"))
     )
+
+
+def split_records(
+    lines: DataFrame, line_col: str = "line", keep: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``(records, quarantine)``: every line goes to exactly one of them.
+
+    The quarantine keeps the raw line, its field count and a ``reason``.
+    """
+    cols = _others(lines, line_col, keep)
+    tagged = tag_lines(lines, line_col, keep)
     records = tagged.where(F.col("reason").isNull()).select(
         *cols, *[F.get("_fields", i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     )

@@ -14,38 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from mimeaccord.operators.delivery import LINE_KEY, distinct_rows
+from mimeaccord.operators.delivery import LINE_KEY
 from mimeaccord.operators.history import utc_day
-from mimeaccord.operators.records import RECORD_FIELDS, split_records
+from mimeaccord.operators.records import RECORD_FIELDS, tag_lines
 
 RECORD_COLUMNS = (*LINE_KEY, "received_at", *RECORD_FIELDS)
 QUARANTINE_COLUMNS = (*LINE_KEY, "received_at", "line", "fields", "reason")
-_ALL_COLUMNS = (*LINE_KEY, "received_at", *RECORD_FIELDS, "line", "fields", "reason")
 PARTITIONS = ("table", "received_date")
 
 
 def sorted_lines(lines: DataFrame) -> DataFrame:
-    """Both tables as one frame with a ``table`` column, ready to be written."""
-    records, quarantine = split_records(lines, keep=(*LINE_KEY, "received_at"))
-
-    def shaped(df: DataFrame, table: str) -> DataFrame:
-        present = set(df.columns)
-        cols = [F.col(c) if c in present else F.lit(None).alias(c) for c in _ALL_COLUMNS]
-        typed = df.select(*cols).withColumn("fields", F.col("fields").cast("int"))
-        for c in ("path", "tool", "property", "result", "line", "reason"):
-            typed = typed.withColumn(c, F.col(c).cast("string"))
-        return typed.withColumn("table", F.lit(table)).withColumn("received_date", utc_day(F.col("received_at")))
-
-    return shaped(records, "records").unionByName(shaped(quarantine, "quarantine"))
+    """Both tables as one frame with a ``table`` column, ready to be written.
+
+    Each line is tagged once; record columns are null on quarantine rows and the raw
+    line, field count and reason are null on record rows.
+    """
+    tagged = tag_lines(lines, keep=(*LINE_KEY, "received_at"))
+    is_record = F.col("reason").isNull()
+    return tagged.select(
+        *LINE_KEY,
+        "received_at",
+        *[F.when(is_record, F.get("_fields", i)).alias(name) for i, name in enumerate(RECORD_FIELDS)],
+        F.when(~is_record, F.col("line")).alias("line"),
+        F.when(~is_record, F.col("fields")).cast("int").alias("fields"),
+        "reason",
+        F.when(is_record, F.lit("records")).otherwise(F.lit("quarantine")).alias("table"),
+        utc_day(F.col("received_at")).alias("received_date"),
+    )
 
 
 def write_ingested(rows: DataFrame, target_dir: str, mode: str = "errorifexists") -> None:
     rows.write.mode(mode).partitionBy(*PARTITIONS).parquet(target_dir)
 
 
+def arranged_distinct(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Distinct lines, range-partitioned by arrival day and line key.
+
+    Copies share ``received_at``, so deduplicating on (day, run, file, line) is the same
+    as on the line key, and one range exchange serves both the deduplication and the
+    layout of the written folder: each task holds a contiguous run of days, so a day is
+    written as a few files, and a very large day is split over several tasks.
+    """
+    keys = ["received_date", *LINE_KEY]
+    dated = lines.withColumn("received_date", utc_day(F.col("received_at")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return dated.repartitionByRange(parts, *keys).dropDuplicates(keys).drop("received_date")
+
+
 def ingest_records(spark: SparkSession, lines: DataFrame, target_dir: str) -> str:
     """Deduplicate ``lines`` and write records and quarantine under ``target_dir``."""
-    write_ingested(sorted_lines(distinct_rows(lines)), target_dir)
+    write_ingested(sorted_lines(arranged_distinct(spark, lines)), target_dir)
     return target_dir
 
 
