@@ -133,3 +133,34 @@ def conflicting_results(records: DataFrame, order: Sequence[str] = ORDER_COLUMNS
         F.sort_array("_results").alias("results"),
         F.col("_last.value").alias("latest"),
     )
+
+
+def puid_mime_consistency(records: DataFrame, order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """``puid, mime, n, puid_files, share``: how one tool's format ids map to its MIME verdicts.
+
+    ``records`` are that tool's ``puid`` and ``mime`` records. Per path, the last record of
+    each property is kept in one stamped aggregation; for paths with both, n counts paths
+    per (puid, mime), ``puid_files`` is the id's total and ``share`` the fraction with that
+    MIME verdict. An id whose paths get several MIME verdicts is ambiguous.
+    """
+    last = records.groupBy("path").agg(
+        *[F.max(F.when(F.col("property") == p, stamped(F.col("result"), order))).alias(p) for p in ("puid", "mime")]
+    )
+    both = last.select(F.col("puid.value").alias("puid"), F.col("mime.value").alias("mime")).where(
+        F.col("puid").isNotNull() & F.col("mime").isNotNull()
+    )
+    pairs = _count(both, "puid", "mime")
+    totals = pairs.groupBy("puid").agg(F.sum("n").alias("puid_files"))
+    return pairs.join(totals, "puid").withColumn(
+        "share", F.col("n").cast("double") / F.col("puid_files").cast("double")
+    )
+
+
+def disagreement_hotspots(verdicts: DataFrame, group: str, tools: Sequence[str] = DEFAULT_TOOLS) -> DataFrame:
+    """``group, judged_files, disagreeing_files, share`` for files judged by two or more tools."""
+    answered = sum((F.col(t).isNotNull().cast("int") for t in tools), F.lit(0))
+    judged = verdicts.where(answered >= 2)
+    return judged.groupBy(group).agg(
+        F.count(F.lit(1)).alias("judged_files"),
+        F.count(F.when(F.size(agreeing_pairs(tools)) == 0, F.lit(1))).alias("disagreeing_files"),
+    ).withColumn("share", F.col("disagreeing_files").cast("double") / F.col("judged_files").cast("double"))

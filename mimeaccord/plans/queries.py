@@ -280,6 +280,17 @@ def near_agreements(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.near_agreements(_verdicts(spark, folder))
 
 
+def puid_mime_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """``puid, mime, n, puid_files, share``: droid's MIME verdicts per format registry id."""
+    records = filter_tools_op(_records(spark, folder, keep=ORDER_COLUMNS), ("droid",))
+    return profiles.puid_mime_consistency(records.where(F.col("property").isin(PUID, MIME)))
+
+
+def collection_disagreement_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """``collection, judged_files, disagreeing_files, share``, by each file's last collection."""
+    return profiles.disagreement_hotspots(verdicts_enriched(spark, folder), "collection")
+
+
 def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.conflicting_results(_compared(spark, folder))
 

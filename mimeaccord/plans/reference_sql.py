@@ -360,3 +360,30 @@ PUID_AGREEMENT_SQL = _ANY_TOOLS.format(tools="('droid', 1), ('fido', 2)", prop="
 INGEST_RECORDS_SQL = _BASE + """
 SELECT DISTINCT run_id, file_name, line_no, received_at, path, tool, property, result FROM records
 """
+
+PUID_MIME_CONSISTENCY_SQL = _BASE + """
+, droid_last AS (
+  SELECT path, property, result FROM records
+  WHERE tool = 'droid' AND property IN ('puid', 'mime')
+  QUALIFY row_number() OVER (PARTITION BY path, property
+                             ORDER BY received_at DESC, run_id DESC, file_name DESC, line_no DESC) = 1
+), both_ids AS (
+  SELECT p.result AS puid, m.result AS mime FROM droid_last p
+  JOIN droid_last m ON p.path = m.path AND p.property = 'puid' AND m.property = 'mime'
+)
+SELECT puid, mime, count(*) AS n, sum(count(*)) OVER (PARTITION BY puid) AS puid_files,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY puid) AS share
+FROM both_ids GROUP BY puid, mime
+"""
+
+COLLECTION_DISAGREEMENT_HOTSPOTS_SQL = VERDICTS_ENRICHED_SQL.replace(
+    "SELECT v.path, v.droid, v.unixfile, v.tika, r.container_id, k.collection",
+    ", enriched AS (SELECT v.path, v.droid, v.unixfile, v.tika, r.container_id, k.collection",
+).rstrip() + """)
+SELECT collection, count(*) AS judged_files,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM markers m WHERE m.path = e.path)) AS disagreeing_files,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM markers m WHERE m.path = e.path)) AS DOUBLE) / count(*) AS share
+FROM enriched e
+WHERE (CAST(droid IS NOT NULL AS INT) + CAST(unixfile IS NOT NULL AS INT) + CAST(tika IS NOT NULL AS INT)) >= 2
+GROUP BY collection
+"""

@@ -37,6 +37,8 @@ CASES = [
     ("disagreeing_files", q.disagreeing_files, sql.DISAGREEING_FILES_SQL),
     ("near_agreements", q.near_agreements, sql.NEAR_AGREEMENTS_SQL),
     ("conflicting_results", q.conflicting_results, sql.CONFLICTING_RESULTS_SQL),
+    ("puid_mime_consistency", q.puid_mime_consistency, sql.PUID_MIME_CONSISTENCY_SQL),
+    ("collection_disagreement_hotspots", q.collection_disagreement_hotspots, sql.COLLECTION_DISAGREEMENT_HOTSPOTS_SQL),
     ("latest_statements", q.latest_statements, sql.LATEST_STATEMENTS_SQL),
     ("verdicts_as_of", q.verdicts_as_of, sql.VERDICTS_AS_OF_SQL),
     ("agreement_counts_by_run", q.agreement_counts_by_run, sql.AGREEMENT_COUNTS_BY_RUN_SQL),
