@@ -1,8 +1,8 @@
 """Run and archive context for records: which container and collection a run belongs to.
 
 Runs and containers are far smaller than the line table, but they grow with it, so a
-lookup is broadcast only after its size has been checked; beyond the limit the join is
-left to a shuffle, with AQE splitting skewed run ids.
+lookup is broadcast only after its row count and byte size have been checked; beyond the
+limit the join is left to a shuffle, with AQE splitting skewed run ids.
 """
 
 from __future__ import annotations
@@ -10,18 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped to every task instead of shuffled.
+# Largest lookup that is shipped to every task instead of shuffled: rows and bytes.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(lookup: DataFrame):
+    """Approximate bytes of a row: string and binary lengths, 8 bytes for anything else."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+        if f.dataType.typeName() in ("string", "binary")
+        else F.lit(8)
+        for f in lookup.schema.fields
+    ]
+    return sum(sizes, F.lit(0))
 
 
-def sized_lookup(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``lookup`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    Reads at most ``max_rows + 1`` rows, so the check itself stays cheap on a large input.
+    """
+    probe = lookup.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(lookup)).alias("bytes"))
+    row = probe.collect()[0]
+    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+
+
+def sized_lookup(
+    lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
     """``(lookup, small)``; a small lookup carries a broadcast hint."""
-    small = fits_broadcast(lookup, max_rows)
+    small = fits_broadcast(lookup, max_rows, max_bytes)
     return (F.broadcast(lookup) if small else lookup), small
 
 

@@ -27,10 +27,13 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def daily_agreement_counts(records: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS) -> DataFrame:
+def daily_agreement_counts(
+    records: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, arrivals: DataFrame | None = None
+) -> DataFrame:
     """``day, pair, n``: agreement counts over all output received up to the end of each day.
 
-    Every date from the first to the last day with records is listed; only ``n > 0``
+    Every date from the first to the last arrival is listed (arrivals are the
+    ``received_at`` values of ``arrivals``, by default of ``records``); only ``n > 0``
     is kept.
     """
     pairs = tool_pairs(tools)
@@ -59,7 +62,8 @@ def daily_agreement_counts(records: DataFrame, tools: Sequence[str] = DEFAULT_TO
     ).select("day", "_c.pair", "_c.delta").where(F.col("delta") != 0)
     per_day = deltas.groupBy("day", "pair").agg(F.sum("delta").alias("change"))
 
-    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    arrived = (records if arrivals is None else arrivals).select(utc_day(F.col("received_at")).alias("day"))
+    span = arrived.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = span.where(F.col("first").isNotNull()).select(
         F.explode(F.sequence("first", "last")).alias("day"),
         F.array(*[F.lit(label) for label in labels]).alias("_pairs"),

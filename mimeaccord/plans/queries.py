@@ -331,7 +331,7 @@ def rejected_field_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return history.daily_agreement_counts(_compared(spark, folder))
+    return history.daily_agreement_counts(_compared(spark, folder), arrivals=ident_lines(spark, folder))
 
 
 def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -310,7 +310,7 @@ DAILY_AGREEMENT_COUNTS_SQL = _BASE + """
   SELECT CAST(d AS DATE) AS day FROM (
     SELECT unnest(generate_series(min(CAST(timezone('UTC', received_at) AS DATE)),
                                   max(CAST(timezone('UTC', received_at) AS DATE)), INTERVAL 1 DAY)) AS d
-    FROM compared)
+    FROM ident_lines)
 ), as_of AS (
   SELECT d.day, c.path, c.tool, c.result FROM days d
   JOIN compared c ON CAST(timezone('UTC', c.received_at) AS DATE) <= d.day
