@@ -92,3 +92,54 @@ def rerun_changes(records: DataFrame, runs: DataFrame, order: Sequence[str] = OR
         F.col("result").alias("after"),
     )
     return paired.where(F.col("run_before").isNotNull() & (F.col("before") != F.col("after")))
+
+
+def agreement_drift(
+    records: DataFrame, runs: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, order: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """How pair agreement changed when a file was identified again with other tool versions.
+
+    Per (path, run) the verdicts come from that run's records only. Runs of a path are
+    ordered by ``started_at`` then ``run_id`` (unregistered runs are left out); each two
+    consecutive runs whose ``tool_versions`` differ and that both judged the pair give one
+    transition. Output ``versions_before, versions_after, pair, kept_agreeing, gained,
+    lost, kept_disagreeing``: transitions by agreement before and after.
+    """
+    pairs = tool_pairs(tools)
+    per_run = stamped_verdicts(records, tools, ("path", "run_id"), order)
+    per_run = per_run.select("path", "run_id", *[F.col(t).getField("value").alias(t) for t in tools])
+    registered = per_run.join(runs.select("run_id", "started_at", "tool_versions"), "run_id")
+    w = Window.partitionBy("path").orderBy("started_at", "run_id")
+    stepped = registered.select(
+        "path",
+        F.lag("tool_versions").over(w).alias("versions_before"),
+        F.col("tool_versions").alias("versions_after"),
+        F.lag("run_id").over(w).alias("_previous_run"),
+        *[F.lag(t).over(w).alias(f"_before_{t}") for t in tools],
+        *[F.col(t).alias(f"_after_{t}") for t in tools],
+    ).where(F.col("_previous_run").isNotNull() & ~F.col("versions_before").eqNullSafe(F.col("versions_after")))
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(f"{a}-{b}").alias("pair"),
+                    (F.col(f"_before_{a}") == F.col(f"_before_{b}")).alias("before"),
+                    (F.col(f"_after_{a}") == F.col(f"_after_{b}")).alias("after"),
+                )
+                for a, b in pairs
+            ]
+        )
+    ).alias("_p")
+    judged = stepped.select("versions_before", "versions_after", rows).select(
+        "versions_before", "versions_after", "_p.*"
+    ).where(F.col("before").isNotNull() & F.col("after").isNotNull())
+
+    def count_when(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    return judged.groupBy("versions_before", "versions_after", "pair").agg(
+        count_when(F.col("before") & F.col("after")).alias("kept_agreeing"),
+        count_when(~F.col("before") & F.col("after")).alias("gained"),
+        count_when(F.col("before") & ~F.col("after")).alias("lost"),
+        count_when(~F.col("before") & ~F.col("after")).alias("kept_disagreeing"),
+    )

@@ -57,7 +57,8 @@ def arranged_distinct(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """
     keys = ["received_date", *LINE_KEY]
     dated = lines.withColumn("received_date", utc_day(F.col("received_at")))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
     return dated.repartitionByRange(parts, *keys).dropDuplicates(keys).drop("received_date")
 
 

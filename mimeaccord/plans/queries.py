@@ -334,6 +334,11 @@ def daily_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_agreement_counts(_compared(spark, folder), arrivals=ident_lines(spark, folder))
 
 
+def agreement_drift_by_tool_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair agreement before and after re-identification with other tool versions."""
+    return history.agreement_drift(_compared(spark, folder), ident_runs(spark, folder))
+
+
 def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.rerun_changes(_compared(spark, folder), ident_runs(spark, folder))
 

@@ -387,3 +387,34 @@ FROM enriched e
 WHERE (CAST(droid IS NOT NULL AS INT) + CAST(unixfile IS NOT NULL AS INT) + CAST(tika IS NOT NULL AS INT)) >= 2
 GROUP BY collection
 """
+
+AGREEMENT_DRIFT_BY_TOOL_VERSION_SQL = _BASE + """
+, run_latest AS (
+  SELECT run_id, path, tool, result FROM compared
+  QUALIFY row_number() OVER (PARTITION BY run_id, path, tool ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+), run_paths AS (
+  SELECT DISTINCT l.path, l.run_id, r.started_at, r.tool_versions
+  FROM run_latest l JOIN ident_runs r ON l.run_id = r.run_id
+), steps AS (
+  SELECT path, run_id,
+         lag(run_id) OVER (PARTITION BY path ORDER BY started_at, run_id) AS previous_run,
+         lag(tool_versions) OVER (PARTITION BY path ORDER BY started_at, run_id) AS versions_before,
+         tool_versions AS versions_after
+  FROM run_paths
+), transitions AS (
+  SELECT s.versions_before, s.versions_after, p.pair,
+         (SELECT a.result FROM run_latest a WHERE a.run_id = s.previous_run AND a.path = s.path AND a.tool = p.a)
+       = (SELECT b.result FROM run_latest b WHERE b.run_id = s.previous_run AND b.path = s.path AND b.tool = p.b) AS before,
+         (SELECT a.result FROM run_latest a WHERE a.run_id = s.run_id AND a.path = s.path AND a.tool = p.a)
+       = (SELECT b.result FROM run_latest b WHERE b.run_id = s.run_id AND b.path = s.path AND b.tool = p.b) AS after
+  FROM steps s CROSS JOIN pairs p
+  WHERE s.previous_run IS NOT NULL AND s.versions_before IS DISTINCT FROM s.versions_after
+)
+SELECT versions_before, versions_after, pair,
+       count(*) FILTER (WHERE before AND after) AS kept_agreeing,
+       count(*) FILTER (WHERE NOT before AND after) AS gained,
+       count(*) FILTER (WHERE before AND NOT after) AS lost,
+       count(*) FILTER (WHERE NOT before AND NOT after) AS kept_disagreeing
+FROM transitions WHERE before IS NOT NULL AND after IS NOT NULL
+GROUP BY versions_before, versions_after, pair
+"""
