@@ -1,24 +1,27 @@
 """Incremental verdicts and agreement counts, kept current batch by batch.
 
-A :class:`VerdictStore` is a folder holding
-
-* ``versions/<batch>-<attempt>/verdicts``: one row per path, each compared tool's last
-  record stamped with its input order (``struct(received_at, run_id, file_name,
-  line_no, value)``), null where the tool has none (the first batch's ``batch`` folder
-  serves as its verdicts);
-* ``versions/<batch>-<attempt>/counts``: ``pair, n`` derived from those verdicts;
+A :class:`VerdictStore` is a folder of log-structured verdict state:
+
+* a **base** and a list of **deltas**, each a Parquet table with one row per path and,
+  per compared tool, that tool's last record stamped with its input order
+  (``struct(received_at, run_id, file_name, line_no, value)``), null where the tool has
+  none. Stamps merge with ``max``, so the current verdicts are the per-path maximum
+  over the base and all deltas, whatever their order;
+* ``counts``: ``pair, n`` for the current verdicts;
 * ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the upper
-  bound of ``received_at`` it consumed, and the verdict and count folders it produced.
+  bound of ``received_at`` it consumed, and the base, deltas and counts it produced.
+
+A batch writes only its own stamped verdicts (a new delta) and the three-row counts,
+so its writes grow with the batch, not with the state. Every
+:data:`COMPACT_EVERY` batches the deltas are folded into a new base. To update the
+counts, the previous stamps of the batch's paths are picked out of base and deltas by a
+semi join with the batch's paths (broadcast when their size is checked to be small),
+and counts change by the difference between old and new agreement of those paths only,
+so a path can leave a pair as well as join it.
 
-A batch is committed only after its version is completely written; a batch that failed
+A batch is committed only after everything it wrote is complete; a batch that failed
 half way leaves an uncommitted attempt folder behind, which is never read, and is
 simply redone with a new attempt on restart. Each batch therefore counts exactly once.
-
-Applying a batch reads the previous verdicts but does not shuffle them when the batch
-is small: the batch's paths (size-checked) are broadcast, the previous rows of those
-paths are picked out by a broadcast semi join and the untouched rest is carried over
-by a broadcast anti join. Counts change by the difference between old and new
-agreement of the touched paths only, so a path can leave a pair as well as join it.
 """
 
 from __future__ import annotations
@@ -26,26 +29,31 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
 from mimeaccord.operators.context import fits_broadcast
 from mimeaccord.operators.records import compared_records
-from mimeaccord.operators.verdicts import stamped_verdicts, unstamp
-from mimeaccord.functions.order import ORDER_COLUMNS
+from mimeaccord.operators.verdicts import merge_stamped, stamped_verdicts, unstamp
 from mimeaccord.settings import DEFAULT_TOOLS, pair_labels, tool_pairs
 from mimeaccord.sources.tables import ident_lines
 from mimeaccord.workspace import new_work_dir
 
 # Largest number of batch paths that is broadcast instead of shuffled.
 BROADCAST_PATHS = 2_000_000
+# Deltas kept before they are folded into a new base.
+COMPACT_EVERY = 4
+
+_COMMIT_SCHEMA = "batch long, upper string, base string, deltas array<string>, counts string"
 
 
 class VerdictStore:
-    """Verdict table and pair counts in ``root``, updated one committed batch at a time."""
+    """Verdict state and pair counts in ``root``, updated one committed batch at a time."""
 
     def __init__(self, spark: SparkSession, root: str, tools: Sequence[str] = DEFAULT_TOOLS):
         self.spark = spark
@@ -60,28 +68,41 @@ class VerdictStore:
         if self._last is not None:
             return self._last
         try:
-            log = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/commits")
+            log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
+                f"{self.root}/commits"
+            )
         except AnalysisException:
             return None
-        if "batch" not in log.columns:
-            return None
-        rows = log.orderBy(F.col("batch").desc()).limit(1).collect()
+        rows = log.where(F.col("batch").isNotNull()).orderBy(F.col("batch").desc()).limit(1).collect()
         self._last = rows[0].asDict() if rows else None
         return self._last
 
-    def _commit(self, batch: int, upper: datetime, verdicts: str, counts: str) -> None:
-        record = {"batch": batch, "upper": upper.astimezone(timezone.utc).isoformat(), "verdicts": verdicts, "counts": counts}
-        frame = self.spark.createDataFrame(
-            [tuple(record.values())], "batch long, upper string, verdicts string, counts string"
-        )
+    def _commit(self, batch: int, upper: datetime, base: str, deltas: list[str], counts: str) -> None:
+        record = {
+            "batch": batch,
+            "upper": upper.astimezone(timezone.utc).isoformat(),
+            "base": base,
+            "deltas": deltas,
+            "counts": counts,
+        }
+        frame = self.spark.createDataFrame([tuple(record.values())], _COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
         self._last = record
 
     # -- state
 
+    def _parts(self, last: dict) -> DataFrame:
+        tables = [last["base"], *(last["deltas"] or [])]
+        return reduce(DataFrame.unionByName, [self.spark.read.parquet(t) for t in tables])
+
     def stamped(self) -> DataFrame | None:
+        """Current stamped verdicts, one row per path (base and deltas merged)."""
         last = self.last_commit()
-        return None if last is None else self.spark.read.parquet(last["verdicts"])
+        if last is None:
+            return None
+        if not last["deltas"]:
+            return self.spark.read.parquet(last["base"])
+        return merge_stamped(self._parts(last), self.tools)
 
     def verdicts(self) -> DataFrame:
         """``path`` and one plain verdict column per tool."""
@@ -104,34 +125,41 @@ class VerdictStore:
         """Merge the records of ``lines`` (one batch) into the store and commit it.
 
         The batch's stamped verdicts are written once and read back, which cuts the
-        lineage: the size check and both joins reuse them instead of recomputing.
+        lineage: the size check, the join and the next batches reuse them.
         """
         last = self.last_commit()
         version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
         stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools).write.parquet(
-            f"{version}/batch"
+            f"{version}/delta"
         )
-        fresh = self.spark.read.parquet(f"{version}/batch")
+        fresh = self.spark.read.parquet(f"{version}/delta")
         if last is None:
             count_agreements(unstamp(fresh, self.tools), self.tools).write.parquet(f"{version}/counts")
-            self._commit(batch, upper, f"{version}/batch", f"{version}/counts")
+            self._commit(batch, upper, f"{version}/delta", [], f"{version}/counts")
             return
-        previous = self.spark.read.parquet(last["verdicts"])
+
         paths = fresh.select("path")
         if fits_broadcast(paths, BROADCAST_PATHS):
             paths = F.broadcast(paths)
+        previous = merge_stamped(self._parts(last).join(paths, "path", "left_semi"), self.tools)
         old = previous.select("path", *[F.col(t).alias(f"_old_{t}") for t in self.tools])
         new = fresh.select("path", *[F.col(t).alias(f"_new_{t}") for t in self.tools])
-        new.join(old.join(paths, "path", "left_semi"), "path", "left").write.parquet(f"{version}/touched")
-        touched = self.spark.read.parquet(f"{version}/touched")
-        merged = touched.select("path", *[F.greatest(f"_old_{t}", f"_new_{t}").alias(t) for t in self.tools])
-        previous.join(paths, "path", "left_anti").unionByName(merged).write.parquet(f"{version}/verdicts")
+        touched = new.join(old, "path", "left")
         old_counts = self.spark.read.parquet(last["counts"])
         new_counts = old_counts.join(self._count_changes(touched), "pair", "full_outer").select(
             "pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n")
         )
         new_counts.write.parquet(f"{version}/counts")
-        self._commit(batch, upper, f"{version}/verdicts", f"{version}/counts")
+
+        deltas = [*(last["deltas"] or []), f"{version}/delta"]
+        base = last["base"]
+        if len(deltas) >= COMPACT_EVERY:
+            merged = merge_stamped(
+                reduce(DataFrame.unionByName, [self.spark.read.parquet(t) for t in [base, *deltas]]), self.tools
+            )
+            merged.write.parquet(f"{version}/base")
+            base, deltas = f"{version}/base", []
+        self._commit(batch, upper, base, deltas, f"{version}/counts")
 
     def _count_changes(self, touched: DataFrame) -> DataFrame:
         """``pair, change``: agreements gained minus agreements lost by the touched paths."""

@@ -32,7 +32,7 @@ def test_incremental_store_survives_stops_and_failed_batches(spark, tiny_dir, sc
 
     real_commit = incremental.VerdictStore._commit
 
-    def failing_commit(self, batch, upper, verdicts, counts):
+    def failing_commit(self, batch, upper, base, deltas, counts):
         raise RuntimeError("stopped before commit")
 
     monkeypatch.setattr(incremental.VerdictStore, "_commit", failing_commit)
