@@ -29,9 +29,10 @@ def _row_bytes(lookup: DataFrame):
 def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
     """True when ``lookup`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    Reads at most ``max_rows + 1`` rows, so the check itself stays cheap on a large input.
+    One distributed aggregation over the lookup (combined map-side, one row per task);
+    no rows are gathered in one place to measure them.
     """
-    probe = lookup.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(lookup)).alias("bytes"))
+    probe = lookup.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(lookup)).alias("bytes"))
     row = probe.collect()[0]
     return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
