@@ -143,3 +143,30 @@ def agreement_drift(
         count_when(F.col("before") & ~F.col("after")).alias("lost"),
         count_when(~F.col("before") & ~F.col("after")).alias("kept_disagreeing"),
     )
+
+
+def verdict_stability(
+    records: DataFrame, runs: DataFrame, group: str, order: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """Per value of a run attribute, how often re-identified verdicts changed between runs.
+
+    ``runs`` carries ``run_id, started_at`` and the attribute ``group`` (such as the
+    collection). Run verdicts are as in :func:`rerun_changes`; per (group, path, tool),
+    the runs with a verdict are ordered by ``started_at`` then ``run_id``. Output
+    ``group, reidentified, changed, share``: (path, tool) combinations judged in at least
+    two runs, those whose verdict differed between some two consecutive runs, and the
+    share of the first that changed.
+    """
+    per_run = latest_result(records, ("path", "tool", "run_id"), order)
+    placed = per_run.join(runs.select("run_id", "started_at", group), "run_id")
+    w = Window.partitionBy(group, "path", "tool").orderBy("started_at", "run_id")
+    stepped = placed.select(
+        group, "path", "tool", (F.lag("result").over(w) != F.col("result")).alias("_changed")
+    )
+    per_statement = stepped.groupBy(group, "path", "tool").agg(
+        F.count(F.lit(1)).alias("_runs"), F.max(F.coalesce("_changed", F.lit(False))).alias("_changed")
+    )
+    summary = per_statement.where(F.col("_runs") >= 2).groupBy(group).agg(
+        F.count(F.lit(1)).alias("reidentified"), F.count(F.when(F.col("_changed"), F.lit(1))).alias("changed")
+    )
+    return summary.withColumn("share", F.col("changed").cast("double") / F.col("reidentified").cast("double"))

@@ -339,6 +339,14 @@ def agreement_drift_by_tool_version(spark: SparkSession, folder: str) -> DataFra
     return history.agreement_drift(_compared(spark, folder), ident_runs(spark, folder))
 
 
+def verdict_stability_by_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """``collection, reidentified, changed, share``: how often re-runs changed a verdict."""
+    runs = ident_runs(spark, folder).join(
+        containers(spark, folder).select("container_id", "collection"), "container_id", "left"
+    )
+    return history.verdict_stability(_compared(spark, folder), runs, "collection")
+
+
 def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.rerun_changes(_compared(spark, folder), ident_runs(spark, folder))
 

@@ -418,3 +418,24 @@ SELECT versions_before, versions_after, pair,
 FROM transitions WHERE before IS NOT NULL AND after IS NOT NULL
 GROUP BY versions_before, versions_after, pair
 """
+
+VERDICT_STABILITY_BY_COLLECTION_SQL = _BASE + """
+, run_latest AS (
+  SELECT c.run_id, c.path, c.tool, c.result, r.started_at, k.collection
+  FROM compared c JOIN ident_runs r ON c.run_id = r.run_id
+  LEFT JOIN containers k ON r.container_id = k.container_id
+  QUALIFY row_number() OVER (PARTITION BY c.run_id, c.path, c.tool
+                             ORDER BY c.received_at DESC, c.file_name DESC, c.line_no DESC) = 1
+), stepped AS (
+  SELECT collection, path, tool,
+         lag(result) OVER (PARTITION BY collection, path, tool ORDER BY started_at, run_id) AS before, result
+  FROM run_latest
+), per_statement AS (
+  SELECT collection, path, tool, count(*) AS runs,
+         bool_or(coalesce(before <> result, false)) AS changed
+  FROM stepped GROUP BY collection, path, tool
+)
+SELECT collection, count(*) AS reidentified, count(*) FILTER (WHERE changed) AS changed,
+       CAST(count(*) FILTER (WHERE changed) AS DOUBLE) / count(*) AS share
+FROM per_statement WHERE runs >= 2 GROUP BY collection
+"""

@@ -48,6 +48,7 @@ CASES = [
     ("agreement_counts_by_format", q.agreement_counts_by_format, sql.AGREEMENT_COUNTS_BY_FORMAT_SQL),
     ("verdicts_enriched", q.verdicts_enriched, sql.VERDICTS_ENRICHED_SQL),
     ("rerun_changes", q.rerun_changes, sql.RERUN_CHANGES_SQL),
+    ("verdict_stability_by_collection", q.verdict_stability_by_collection, sql.VERDICT_STABILITY_BY_COLLECTION_SQL),
     ("agreement_drift_by_tool_version", q.agreement_drift_by_tool_version, sql.AGREEMENT_DRIFT_BY_TOOL_VERSION_SQL),
     ("duplicate_deliveries", q.duplicate_deliveries, sql.DUPLICATE_DELIVERIES_SQL),
     ("run_delivery_summary", q.run_delivery_summary, sql.RUN_DELIVERY_SUMMARY_SQL),
