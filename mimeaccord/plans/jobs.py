@@ -97,6 +97,7 @@ def read_sorted_report(spark: SparkSession, folder: str, key: str = "key") -> Da
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one job and print the folder(s) it wrote."""
     parser = argparse.ArgumentParser(prog="mimeaccord.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=["agreement", "count", "report"])
     parser.add_argument("input_dir", help="folder of identification (or marker) text files")

@@ -143,14 +143,17 @@ def agreement_counts(
 
 
 def agree_droid_unixfile(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, droid, unixfile``: files on which droid and unixfile give the same verdict."""
     return agreement_ops.agree(_verdicts(spark, folder), "droid", "unixfile")
 
 
 def agree_droid_tika(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, droid, tika``: files on which droid and tika give the same verdict."""
     return agreement_ops.agree(_verdicts(spark, folder), "droid", "tika")
 
 
 def agree_unixfile_tika(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, unixfile, tika``: files on which unixfile and tika give the same verdict."""
     return agreement_ops.agree(_verdicts(spark, folder), "unixfile", "tika")
 
 
@@ -237,46 +240,57 @@ def agreement_counts_by_tool_versions(spark: SparkSession, folder: str) -> DataF
 
 
 def agreement_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, result, n``: agreeing files per pair and common verdict."""
     return profiles.agreement_by_result(_verdicts(spark, folder))
 
 
 def disagreement_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, result_a, result_b, n``: files per pair of differing verdicts, first tool first."""
     return profiles.disagreement_matrix(_verdicts(spark, folder))
 
 
 def verdict_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """``droid, unixfile, tika, n``: files per verdict triple, a missing verdict counting as a value."""
     return profiles.verdict_combinations(_verdicts(spark, folder))
 
 
 def file_agreement_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, pairs``: the agreeing pair labels of every file, in pair order (empty if none)."""
     return profiles.file_agreement_labels(_verdicts(spark, folder))
 
 
 def tool_result_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, result, n``: files per verdict of each compared tool."""
     return profiles.tool_result_distribution(latest_result_op(_compared(spark, folder)))
 
 
 def top_results_per_tool(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """``tool, rank, result, n``: each tool's ``k`` most frequent verdicts (ties by result bytes)."""
     return profiles.top_results(tool_result_distribution(spark, folder), k)
 
 
 def tool_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, with_verdict, without_verdict``: one row per compared tool."""
     return profiles.tool_coverage(_verdicts(spark, folder))
 
 
 def files_missing_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, missing``: files lacking a verdict from some compared tool, naming those tools."""
     return profiles.files_missing_verdict(_verdicts(spark, folder))
 
 
 def marker_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """``agreeing_pairs, n``: files by the number of agreeing pairs (0, 1 or 3)."""
     return profiles.marker_count_histogram(_verdicts(spark, folder))
 
 
 def disagreeing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, droid, unixfile, tika``: files judged by two or more tools with no agreeing pair."""
     return profiles.disagreeing_files(_verdicts(spark, folder))
 
 
 def near_agreements(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, n``: files whose verdicts differ only in case, outer spaces or MIME parameters."""
     return profiles.near_agreements(_verdicts(spark, folder))
 
 
@@ -292,6 +306,7 @@ def collection_disagreement_hotspots(spark: SparkSession, folder: str) -> DataFr
 
 
 def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, tool, n_distinct, results, latest``: tools that gave a file several MIME results."""
     return profiles.conflicting_results(_compared(spark, folder))
 
 
@@ -299,31 +314,38 @@ def conflicting_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_id, file_name, distinct_lines, rows, extra_rows``: output files loaded more than once."""
     return delivery.duplicate_deliveries(ident_lines(spark, folder))
 
 
 def run_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_id, files, lines, rows, first_received, last_received, late_files`` per run with output."""
     return delivery.run_delivery_summary(ident_lines(spark, folder), ident_runs(spark, folder))
 
 
 def unregistered_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_id, rows, files``: runs that delivered output but have no registration."""
     return delivery.unregistered_runs(ident_lines(spark, folder), ident_runs(spark, folder))
 
 
 def container_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """``container_id, declared_members, identified_files, gap`` for every registered archive."""
     records = _records(spark, folder, keep=("run_id",))
     return delivery.container_completeness(records, ident_runs(spark, folder), containers(spark, folder))
 
 
 def property_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, property, records, paths`` over distinct record lines, names as written."""
     return delivery.statement_inventory(_records(spark, folder))
 
 
 def unregistered_tools(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, records, paths`` for tool names the registry does not know."""
     return delivery.unregistered_tools(_records(spark, folder), tool_registry(spark, folder))
 
 
 def rejected_field_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``fields, n``: distinct non-record lines by their number of fields."""
     return delivery.rejected_field_counts(ident_lines(spark, folder))
 
 
@@ -331,6 +353,7 @@ def rejected_field_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``day, pair, n``: agreement counts as of the end of every day from first to last arrival."""
     return history.daily_agreement_counts(_compared(spark, folder), arrivals=ident_lines(spark, folder))
 
 
@@ -348,6 +371,7 @@ def verdict_stability_by_collection(spark: SparkSession, folder: str) -> DataFra
 
 
 def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, tool, run_before, run_after, before, after`` where a later run changed a verdict."""
     return history.rerun_changes(_compared(spark, folder), ident_runs(spark, folder))
 
 
@@ -355,12 +379,15 @@ def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``files``: HyperLogLog++ estimate of the distinct paths with any record."""
     return estimates.approx_distinct_paths(_records(spark, folder, keep=()))
 
 
 def approx_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, n``: agreement counts computed over 64-bit digests of paths and results."""
     return estimates.approx_agreement_counts(_compared(spark, folder))
 
 
 def sample_agreeing_files(spark: SparkSession, folder: str, per_group: int = 20) -> DataFrame:
+    """``pair, status, sample_rank, path, result_a, result_b``: a reproducible review sample."""
     return estimates.sample_files(_verdicts(spark, folder), per_group=per_group)

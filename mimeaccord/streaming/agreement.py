@@ -35,6 +35,7 @@ CHANGES_SCHEMA = "pair string, change long"
 
 
 def state_schema(tools: Sequence[str]) -> str:
+    """Per tool: the stamp of its last record (arrival micros, run, file, line) and the result."""
     cols = []
     for t in tools:
         cols += [f"{t}_{name} {kind}" for name, kind in _STAMP] + [f"{t}_result string"]

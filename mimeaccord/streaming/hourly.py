@@ -37,6 +37,7 @@ def hourly_line_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def start(
     lines: DataFrame, output_dir: str, checkpoint_dir: str, lateness: str = LATENESS, available_now: bool = True, **trigger
 ) -> StreamingQuery:
+    """Start counting ``lines`` into ``output_dir``; ``available_now`` stops when caught up."""
     writer = (
         hourly_line_counts(lines, lateness)
         .writeStream.outputMode("append")
@@ -49,6 +50,7 @@ def start(
 
 
 def read_hours(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The closed hours written so far."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir)
 
 

@@ -44,6 +44,7 @@ def ingest_batch(spark: SparkSession, target_dir: str):
 def start(
     spark: SparkSession, lines: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = True, **trigger
 ) -> StreamingQuery:
+    """Start ingesting ``lines`` into ``target_dir``; ``available_now`` stops when caught up."""
     writer = lines.writeStream.foreachBatch(ingest_batch(spark, target_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
