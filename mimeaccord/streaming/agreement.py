@@ -1,27 +1,30 @@
 """Running per-pair agreement counts over a stream of tool output.
 
-The stream is keyed by path. For each path the state holds every compared tool's last
-record so far (its input-order stamp and result); a newer record replaces it, whatever
-the micro-batch it arrives in. When a path's verdicts change, the job emits ``+1`` for
-each pair the path starts agreeing on and ``-1`` for each pair it stops agreeing on. A
-streaming aggregation sums those changes per pair, so each trigger publishes the whole
-counts table. State and progress live in the checkpoint folder: a restarted query
-resumes from the last committed batch without losing or counting a change twice.
-
-Records are parsed and filtered in the JVM; only the compared tools' ``mime`` records
-of the batch reach Python, one Arrow batch per path group.
+Each compared tool's last record per path is kept in streaming state; a newer record
+replaces it, whatever the micro-batch it arrives in. When a path's verdicts change, the
+job emits ``+1`` for each pair the path starts agreeing on and ``-1`` for each pair it
+stops agreeing on, and a streaming aggregation sums those changes per pair, so each
+trigger publishes the whole counts table. State and progress live in the checkpoint
+folder: a restarted query resumes from the last committed batch without losing or
+counting a change twice.
+
+The state is a map from path to the last record of each tool, held in RocksDB (off the
+JVM heap), grouped by a hash bucket of the path. Python is called once per touched
+bucket rather than once per path; within a bucket the micro-batch's records are reduced
+chunk by chunk to one latest record per (path, tool), so memory follows the number of
+distinct paths, not of records, and each touched path costs one state read and one
+write. Records are parsed and filtered in the JVM before they reach Python.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
@@ -31,7 +34,11 @@ from mimeaccord.sources.tables import stream_table
 from mimeaccord.workspace import new_work_dir
 
 _STAMP = (("received_us", "long"), ("run_id", "long"), ("file_name", "string"), ("line_no", "long"))
+_STAMP_COLUMNS = [name for name, _ in _STAMP]
 CHANGES_SCHEMA = "pair string, change long"
+# Hash buckets of the path: the unit of grouping handed to Python.
+BUCKETS = 1024
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def state_schema(tools: Sequence[str]) -> str:
@@ -42,59 +49,88 @@ def state_schema(tools: Sequence[str]) -> str:
     return ", ".join(cols)
 
 
-def verdict_changes(tools: Sequence[str] = DEFAULT_TOOLS):
-    """The per-path state function: update last records, emit agreement changes."""
-    tools = tuple(tools)
-    pairs = tool_pairs(tools)
-    width = len(_STAMP) + 1
-
-    def agreeing(verdicts: dict) -> set[str]:
-        found = set()
-        for a, b in pairs:
-            va, vb = verdicts.get(a), verdicts.get(b)
-            if va is not None and vb is not None and va[-1] == vb[-1]:
-                found.add(f"{a}-{b}")
-        return found
-
-    def update(key, batches, state):
-        verdicts: dict[str, tuple | None] = {t: None for t in tools}
-        if state.exists:
-            saved = state.get
-            for i, t in enumerate(tools):
-                entry = tuple(saved[i * width:(i + 1) * width])
-                verdicts[t] = None if entry[0] is None else entry
-        before = agreeing(verdicts)
-        for pdf in batches:
-            columns = zip(
-                pdf["tool"].tolist(),
-                pdf["received_us"].tolist(),
-                pdf["run_id"].tolist(),
-                pdf["file_name"].tolist(),
-                pdf["line_no"].tolist(),
-                pdf["result"].tolist(),
-            )
-            for tool, received_us, run_id, file_name, line_no, result in columns:
-                current = verdicts.get(tool, False)
-                if current is False:
-                    continue
-                record = (received_us, run_id, file_name, line_no, result)
-                if current is None or record[:4] > current[:4]:
+def latest_records(chunks: Iterator[pd.DataFrame]) -> dict[str, dict[str, tuple]]:
+    """``{path: {tool: (received_us, run_id, file_name, line_no, result)}}``, the last of each.
+
+    Each chunk is reduced with a sort before its rows are looked at one by one, so the
+    loop runs over distinct (path, tool) pairs per chunk. Python orders strings by code
+    point, which is the byte order of their UTF-8 form.
+    """
+    latest: dict[str, dict[str, tuple]] = {}
+    for pdf in chunks:
+        if pdf.empty:
+            continue
+        last = pdf.sort_values(_STAMP_COLUMNS, kind="stable").drop_duplicates(["path", "tool"], keep="last")
+        for path, tool, received_us, run_id, file_name, line_no, result in zip(
+            last["path"].tolist(),
+            last["tool"].tolist(),
+            last["received_us"].tolist(),
+            last["run_id"].tolist(),
+            last["file_name"].tolist(),
+            last["line_no"].tolist(),
+            last["result"].tolist(),
+        ):
+            record = (int(received_us), int(run_id), file_name, int(line_no), result)
+            by_tool = latest.setdefault(path, {})
+            current = by_tool.get(tool)
+            if current is None or record[:4] > current[:4]:
+                by_tool[tool] = record
+    return latest
+
+
+class VerdictChanges(StatefulProcessor):
+    """Keeps each path's last record per tool and emits agreement changes per pair."""
+
+    def __init__(self, tools: Sequence[str] = DEFAULT_TOOLS):
+        self.tools = tuple(tools)
+        self.pairs = tool_pairs(self.tools)
+        self.width = len(_STAMP) + 1
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.verdicts = handle.getMapState("verdicts", "path string", state_schema(self.tools))
+
+    def _agreeing(self, verdicts: dict) -> set[str]:
+        return {
+            f"{a}-{b}"
+            for a, b in self.pairs
+            if verdicts.get(a) is not None and verdicts.get(b) is not None and verdicts[a][-1] == verdicts[b][-1]
+        }
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        labels: list[str] = []
+        changes: list[int] = []
+        for path, fresh in latest_records(rows).items():
+            saved = self.verdicts.getValue((path,))
+            verdicts = {}
+            for i, t in enumerate(self.tools):
+                entry = None if saved is None else tuple(saved[i * self.width:(i + 1) * self.width])
+                verdicts[t] = None if entry is None or entry[0] is None else entry
+            before = self._agreeing(verdicts)
+            for tool, record in fresh.items():
+                if tool in verdicts and (verdicts[tool] is None or record[:4] > verdicts[tool][:4]):
                     verdicts[tool] = record
-        after = agreeing(verdicts)
-        flat: list = []
-        for t in tools:
-            flat += list(verdicts[t]) if verdicts[t] is not None else [None] * width
-        state.update(tuple(flat))
-        joined, left = sorted(after - before), sorted(before - after)
-        if joined or left:
-            yield pd.DataFrame({"pair": joined + left, "change": [1] * len(joined) + [-1] * len(left)})
-
-    return update
+            flat: list = []
+            for t in self.tools:
+                flat += list(verdicts[t]) if verdicts[t] is not None else [None] * self.width
+            self.verdicts.updateValue((path,), tuple(flat))
+            after = self._agreeing(verdicts)
+            for label in sorted(after - before):
+                labels.append(label)
+                changes.append(1)
+            for label in sorted(before - after):
+                labels.append(label)
+                changes.append(-1)
+        if labels:
+            yield pd.DataFrame({"pair": labels, "change": pd.Series(changes, dtype="int64")})
+
+    def close(self) -> None:
+        pass
 
 
 def running_counts(lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME) -> DataFrame:
     """Streaming ``pair, n``: the sum of agreement changes per pair."""
     records = compared_records(lines, tools, prop, keep=ORDER_COLUMNS).select(
+        F.pmod(F.xxhash64("path"), F.lit(BUCKETS)).alias("bucket"),
         "path",
         "tool",
         F.unix_micros("received_at").alias("received_us"),
@@ -103,8 +139,11 @@ def running_counts(lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop:
         "line_no",
         "result",
     )
-    changes = records.groupBy("path").applyInPandasWithState(
-        verdict_changes(tools), CHANGES_SCHEMA, state_schema(tools), "append", GroupStateTimeout.NoTimeout
+    changes = records.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=VerdictChanges(tools),
+        outputStructType=CHANGES_SCHEMA,
+        outputMode="Append",
+        timeMode="None",
     )
     return changes.groupBy("pair").agg(F.sum("change").cast("long").alias("n"))
 
@@ -130,7 +169,25 @@ def start(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
-    return writer.start()
+    return _start_with_rocksdb(lines.sparkSession, writer)
+
+
+def _start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
+    """Start with the RocksDB state store; the session's own setting is restored after.
+
+    A query takes its configuration from a copy of the session made when it starts
+    (and from its checkpoint on restart), so the setting applies to this query only.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
