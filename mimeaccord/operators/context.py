@@ -15,7 +15,7 @@ BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def _row_bytes(lookup: DataFrame):
+def row_bytes(lookup: DataFrame):
     """Approximate bytes of a row: string and binary lengths, 8 bytes for anything else."""
     sizes = [
         F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
@@ -32,9 +32,16 @@ def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     One distributed aggregation over the lookup (combined map-side, one row per task);
     no rows are gathered in one place to measure them.
     """
-    probe = lookup.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(lookup)).alias("bytes"))
+    probe = lookup.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(lookup)).alias("bytes"))
     row = probe.collect()[0]
-    return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
+    return within_broadcast_limits(row["rows"], row["bytes"], max_rows, max_bytes)
+
+
+def within_broadcast_limits(
+    rows: int, size: int | None, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> bool:
+    """The broadcast limits applied to a measured row count and byte estimate."""
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def sized_lookup(

@@ -31,13 +31,13 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
-from mimeaccord.operators.context import fits_broadcast
+from mimeaccord.operators.context import row_bytes, within_broadcast_limits
 from mimeaccord.operators.records import compared_records
 from mimeaccord.operators.verdicts import merge_stamped, stamped_verdicts, unstamp
 from mimeaccord.settings import DEFAULT_TOOLS, pair_labels, tool_pairs
@@ -125,11 +125,15 @@ class VerdictStore:
         """Merge the records of ``lines`` (one batch) into the store and commit it.
 
         The batch's stamped verdicts are written once and read back, which cuts the
-        lineage: the size check, the join and the next batches reuse them.
+        lineage: the join and the next batches reuse them. The size of the batch's paths
+        is observed while the delta is written, so the broadcast check costs no job.
         """
         last = self.last_commit()
         version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
-        stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools).write.parquet(
+        stamped = stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools)
+        measured = Observation(f"delta-{batch}-{uuid.uuid4().hex}")
+        paths_size = row_bytes(stamped.select("path"))
+        stamped.observe(measured, F.count(F.lit(1)).alias("rows"), F.sum(paths_size).alias("bytes")).write.parquet(
             f"{version}/delta"
         )
         fresh = self.spark.read.parquet(f"{version}/delta")
@@ -139,7 +143,7 @@ class VerdictStore:
             return
 
         paths = fresh.select("path")
-        if fits_broadcast(paths, BROADCAST_PATHS):
+        if self._small(measured):
             paths = F.broadcast(paths)
         previous = merge_stamped(self._parts(last).join(paths, "path", "left_semi"), self.tools)
         old = previous.select("path", *[F.col(t).alias(f"_old_{t}") for t in self.tools])
@@ -161,6 +165,12 @@ class VerdictStore:
             base, deltas = f"{version}/base", []
         self._commit(batch, upper, base, deltas, f"{version}/counts")
 
+    @staticmethod
+    def _small(measured: Observation) -> bool:
+        """Whether the batch's paths, measured while the delta was written, may be broadcast."""
+        sizes = measured.get
+        return within_broadcast_limits(sizes["rows"], sizes["bytes"], BROADCAST_PATHS)
+
     def _count_changes(self, touched: DataFrame) -> DataFrame:
         """``pair, change``: agreements gained minus agreements lost by the touched paths."""
         pairs = tool_pairs(self.tools)
