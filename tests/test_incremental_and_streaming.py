@@ -129,3 +129,12 @@ def test_hourly_counts_close_hours_and_count_record_lines(spark, tiny_dir, scrat
     # Lines later than the allowance for an already closed hour are not counted.
     assert all(n <= expected[key] for key, n in closed.items())
     assert sum(closed.values()) >= 0.5 * sum(expected.values())
+
+
+def test_streaming_counts_leave_the_session_state_store_setting_alone(spark, scratch, landing):
+    deliver, stream = landing
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    deliver([(0, "a.parquet")])
+    streaming_agreement.start(stream(), os.path.join(scratch, "checkpoint"), os.path.join(scratch, "counts")).awaitTermination()
+    assert spark.conf.get(key, None) == before
