@@ -439,3 +439,15 @@ SELECT collection, count(*) AS reidentified, count(*) FILTER (WHERE changed) AS
        CAST(count(*) FILTER (WHERE changed) AS DOUBLE) / count(*) AS share
 FROM per_statement WHERE runs >= 2 GROUP BY collection
 """
+
+# Record lines per tool and hour whose hour ended at or before the final watermark (latest
+# record arrival minus the 6-hour allowance): the stream's output when the whole table
+# arrives in one micro-batch, so no line is late.
+STREAMING_HOURLY_LINE_COUNTS_SQL = _BASE + """
+SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
+       time_bucket(INTERVAL 1 HOUR, received_at) + INTERVAL 1 HOUR AS hour_end, tool, count(*) AS lines
+FROM records
+WHERE time_bucket(INTERVAL 1 HOUR, received_at) + INTERVAL 1 HOUR
+      <= (SELECT max(received_at) FROM records) - INTERVAL 6 HOUR
+GROUP BY ALL
+"""

@@ -138,3 +138,8 @@ def test_streaming_counts_leave_the_session_state_store_setting_alone(spark, scr
     deliver([(0, "a.parquet")])
     streaming_agreement.start(stream(), os.path.join(scratch, "checkpoint"), os.path.join(scratch, "counts")).awaitTermination()
     assert spark.conf.get(key, None) == before
+
+
+def test_hourly_counts_in_one_batch_are_exact(spark, tiny_dir):
+    got = spark_rows(streaming_hourly.streaming_hourly_line_counts_query(spark, tiny_dir))
+    assert_same_bag(got, duckdb_rows(tiny_dir, reference_sql.STREAMING_HOURLY_LINE_COUNTS_SQL))
