@@ -33,7 +33,7 @@ def approx_agreement_counts(
     hashed = records.select(
         F.xxhash64("path").alias("path"),
         "tool",
-        F.xxhash64("result").cast("string").alias("result"),
+        F.xxhash64("result").alias("result"),
         *order,
     )
     counts = count_agreements(pivot_verdicts(hashed, tools, order=order), tools)
