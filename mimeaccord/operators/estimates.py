@@ -27,8 +27,9 @@ def approx_agreement_counts(
     """``pair, n`` with paths and results replaced by 64-bit hashes before the shuffle.
 
     Paths may be kilobytes long; the shuffle then moves fixed-width digests instead.
-    The count is off only when two different paths or results share a digest, which for
-    a billion paths is expected less than once in ten billion.
+    The count is off only when two different paths or results share a digest: about
+    n^2 / 2^65 colliding pairs for n distinct paths, i.e. 0.03 for a billion paths and
+    about a thousand (a relative error near 1e-8) for 2e11.
     """
     hashed = records.select(
         F.xxhash64("path").alias("path"),
