@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import re
 
 from mimeaccord.plans import queries as q
+from mimeaccord.plans.jobs import folder_markers
 
 
 def plan_text(df) -> str:
@@ -44,3 +46,14 @@ def test_snapshot_filter_reaches_the_scan(spark, tiny_dir):
 def test_small_run_lookup_is_broadcast(spark, tiny_dir):
     plan = plan_text(q.agreement_counts_by_container(spark, tiny_dir))
     assert "BroadcastExchange" in plan
+
+
+def test_text_folder_markers_shuffle_once_by_path(spark, scratch):
+    # Made-up tool output for the test.
+    with open(os.path.join(scratch, "a.tsv"), "w", encoding="utf-8") as out:
+        out.write("a\tdroid\tmime\tx\na\ttika\tmime\tx\n")
+    plan = plan_text(folder_markers(spark, scratch))
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"]
+    assert "hashpartitioning(path" in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("split(") == 1
