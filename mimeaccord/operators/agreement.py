@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimeaccord.settings import DEFAULT_TOOLS, tool_pairs
+from mimeaccord.settings import DEFAULT_TOOLS, pair_labels, tool_pairs
 
 
 def agrees(a: str, b: str) -> Column:
@@ -30,18 +30,22 @@ def agree(verdicts: DataFrame, a: str, b: str, keys: Sequence[str] = ("path",))
     return verdicts.where(agrees(a, b)).select(*keys, a, b)
 
 
-def agreeing_pairs(tools: Sequence[str] = DEFAULT_TOOLS) -> Column:
-    """Array of the labels ``a-b`` that agree, in pair order; empty, never null."""
-    flags = [F.when(agrees(a, b), F.lit(f"{a}-{b}")) for a, b in tool_pairs(tools)]
+def agreeing_pairs(tools: Sequence[str] = DEFAULT_TOOLS, labels: Sequence[str] | None = None) -> Column:
+    """Array of the labels (default ``a-b``) that agree, in pair order; empty, never null."""
+    pairs = zip(tool_pairs(tools), labels or pair_labels(tools))
+    flags = [F.when(agrees(a, b), F.lit(label)) for (a, b), label in pairs]
     return F.array_compact(F.array(*flags))
 
 
 def agreement_markers(
-    verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, keys: Sequence[str] = ()
+    verdicts: DataFrame,
+    tools: Sequence[str] = DEFAULT_TOOLS,
+    keys: Sequence[str] = (),
+    labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row ``pair, n = 1`` per file and agreeing pair (plus ``keys`` if given)."""
     return verdicts.select(
-        *keys, F.explode(agreeing_pairs(tools)).alias("pair"), F.lit(1).cast("long").alias("n")
+        *keys, F.explode(agreeing_pairs(tools, labels)).alias("pair"), F.lit(1).cast("long").alias("n")
     )
 
 
@@ -63,11 +67,14 @@ def _unpivot_counts(
 
 
 def count_agreements(
-    verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, keys: Sequence[str] = ()
+    verdicts: DataFrame,
+    tools: Sequence[str] = DEFAULT_TOOLS,
+    keys: Sequence[str] = (),
+    labels: Sequence[str] | None = None,
 ) -> DataFrame:
     """``keys, pair, n``: files agreeing per pair, one row per pair with ``n > 0``."""
     pairs = tool_pairs(tools)
-    labels = [f"{a}-{b}" for a, b in pairs]
+    labels = list(labels or pair_labels(tools))
     counts = [F.count(F.when(agrees(a, b), F.lit(1))).alias(f"_n{i}") for i, (a, b) in enumerate(pairs)]
     grouped = verdicts.groupBy(*keys).agg(*counts)
     out = _unpivot_counts(grouped, labels, keys, ["pair", "n"], ["n"])

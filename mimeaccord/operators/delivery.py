@@ -1,6 +1,6 @@
 """Delivery checks on raw output: copies, late files, unregistered runs and tools.
 
-Counts of distinct things are built in levels (line, then file, then run), each a
+Counts of distinct things are built in levels (part of a file, file, run), each a
 grouping that Spark combines map-side. A file or run holding a large share of all rows
 is therefore spread over many tasks by its finer keys before it is reduced.
 """
@@ -21,18 +21,21 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(LINE_KEY))
 
 
-def _per_line(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*LINE_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
+def _per_file(lines: DataFrame) -> DataFrame:
+    """Rows, distinct lines and arrival times per file.
+
+    Line numbers are gathered in bitmaps of 32,768 lines before the shuffle, so no row
+    per line is sent.
+    """
+    parts = lines.groupBy("run_id", "file_name", F.bitmap_bucket_number("line_no").alias("_part")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))).alias("lines"),
+        F.count(F.lit(1)).alias("rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-
-
-def _per_file(lines: DataFrame) -> DataFrame:
-    return _per_line(lines).groupBy("run_id", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("copies").alias("rows"),
+    return parts.groupBy("run_id", "file_name").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("rows").alias("rows"),
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
     )

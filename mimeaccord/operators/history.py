@@ -94,6 +94,39 @@ def rerun_changes(records: DataFrame, runs: DataFrame, order: Sequence[str] = OR
     return paired.where(F.col("run_before").isNotNull() & (F.col("before") != F.col("after")))
 
 
+# The name under which runs list a tool's version, where it is not the tool's own.
+VERSION_NAMES = {"unixfile": "file"}
+
+
+def version_shifts(
+    records: DataFrame, runs: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, order: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """``tool, version_before, version_after, mime_before, mime_after, n``: verdicts changed by another version.
+
+    A tool's version in a run is what follows its name in the first fitting entry of
+    ``tool_versions``. For each file and tool, runs without one are left out; two
+    consecutive runs (by ``started_at``, ``run_id``) with different versions and verdicts are
+    a shift. ``n`` counts the files.
+    """
+    entries = [
+        F.struct(F.lit(t).alias("tool"), F.filter("tool_versions", lambda v: F.startswith(v, F.lit(f"{VERSION_NAMES.get(t, t)} "))).alias("found"))
+        for t in tools
+    ]
+    listed = runs.select("run_id", "started_at", F.explode(F.array(*entries)).alias("_v")).select("run_id", "started_at", "_v.tool", F.get("_v.found", 0).alias("_entry"))
+    versions = listed.where(F.col("_entry").isNotNull()).select("run_id", "started_at", "tool", F.expr("substr(_entry, instr(_entry, ' ') + 1)").alias("version"))
+    per_run = latest_result(records, ("path", "tool", "run_id"), order).join(versions, ["run_id", "tool"])
+    w = Window.partitionBy("path", "tool").orderBy("started_at", "run_id")
+    paired = per_run.select(
+        "path", "tool",
+        F.lag("version").over(w).alias("version_before"), F.col("version").alias("version_after"),
+        F.lag("result").over(w).alias("mime_before"), F.col("result").alias("mime_after"),
+    )
+    shifts = paired.where((F.col("version_before") != F.col("version_after")) & (F.col("mime_before") != F.col("mime_after")))
+    keys = ["tool", "version_before", "version_after", "mime_before", "mime_after"]
+    # A file can shift back and forth, so each is counted once.
+    return shifts.groupBy(*keys, "path").agg(F.lit(1)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
 def agreement_drift(
     records: DataFrame, runs: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, order: Sequence[str] = ORDER_COLUMNS
 ) -> DataFrame:

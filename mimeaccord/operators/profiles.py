@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mimeaccord.functions.mime import normalise_mime
+from mimeaccord.functions.mime import lower_ascii, normalise_mime
 from mimeaccord.functions.order import ORDER_COLUMNS, stamped
 from mimeaccord.operators.agreement import agreeing_pairs, agrees, pair_verdict_rows
 from mimeaccord.settings import DEFAULT_TOOLS, tool_pairs
@@ -164,3 +164,34 @@ def disagreement_hotspots(verdicts: DataFrame, group: str, tools: Sequence[str]
         F.count(F.lit(1)).alias("judged_files"),
         F.count(F.when(F.size(agreeing_pairs(tools)) == 0, F.lit(1))).alias("disagreeing_files"),
     ).withColumn("share", F.col("disagreeing_files").cast("double") / F.col("judged_files").cast("double"))
+
+
+def dissent_by_result(verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS) -> DataFrame:
+    """``tool, mime, files, confirmed, dissented, missing`` per tool and result that the other two of three share."""
+    rows = []
+    for own in tools:
+        a, b = (t for t in tools if t != own)
+        rows.append(F.when(agrees(a, b), F.struct(F.lit(own).alias("tool"), F.col(a).alias("mime"), F.col(own).alias("own"))))
+    shared = verdicts.select(F.explode(F.array_compact(F.array(*rows))).alias("_r")).select("_r.*")
+    return shared.groupBy("tool", "mime").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("own") == F.col("mime"), 1)).alias("confirmed"),
+        F.count(F.when(F.col("own") != F.col("mime"), 1)).alias("dissented"),
+        F.count(F.when(F.col("own").isNull(), 1)).alias("missing"),
+    )
+
+
+def extension_mismatches(verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS) -> DataFrame:
+    """``path, extension, mime, usual_mime``: files whose agreed type is not the most frequent of their extension.
+
+    Types are compared without parameters and case. Files without an extension, or without
+    an agreeing pair, are left out; of equally frequent types the first in byte order counts.
+    """
+    shared = F.coalesce(*[F.when(agrees(a, b), F.col(a)) for a, b in tool_pairs(tools)])
+    name = F.substring_index("path", "/", -1)
+    extension = lower_ascii(F.substring_index(name, ".", -1))
+    typed = verdicts.select("path", F.when(F.instr(name, ".") > 0, extension).alias("extension"), normalise_mime(shared).alias("mime"))
+    typed = typed.where(F.col("mime").isNotNull() & (F.col("extension") != ""))
+    counts = typed.groupBy("extension", "mime").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("extension").agg(F.min(F.struct(-F.col("n"), F.col("mime").alias("mime"))).getField("mime").alias("usual_mime"))
+    return typed.join(usual, "extension").where(F.col("mime") != F.col("usual_mime")).select("path", "extension", "mime", "usual_mime")

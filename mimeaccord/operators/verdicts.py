@@ -35,6 +35,17 @@ def latest_result(
     )
 
 
+def numbered_tools(records: DataFrame, tools: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``records`` of the listed tools with ``tool`` replaced by a column-safe name, and those names.
+
+    Tool names are free text: they may hold dots, differ in case only or equal another
+    column's name, so they don't serve as column names themselves.
+    """
+    names = [f"tool_{i}" for i in range(len(tools))]
+    name = F.coalesce(*[F.when(F.col("tool") == tool, F.lit(n)) for tool, n in zip(tools, names)])
+    return records.withColumn("tool", name), names
+
+
 def stamped_verdicts(
     records: DataFrame,
     tools: Sequence[str] = DEFAULT_TOOLS,

@@ -2,26 +2,28 @@
 
 A :class:`VerdictStore` is a folder of log-structured verdict state:
 
-* a **base** and a list of **deltas**, each a Parquet table with one row per path and,
-  per compared tool, that tool's last record stamped with its input order
-  (``struct(received_at, run_id, file_name, line_no, value)``), null where the tool has
-  none. Stamps merge with ``max``, so the current verdicts are the per-path maximum
-  over the base and all deltas, whatever their order;
+* **parts**, each a Parquet table with one row per path and, per compared tool, that tool's
+  last record stamped with its input order (``struct(received_at, run_id, file_name,
+  line_no, value)``), null where the tool has none. Stamps merge with ``max``, so the
+  current verdicts are the per-path maximum over all parts, whatever their order;
 * ``counts``: ``pair, n`` for the current verdicts;
-* ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the upper
-  bound of ``received_at`` it consumed, and the base, deltas and counts it produced.
+* ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the last
+  ``received_at`` it has read, and the parts and counts that now hold.
 
-A batch writes only its own stamped verdicts (a new delta) and the three-row counts,
-so its writes grow with the batch, not with the state. Every
-:data:`COMPACT_EVERY` batches the deltas are folded into a new base. To update the
-counts, the previous stamps of the batch's paths are picked out of base and deltas by a
-semi join with the batch's paths (broadcast when their size is checked to be small),
-and counts change by the difference between old and new agreement of those paths only,
-so a path can leave a pair as well as join it.
+A run continues from that ``received_at``, itself included: output that arrived later, or at
+the same moment, is read whatever the batches were before. Reading a record twice changes
+nothing, because stamps merge with ``max``.
+
+A batch adds one part. Parts are merged when the one before is not at least
+:data:`GROWTH` times as large, so a large part is rewritten rarely and their number stays
+logarithmic. To update the counts, the previous stamps of the batch's paths are picked
+out by their range of paths and a semi join (broadcast when their size is checked to be
+small), and counts change by the difference between old and new agreement of those paths
+only, so a path can leave a pair as well as join it.
 
 A batch is committed only after everything it wrote is complete; a batch that failed
-half way leaves an uncommitted attempt folder behind, which is never read, and is
-simply redone with a new attempt on restart. Each batch therefore counts exactly once.
+half way leaves an uncommitted version folder behind, which is never read. Versions that
+this store object wrote and that the last two commits no longer use are removed.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -39,27 +41,39 @@ from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
 from mimeaccord.operators.context import row_bytes, within_broadcast_limits
 from mimeaccord.operators.records import compared_records
-from mimeaccord.operators.verdicts import merge_stamped, stamped_verdicts, unstamp
-from mimeaccord.settings import DEFAULT_TOOLS, pair_labels, tool_pairs
+from mimeaccord.operators.verdicts import merge_stamped, numbered_tools, stamped_verdicts, unstamp
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels, tool_pairs
 from mimeaccord.sources.tables import ident_lines
 from mimeaccord.workspace import new_work_dir
 
 # Largest number of batch paths that is broadcast instead of shuffled.
 BROADCAST_PATHS = 2_000_000
-# Deltas kept before they are folded into a new base.
-COMPACT_EVERY = 4
+# How much larger a part is than the next one, at least.
+GROWTH = 2
+
+_COMMIT_SCHEMA = "batch long, read_until long, parts array<struct<path: string, rows: long>>, counts string"
 
-_COMMIT_SCHEMA = "batch long, upper string, base string, deltas array<string>, counts string"
+
+def _moment(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 class VerdictStore:
-    """Verdict state and pair counts in ``root``, updated one committed batch at a time."""
+    """Verdict state and pair counts in ``root``, updated one committed batch at a time.
 
-    def __init__(self, spark: SparkSession, root: str, tools: Sequence[str] = DEFAULT_TOOLS):
+    A store is always opened with the tools and property it was begun with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tools = tuple(tools)
+        self.prop = prop
+        self.names = [f"tool_{i}" for i in range(len(self.tools))]
         self._last: dict | None = None
+        # Folders written by this object, and those that only the commit before the last one uses.
+        self._made: set[str] = set()
+        self._retired: set[str] = set()
 
     # -- commit log
 
@@ -74,43 +88,44 @@ class VerdictStore:
         except AnalysisException:
             return None
         rows = log.where(F.col("batch").isNotNull()).orderBy(F.col("batch").desc()).limit(1).collect()
-        self._last = rows[0].asDict() if rows else None
+        self._last = rows[0].asDict(recursive=True) if rows else None
         return self._last
 
-    def _commit(self, batch: int, upper: datetime, base: str, deltas: list[str], counts: str) -> None:
-        record = {
-            "batch": batch,
-            "upper": upper.astimezone(timezone.utc).isoformat(),
-            "base": base,
-            "deltas": deltas,
-            "counts": counts,
-        }
-        frame = self.spark.createDataFrame([tuple(record.values())], _COMMIT_SCHEMA)
+    def _commit(self, batch: int, read_until: int, parts: list[dict], counts: str) -> None:
+        record = {"batch": batch, "read_until": read_until, "parts": parts, "counts": counts}
+        frame = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
+        used = {*(p["path"] for p in parts), counts}
+        self._remove(self._retired)
+        self._retired = self._made - used
         self._last = record
 
-    # -- state
+    def _remove(self, folders: set[str]) -> None:
+        """Remove folders that this object has written."""
+        for folder in folders & self._made:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.discard(folder)
 
-    def _parts(self, last: dict) -> DataFrame:
-        tables = [last["base"], *(last["deltas"] or [])]
-        return reduce(DataFrame.unionByName, [self.spark.read.parquet(t) for t in tables])
+    def _write(self, frame: DataFrame, path: str) -> str:
+        frame.write.parquet(path)
+        self._made.add(path)
+        return path
 
-    def stamped(self) -> DataFrame | None:
-        """Current stamped verdicts, one row per path (base and deltas merged)."""
-        last = self.last_commit()
-        if last is None:
-            return None
-        if not last["deltas"]:
-            return self.spark.read.parquet(last["base"])
-        return merge_stamped(self._parts(last), self.tools)
+    # -- state
+
+    def _parts(self, parts: list[dict]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [self.spark.read.parquet(p["path"]) for p in parts])
 
     def verdicts(self) -> DataFrame:
         """``path`` and one plain verdict column per tool."""
-        stamped = self.stamped()
-        if stamped is None:
-            schema = ", ".join(["path string", *[f"{t} string" for t in self.tools]])
-            return self.spark.createDataFrame([], schema)
-        return unstamp(stamped, self.tools)
+        last = self.last_commit()
+        if last is None:
+            fields = ", ".join(["path string", *[f"{n} string" for n in self.names]])
+            plain = self.spark.createDataFrame([], fields)
+        else:
+            plain = unstamp(merge_stamped(self._parts(last["parts"]), self.names), self.names)
+        return plain.select("path", *[F.col(n).alias(t) for n, t in zip(self.names, self.tools)])
 
     def counts(self) -> DataFrame:
         """``pair, n`` for pairs with at least one agreeing path."""
@@ -121,77 +136,79 @@ class VerdictStore:
 
     # -- one batch
 
-    def apply(self, lines: DataFrame, batch: int, upper: datetime) -> None:
-        """Merge the records of ``lines`` (one batch) into the store and commit it.
+    def apply(self, lines: DataFrame) -> bool:
+        """Merge the records of ``lines`` (one batch) into the store and commit it; False if there are no lines.
 
         The batch's stamped verdicts are written once and read back, which cuts the
-        lineage: the join and the next batches reuse them. The size of the batch's paths
-        is observed while the delta is written, so the broadcast check costs no job.
+        lineage: the join and the next batches reuse them. What has been read and the size
+        of the batch's paths are observed during that write, so they cost no job.
         """
         last = self.last_commit()
+        batch = 0 if last is None else last["batch"] + 1
         version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
-        stamped = stamped_verdicts(compared_records(lines, self.tools, keep=ORDER_COLUMNS), self.tools)
-        measured = Observation(f"delta-{batch}-{uuid.uuid4().hex}")
-        paths_size = row_bytes(stamped.select("path"))
-        stamped.observe(measured, F.count(F.lit(1)).alias("rows"), F.sum(paths_size).alias("bytes")).write.parquet(
-            f"{version}/delta"
-        )
-        fresh = self.spark.read.parquet(f"{version}/delta")
+        read, measured = Observation(), Observation()
+        seen = lines.observe(read, F.max(F.unix_micros("received_at")).alias("until"))
+        records, names = numbered_tools(compared_records(seen, self.tools, self.prop, keep=ORDER_COLUMNS), self.tools)
+        stamped = stamped_verdicts(records, names)
+        sizes = [F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(stamped.select("path"))).alias("bytes")]
+        ends = [F.min("path").alias("first"), F.max("path").alias("last")]
+        delta = self._write(stamped.observe(measured, *sizes, *ends), f"{version}/delta")
+        until, size = read.get.get("until"), measured.get
+        if until is None:
+            return False
+        fresh = self.spark.read.parquet(delta)
+        parts = [*(last["parts"] if last else []), {"path": delta, "rows": size["rows"]}]
         if last is None:
-            count_agreements(unstamp(fresh, self.tools), self.tools).write.parquet(f"{version}/counts")
-            self._commit(batch, upper, f"{version}/delta", [], f"{version}/counts")
-            return
-
-        paths = fresh.select("path")
-        if self._small(measured):
-            paths = F.broadcast(paths)
-        previous = merge_stamped(self._parts(last).join(paths, "path", "left_semi"), self.tools)
-        old = previous.select("path", *[F.col(t).alias(f"_old_{t}") for t in self.tools])
-        new = fresh.select("path", *[F.col(t).alias(f"_new_{t}") for t in self.tools])
-        touched = new.join(old, "path", "left")
-        old_counts = self.spark.read.parquet(last["counts"])
-        new_counts = old_counts.join(self._count_changes(touched), "pair", "full_outer").select(
-            "pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n")
-        )
-        new_counts.write.parquet(f"{version}/counts")
-
-        deltas = [*(last["deltas"] or []), f"{version}/delta"]
-        base = last["base"]
-        if len(deltas) >= COMPACT_EVERY:
-            merged = merge_stamped(
-                reduce(DataFrame.unionByName, [self.spark.read.parquet(t) for t in [base, *deltas]]), self.tools
+            counts = count_agreements(unstamp(fresh, names), names, labels=pair_labels(self.tools))
+        else:
+            paths = fresh.select("path")
+            if within_broadcast_limits(size["rows"], size["bytes"], BROADCAST_PATHS):
+                paths = F.broadcast(paths)
+            near = self._parts(last["parts"]).where(F.col("path").between(F.lit(size["first"]), F.lit(size["last"])))
+            previous = merge_stamped(near.join(paths, "path", "left_semi"), names)
+            old = previous.select("path", *[F.col(n).alias(f"_old_{n}") for n in names])
+            new = fresh.select("path", *[F.col(n).alias(f"_new_{n}") for n in names])
+            changes = self._count_changes(new.join(old, "path", "left"))
+            counts = self.spark.read.parquet(last["counts"]).join(changes, "pair", "full_outer").select(
+                "pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n")
             )
-            merged.write.parquet(f"{version}/base")
-            base, deltas = f"{version}/base", []
-        self._commit(batch, upper, base, deltas, f"{version}/counts")
-
-    @staticmethod
-    def _small(measured: Observation) -> bool:
-        """Whether the batch's paths, measured while the delta was written, may be broadcast."""
-        sizes = measured.get
-        return within_broadcast_limits(sizes["rows"], sizes["bytes"], BROADCAST_PATHS)
+        counts_path = self._write(counts, f"{version}/counts")
+        self._commit(batch, until, self._folded(parts, version), counts_path)
+        return True
+
+    def _folded(self, parts: list[dict], version: str) -> list[dict]:
+        """``parts``, the last ones merged into one if they are not much smaller than the one before."""
+        keep = len(parts) - 1
+        rows = parts[keep]["rows"]
+        while keep and parts[keep - 1]["rows"] < GROWTH * rows:
+            keep -= 1
+            rows += parts[keep]["rows"]
+        if keep == len(parts) - 1:
+            return parts
+        counted = Observation()
+        merged = merge_stamped(self._parts(parts[keep:]), self.names).observe(counted, F.count(F.lit(1)).alias("rows"))
+        # Sorted by path, so that batches of a few archives skip most of it.
+        path = self._write(merged.repartitionByRange("path").sortWithinPartitions("path"), f"{version}/merged")
+        return [*parts[:keep], {"path": path, "rows": min(rows, counted.get["rows"])}]
 
     def _count_changes(self, touched: DataFrame) -> DataFrame:
         """``pair, change``: agreements gained minus agreements lost by the touched paths."""
-        pairs = tool_pairs(self.tools)
-        labels = pair_labels(self.tools)
 
-        def was(t: str):
-            return F.col(f"_old_{t}").getField("value")
+        def was(n: str):
+            return F.col(f"_old_{n}").getField("value")
 
-        def now(t: str):
-            return F.greatest(f"_old_{t}", f"_new_{t}").getField("value")
+        def now(n: str):
+            return F.greatest(f"_old_{n}", f"_new_{n}").getField("value")
 
         changes = []
-        for i, (a, b) in enumerate(pairs):
+        for i, (a, b) in enumerate(tool_pairs(self.names)):
             before = F.coalesce((was(a) == was(b)).cast("int"), F.lit(0))
             after = F.coalesce((now(a) == now(b)).cast("int"), F.lit(0))
             changes.append(F.sum(after - before).alias(f"_c{i}"))
         totals = touched.agg(*changes)
-        rows = F.explode(
-            F.array(*[F.struct(F.lit(label).alias("pair"), F.col(f"_c{i}").alias("change")) for i, label in enumerate(labels)])
-        ).alias("_r")
-        return totals.select(rows).select("_r.pair", F.coalesce("_r.change", F.lit(0)).cast("long").alias("change"))
+        pairs = [F.struct(F.lit(p).alias("pair"), F.col(f"_c{i}").alias("change")) for i, p in enumerate(pair_labels(self.tools))]
+        rows = totals.select(F.explode(F.array(*pairs)).alias("_r"))
+        return rows.select("_r.pair", F.coalesce("_r.change", F.lit(0)).cast("long").alias("change"))
 
 
 def month_bounds(lines: DataFrame) -> list[datetime]:
@@ -213,25 +230,22 @@ def month_bounds(lines: DataFrame) -> list[datetime]:
 def run_batches(
     store: VerdictStore, lines: DataFrame, bounds: Sequence[datetime], stop_after: int | None = None
 ) -> int:
-    """Apply every batch ``[previous bound, bound)`` after the last committed one.
+    """Apply what has arrived since the last committed batch, in batches that end before each of ``bounds``.
 
     ``stop_after`` ends the run after that many batches, as a stop between batches would.
     Returns the number of batches applied in this run.
     """
-    last = store.last_commit()
-    done = -1 if last is None else int(last["batch"])
     applied = 0
-    for batch, upper in enumerate(bounds):
-        if batch <= done:
-            continue
+    for upper in sorted(bounds):
         if stop_after is not None and applied >= stop_after:
             break
-        lower = bounds[batch - 1] if batch > 0 else None
+        last = store.last_commit()
         window = F.col("received_at") < F.lit(upper)
-        if lower is not None:
-            window = window & (F.col("received_at") >= F.lit(lower))
-        store.apply(lines.where(window), batch, upper)
-        applied += 1
+        if last is not None:
+            if upper.timestamp() * 1_000_000 <= last["read_until"]:
+                continue
+            window = window & (F.col("received_at") >= _moment(last["read_until"]))
+        applied += store.apply(lines.where(window))
     return applied
 
 

@@ -21,6 +21,10 @@ from mimeaccord.operators.records import RECORD_FIELDS, tag_lines
 RECORD_COLUMNS = (*LINE_KEY, "received_at", *RECORD_FIELDS)
 QUARANTINE_COLUMNS = (*LINE_KEY, "received_at", "line", "fields", "reason")
 PARTITIONS = ("table", "received_date")
+INGESTED_SCHEMA = (
+    "run_id long, file_name string, line_no long, received_at timestamp, path string, tool string, "
+    "property string, result string, line string, fields int, reason string, table string, received_date date"
+)
 
 
 def sorted_lines(lines: DataFrame) -> DataFrame:
@@ -71,16 +75,21 @@ def ingest_records(spark: SparkSession, lines: DataFrame, target_dir: str) -> st
 def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame | None:
     """Everything written under ``target_dir`` so far, or None before the first write."""
     try:
-        return spark.read.parquet(target_dir)
+        return spark.read.schema(INGESTED_SCHEMA).parquet(target_dir)
     except AnalysisException:
         return None
 
 
+def _read_table(spark: SparkSession, target_dir: str, table: str, columns: tuple[str, ...]) -> DataFrame:
+    # The schema is given, so a table without any row can be read too.
+    return spark.read.schema(INGESTED_SCHEMA).parquet(target_dir).where(F.col("table") == table).select(*columns)
+
+
 def read_records(spark: SparkSession, target_dir: str) -> DataFrame:
     """The records table: ``run_id, file_name, line_no, received_at, path, tool, property, result``."""
-    return spark.read.parquet(f"{target_dir.rstrip('/')}/table=records").select(*RECORD_COLUMNS)
+    return _read_table(spark, target_dir, "records", RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     """The quarantine: ``run_id, file_name, line_no, received_at, line, fields, reason``."""
-    return spark.read.parquet(f"{target_dir.rstrip('/')}/table=quarantine").select(*QUARANTINE_COLUMNS)
+    return _read_table(spark, target_dir, "quarantine", QUARANTINE_COLUMNS)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from mimeaccord.operators.agreement import agreement_markers, count_by_key
 from mimeaccord.operators.records import compared_records, extract_key
-from mimeaccord.operators.verdicts import pivot_verdicts
-from mimeaccord.settings import DEFAULT_TOOLS, MIME
+from mimeaccord.operators.verdicts import numbered_tools, pivot_verdicts
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels
 from mimeaccord.sources.sinks import TAB, write_sorted_tsv, write_tsv
 from mimeaccord.sources.textfiles import FILE_ORDER_COLUMNS, scan_lines
 
@@ -38,7 +38,8 @@ def folder_markers(
 ) -> DataFrame:
     """``pair, n = 1`` per file and agreeing pair of the text files in ``input_dir``."""
     records = compared_records(scan_lines(spark, input_dir), tools, prop, keep=FILE_ORDER_COLUMNS)
-    return agreement_markers(pivot_verdicts(records, tools, order=FILE_ORDER_COLUMNS), tools)
+    numbered, names = numbered_tools(records, tools)
+    return agreement_markers(pivot_verdicts(numbered, names, order=FILE_ORDER_COLUMNS), names, labels=pair_labels(tools))
 
 
 def folder_key_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def agreement_report_job(
 
 def read_report(spark: SparkSession, folder: str, key: str = "key") -> DataFrame:
     """A written ``key<TAB>n`` folder as rows ``key, n``."""
-    lines = scan_lines(spark, folder)
+    lines = scan_lines(spark, folder, line_end="\n")
     return lines.select(
         F.substring_index("line", TAB, 1).alias(key),
         F.substring_index("line", TAB, -1).cast("long").alias("n"),
@@ -89,7 +90,7 @@ def read_report(spark: SparkSession, folder: str, key: str = "key") -> DataFrame
 
 def read_sorted_report(spark: SparkSession, folder: str, key: str = "key") -> DataFrame:
     """A written one-file report, rows in file order."""
-    lines = scan_lines(spark, folder).orderBy(*FILE_ORDER_COLUMNS)
+    lines = scan_lines(spark, folder, line_end="\n").orderBy(*FILE_ORDER_COLUMNS)
     return lines.select(
         F.substring_index("line", TAB, 1).alias(key),
         F.substring_index("line", TAB, -1).cast("long").alias("n"),

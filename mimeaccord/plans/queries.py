@@ -29,8 +29,8 @@ from mimeaccord.operators.records import filter_tools as filter_tools_op
 from mimeaccord.operators.records import parse_records as parse_records_op
 from mimeaccord.operators.verdicts import latest_result as latest_result_op
 from mimeaccord.operators.verdicts import merge_stamped, pivot_verdicts as pivot_verdicts_op
-from mimeaccord.operators.verdicts import stamped_verdicts, unstamp
-from mimeaccord.settings import DEFAULT_TOOLS, MIME
+from mimeaccord.operators.verdicts import numbered_tools, stamped_verdicts, unstamp
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels
 from mimeaccord.sources.tables import containers, ident_lines, ident_runs, tool_registry
 
 LINE_KEY = ("run_id", "file_name", "line_no")
@@ -139,7 +139,8 @@ def agreement_counts(
     spark: SparkSession, folder: str, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME
 ) -> DataFrame:
     """``pair, n``: files on which both tools of a pair report the same result."""
-    return agreement_ops.count_agreements(_verdicts(spark, folder, tools, prop), tools)
+    records, names = numbered_tools(_compared(spark, folder, tools, prop), tools)
+    return agreement_ops.count_agreements(pivot_verdicts_op(records, names), names, labels=pair_labels(tools))
 
 
 def agree_droid_unixfile(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,6 +376,21 @@ def rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.rerun_changes(_compared(spark, folder), ident_runs(spark, folder))
 
 
+def tool_version_mime_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, version_before, version_after, mime_before, mime_after, n``: what a tool upgrade changed."""
+    return history.version_shifts(_compared(spark, folder), ident_runs(spark, folder))
+
+
+def tool_dissent_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, mime, files, confirmed, dissented, missing``: each tool against the type the others agree on."""
+    return profiles.dissent_by_result(_verdicts(spark, folder))
+
+
+def extension_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, extension, mime, usual_mime``: files whose agreed type is unusual for their extension."""
+    return profiles.extension_mismatches(_verdicts(spark, folder))
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -24,7 +24,7 @@ def write_tsv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key line counts written as ``key<TAB>n`` text, read back as ``line``."""
     counts = count_by_key(extract_key(ident_lines(spark, folder), keep=()))
     out = write_tsv(counts, "key", "n", f"{new_work_dir(spark, 'write-tsv')}/output")
-    return scan_lines(spark, out).select("line")
+    return scan_lines(spark, out, line_end="\n").select("line")
 
 
 def ingest_records(spark: SparkSession, folder: str) -> DataFrame:

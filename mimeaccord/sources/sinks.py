@@ -36,10 +36,10 @@ def write_sorted_tsv(
 ) -> str:
     """Write one report file sorted by key bytes; return the new folder.
 
-    The sort is distributed (range partitioning); the sorted ranges are then
-    concatenated in order by a single writer, as one report file requires.
+    One file takes one writing task, which also sorts the rows (spilling to disk if
+    they don't fit in memory). Rows are expected to be counted per key already.
     """
     out = new_output_dir(output_root)
-    ordered = _tsv_lines(rows.orderBy(F.col(key)), key, n)
-    ordered.coalesce(1).write.mode("errorifexists").text(out)
+    ordered = _tsv_lines(rows.repartition(1).sortWithinPartitions(F.col(key)), key, n)
+    ordered.write.mode("errorifexists").text(out)
     return out

@@ -10,10 +10,10 @@ counting a change twice.
 
 The state is a map from path to the last record of each tool, held in RocksDB (off the
 JVM heap), grouped by a hash bucket of the path. Python is called once per touched
-bucket rather than once per path; within a bucket the micro-batch's records are reduced
-chunk by chunk to one latest record per (path, tool), so memory follows the number of
-distinct paths, not of records, and each touched path costs one state read and one
-write. Records are parsed and filtered in the JVM before they reach Python.
+bucket rather than once per path. Records are parsed and filtered in the JVM; before the
+shuffle, each chunk of them is reduced to its last record per (path, tool), so a path in a
+large share of the rows does not fill one task. A bucket's chunks are applied to the state
+one after the other, so memory follows the size of a chunk, not of the micro-batch.
 """
 
 from __future__ import annotations
@@ -29,14 +29,15 @@ from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.records import compared_records
-from mimeaccord.settings import DEFAULT_TOOLS, MIME, tool_pairs
+from mimeaccord.operators.verdicts import numbered_tools
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels, tool_pairs
 from mimeaccord.sources.tables import stream_table
 from mimeaccord.workspace import new_work_dir
 
 _STAMP = (("received_us", "long"), ("run_id", "long"), ("file_name", "string"), ("line_no", "long"))
 _STAMP_COLUMNS = [name for name, _ in _STAMP]
 CHANGES_SCHEMA = "pair string, change long"
-# Hash buckets of the path: the unit of grouping handed to Python.
+# Default number of hash buckets of the path: the unit of grouping handed to Python.
 BUCKETS = 1024
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,6 +50,12 @@ def state_schema(tools: Sequence[str]) -> str:
     return ", ".join(cols)
 
 
+def last_of_each(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each chunk without the records that a later one of the same path and tool replaces."""
+    for pdf in chunks:
+        yield pdf.sort_values(_STAMP_COLUMNS, kind="stable").drop_duplicates(["path", "tool"], keep="last")
+
+
 def latest_records(chunks: Iterator[pd.DataFrame]) -> dict[str, dict[str, tuple]]:
     """``{path: {tool: (received_us, run_id, file_name, line_no, result)}}``, the last of each.
 
@@ -57,10 +64,7 @@ def latest_records(chunks: Iterator[pd.DataFrame]) -> dict[str, dict[str, tuple]
     point, which is the byte order of their UTF-8 form.
     """
     latest: dict[str, dict[str, tuple]] = {}
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        last = pdf.sort_values(_STAMP_COLUMNS, kind="stable").drop_duplicates(["path", "tool"], keep="last")
+    for last in last_of_each(chunks):
         for path, tool, received_us, run_id, file_name, line_no, result in zip(
             last["path"].tolist(),
             last["tool"].tolist(),
@@ -81,9 +85,9 @@ def latest_records(chunks: Iterator[pd.DataFrame]) -> dict[str, dict[str, tuple]
 class VerdictChanges(StatefulProcessor):
     """Keeps each path's last record per tool and emits agreement changes per pair."""
 
-    def __init__(self, tools: Sequence[str] = DEFAULT_TOOLS):
+    def __init__(self, tools: Sequence[str], labels: Sequence[str]):
         self.tools = tuple(tools)
-        self.pairs = tool_pairs(self.tools)
+        self.pairs = list(zip(tool_pairs(self.tools), labels))
         self.width = len(_STAMP) + 1
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -91,15 +95,19 @@ class VerdictChanges(StatefulProcessor):
 
     def _agreeing(self, verdicts: dict) -> set[str]:
         return {
-            f"{a}-{b}"
-            for a, b in self.pairs
+            label
+            for (a, b), label in self.pairs
             if verdicts.get(a) is not None and verdicts.get(b) is not None and verdicts[a][-1] == verdicts[b][-1]
         }
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            yield from self._apply(latest_records(iter([chunk])))
+
+    def _apply(self, latest: dict[str, dict[str, tuple]]) -> Iterator[pd.DataFrame]:
         labels: list[str] = []
         changes: list[int] = []
-        for path, fresh in latest_records(rows).items():
+        for path, fresh in latest.items():
             saved = self.verdicts.getValue((path,))
             verdicts = {}
             for i, t in enumerate(self.tools):
@@ -127,10 +135,13 @@ class VerdictChanges(StatefulProcessor):
         pass
 
 
-def running_counts(lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME) -> DataFrame:
+def running_counts(
+    lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME, buckets: int = BUCKETS
+) -> DataFrame:
     """Streaming ``pair, n``: the sum of agreement changes per pair."""
-    records = compared_records(lines, tools, prop, keep=ORDER_COLUMNS).select(
-        F.pmod(F.xxhash64("path"), F.lit(BUCKETS)).alias("bucket"),
+    numbered, names = numbered_tools(compared_records(lines, tools, prop, keep=ORDER_COLUMNS), tools)
+    records = numbered.select(
+        F.pmod(F.xxhash64("path"), F.lit(buckets)).alias("bucket"),
         "path",
         "tool",
         F.unix_micros("received_at").alias("received_us"),
@@ -139,8 +150,8 @@ def running_counts(lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop:
         "line_no",
         "result",
     )
-    changes = records.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=VerdictChanges(tools),
+    changes = records.mapInPandas(last_of_each, records.schema).groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=VerdictChanges(names, pair_labels(tools)),
         outputStructType=CHANGES_SCHEMA,
         outputMode="Append",
         timeMode="None",
@@ -159,11 +170,21 @@ def publish_counts(output_dir: str):
 
 
 def start(
-    lines: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool = True, **trigger
+    lines: DataFrame,
+    checkpoint_dir: str,
+    output_dir: str,
+    available_now: bool = True,
+    tools: Sequence[str] = DEFAULT_TOOLS,
+    prop: str = MIME,
+    buckets: int = BUCKETS,
+    **trigger,
 ) -> StreamingQuery:
-    """Start the counting query; ``available_now`` processes what has arrived, then stops."""
+    """Start the counting query; ``available_now`` processes what has arrived, then stops.
+
+    A query is always restarted with the tools, property and buckets it was begun with.
+    """
     writer = (
-        running_counts(lines)
+        running_counts(lines, tools, prop, buckets)
         .writeStream.outputMode("complete")
         .foreachBatch(publish_counts(output_dir))
         .option("checkpointLocation", checkpoint_dir)

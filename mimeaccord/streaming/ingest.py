@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mimeaccord.operators.delivery import LINE_KEY, distinct_rows
-from mimeaccord.plans.ingest import read_ingested, read_records, sorted_lines, write_ingested
+from mimeaccord.operators.delivery import LINE_KEY
+from mimeaccord.operators.history import utc_day
+from mimeaccord.plans.ingest import arranged_distinct, read_ingested, read_records, sorted_lines, write_ingested
 from mimeaccord.sources.tables import stream_table
 from mimeaccord.workspace import new_work_dir
 
@@ -25,18 +26,15 @@ def ingest_batch(spark: SparkSession, target_dir: str):
     """foreachBatch function appending one micro-batch to ``target_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = sorted_lines(distinct_rows(batch)).persist()
-        try:
-            existing = read_ingested(spark, target_dir)
-            if existing is not None:
-                days = [r["received_date"] for r in rows.select("received_date").distinct().collect()]
-                seen = existing.where(F.col("received_date").isin(days)).select(*LINE_KEY, "received_date")
-                rows_to_write = rows.join(seen, [*LINE_KEY, "received_date"], "left_anti")
-            else:
-                rows_to_write = rows
-            write_ingested(rows_to_write, target_dir, mode="append")
-        finally:
-            rows.unpersist()
+        dated = batch.withColumn("received_date", utc_day(F.col("received_at")))
+        existing = read_ingested(spark, target_dir)
+        if existing is not None:
+            days = [r["received_date"] for r in dated.select("received_date").distinct().collect()]
+            seen = existing.where(F.col("received_date").isin(days)).select(*LINE_KEY, "received_date")
+            dated = dated.join(seen, [*LINE_KEY, "received_date"], "left_anti")
+        # Laid out last, so that a day is written as a few files.
+        fresh = arranged_distinct(spark, dated.select(batch.columns))
+        write_ingested(sorted_lines(fresh), target_dir, mode="append")
 
     return handle
 

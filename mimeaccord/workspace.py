@@ -2,7 +2,7 @@
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; every job that needs a
 scratch folder takes a new subfolder of it, so runs never share or overwrite files.
-Only a session without that setting (a local test) gets a folder of its own.
+A local session without that setting gets a folder of its own; on a cluster it is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="mimeaccord-")
     spark.sparkContext.setCheckpointDir(local)
     return local

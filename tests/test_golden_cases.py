@@ -20,11 +20,11 @@ T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 SCHEMA = "run_id long, file_name string, line_no long, line string, received_at timestamp"
 
 AGREEMENT_CASES = [
-    ("sample", [
-        "/010.zip5149771439614046179/010/010000.txt\ttika\tmime\ttext/plain",
-        "/010.zip5149771439614046179/010/010000.txt\tunixfile\tmime\ttext/plain",
-        "/010.zip5149771439614046179/010/010000.txt\tdroid\tpuid\tfmt/0",
-        "/010.zip5149771439614046179/010/010000.txt\tdroid\tmime"], ["unixfile-tika"]),
+    ("short_line_and_other_property", [
+        "letters.tar/1911/may.xml\tdroid\tmime\tapplication/xml",
+        "letters.tar/1911/may.xml\ttika\tmime\tapplication/xml",
+        "letters.tar/1911/may.xml\tunixfile\tsize\t1911",
+        "letters.tar/1911/may.xml\tunixfile\tmime"], ["droid-tika"]),
     ("all_agree", ["a\tdroid\tmime\tx", "a\tunixfile\tmime\tx", "a\ttika\tmime\tx"],
      ["droid-unixfile", "droid-tika", "unixfile-tika"]),
     ("tika_differs", ["a\tdroid\tmime\tx", "a\tunixfile\tmime\tx", "a\ttika\tmime\ty"], ["droid-unixfile"]),
@@ -62,7 +62,7 @@ AGREEMENT_CASES = [
 ]
 
 COUNT_CASES = [
-    ("sample", ["unixfile-tika\t1", "droid-unixfile\t1", "droid-tika\t1"],
+    ("short_line_and_other_property", ["unixfile-tika\t1", "droid-unixfile\t1", "droid-tika\t1"],
      {"droid-tika": 1, "droid-unixfile": 1, "unixfile-tika": 1}),
     ("value_ignored", ["droid-tika\t5", "droid-tika\tjunk", "droid-tika"], {"droid-tika": 3}),
     ("any_key", ["a\ttika\tmime\tx", "a\tdroid\tmime\tx", "A\t1"], {"A": 1, "a": 2}),

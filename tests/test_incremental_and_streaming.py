@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mimeaccord.plans import incremental, reference_sql
-from mimeaccord.plans.ingest import read_quarantine, read_records
+from mimeaccord.plans import incremental, queries, reference_sql
+from mimeaccord.plans.ingest import ingest_records, read_quarantine, read_records
 from mimeaccord.sources.tables import ident_lines
 from mimeaccord.streaming import agreement as streaming_agreement
 from mimeaccord.streaming import hourly as streaming_hourly
@@ -32,7 +34,7 @@ def test_incremental_store_survives_stops_and_failed_batches(spark, tiny_dir, sc
 
     real_commit = incremental.VerdictStore._commit
 
-    def failing_commit(self, batch, upper, base, deltas, counts):
+    def failing_commit(self, batch, read_until, parts, counts):
         raise RuntimeError("stopped before commit")
 
     monkeypatch.setattr(incremental.VerdictStore, "_commit", failing_commit)
@@ -43,7 +45,8 @@ def test_incremental_store_survives_stops_and_failed_batches(spark, tiny_dir, sc
     resumed = incremental.VerdictStore(spark, root)
     assert resumed.last_commit()["batch"] == 1
     incremental.run_batches(resumed, lines, bounds)
-    assert resumed.last_commit()["batch"] == len(bounds) - 1
+    newest = lines.select(F.max(F.unix_micros("received_at"))).first()[0]
+    assert resumed.last_commit()["read_until"] == newest
     assert_same_bag(spark_rows(resumed.counts()), duckdb_rows(tiny_dir, reference_sql.AGREEMENT_COUNTS_SQL))
     assert_same_bag(spark_rows(resumed.verdicts()), duckdb_rows(tiny_dir, reference_sql.PIVOT_VERDICTS_SQL))
 
@@ -57,6 +60,78 @@ def test_incremental_result_does_not_depend_on_batch_size(spark, tiny_dir, scrat
     assert_same_bag(spark_rows(store.counts()), duckdb_rows(tiny_dir, reference_sql.AGREEMENT_COUNTS_SQL))
 
 
+def test_output_that_arrives_in_a_month_already_read_is_counted(spark, tiny_dir, scratch):
+    lines = ident_lines(spark, tiny_dir)
+    half = F.col("received_at") < F.lit("2024-07-16").cast("timestamp")
+    store = incremental.VerdictStore(spark, os.path.join(scratch, "store"))
+    incremental.run_batches(store, lines.where(half), incremental.month_bounds(lines.where(half)))
+    before = spark_rows(store.counts())
+    again = incremental.VerdictStore(spark, os.path.join(scratch, "store"))
+    bounds = incremental.month_bounds(lines)
+    incremental.run_batches(again, lines, bounds[::4] + [bounds[-1]])
+    assert spark_rows(again.counts()) != before
+    assert_same_bag(spark_rows(again.counts()), duckdb_rows(tiny_dir, reference_sql.AGREEMENT_COUNTS_SQL))
+    assert_same_bag(spark_rows(again.verdicts()), duckdb_rows(tiny_dir, reference_sql.PIVOT_VERDICTS_SQL))
+
+
+def test_stored_bytes_follow_the_live_state(spark, tiny_dir, scratch):
+    def stored(folder):
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
+
+    lines = ident_lines(spark, tiny_dir)
+    span = lines.select(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    ends = [span[0] + (span[1] - span[0]) * i // 20 + 1 for i in range(1, 21)]
+    bounds = [datetime.fromtimestamp(e / 1e6, timezone.utc) for e in ends[:-1]] + incremental.month_bounds(lines)[-1:]
+    many = incremental.VerdictStore(spark, os.path.join(scratch, "many"))
+    assert incremental.run_batches(many, lines, bounds) >= 18
+    once = incremental.VerdictStore(spark, os.path.join(scratch, "once"))
+    incremental.run_batches(once, lines, bounds[-1:])
+    assert stored(os.path.join(scratch, "many")) < 5 * stored(os.path.join(scratch, "once"))
+    assert len(many.last_commit()["parts"]) <= 12
+    assert_same_bag(spark_rows(many.verdicts()), spark_rows(once.verdicts()))
+
+
+# Tool names that cannot serve as column names beside each other; made up for the test.
+ODD_TOOLS = ("droid", "Droid", "tika 1.4", "path")
+
+
+@pytest.fixture()
+def odd_tool_lines(spark):
+    said = {"a": "xxyx", "b": "xyyy", "c": "zzzz"}
+    rows = [(1, "f", i, f"{path}\t{tool}\tmime\t{value}") for path, values in said.items() for i, (tool, value) in enumerate(zip(ODD_TOOLS, values), 10 * ord(path))]
+    return spark.createDataFrame(rows, "run_id long, file_name string, line_no long, line string").withColumn("received_at", F.lit("2024-03-05").cast("timestamp"))
+
+
+ODD_COUNTS = {"droid-Droid": 2, "droid-tika 1.4": 1, "droid-path": 2, "Droid-tika 1.4": 2, "Droid-path": 3, "tika 1.4-path": 2}
+
+
+def test_any_tool_names_work_in_every_form(spark, scratch, odd_tool_lines):
+    folder = os.path.join(scratch, "tables")
+    odd_tool_lines.write.parquet(f"{folder}/ident_lines.parquet")
+    assert dict(spark_rows(queries.pairwise_agreement_any_tools(spark, folder, ODD_TOOLS))) == ODD_COUNTS
+    store = incremental.VerdictStore(spark, os.path.join(scratch, "store"), ODD_TOOLS)
+    incremental.run_batches(store, odd_tool_lines, incremental.month_bounds(odd_tool_lines))
+    assert dict(spark_rows(store.counts())) == ODD_COUNTS
+    assert store.verdicts().columns == ["path", *ODD_TOOLS]
+    stream = spark.readStream.schema(odd_tool_lines.schema).parquet(f"{folder}/ident_lines.parquet")
+    out = os.path.join(scratch, "counts")
+    streaming_agreement.start(stream, os.path.join(scratch, "checkpoint"), out, tools=ODD_TOOLS, buckets=4).awaitTermination()
+    assert dict(spark_rows(streaming_agreement.latest_counts(spark, out))) == ODD_COUNTS
+
+
+def test_a_path_in_a_third_of_the_rows_is_reduced_before_the_shuffle():
+    hot = pd.DataFrame({"path": ["p"] * 900 + [f"q{i}" for i in range(100)], "tool": "droid", "received_us": 1, "run_id": 1, "file_name": "f", "line_no": range(1000), "result": "x"})
+    assert len(next(streaming_agreement.last_of_each(iter([hot])))) == 101
+
+
+@pytest.mark.parametrize(("lines", "records", "rejected"), [(["a\tdroid\tmime\tx"], 1, 0), (["no record"], 0, 1), ([], 0, 0)])
+def test_both_ingested_tables_can_be_read_when_one_is_empty(spark, scratch, lines, records, rejected):
+    rows = [(1, "f", i, line, datetime(2024, 3, 5, tzinfo=timezone.utc)) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "run_id long, file_name string, line_no long, line string, received_at timestamp")
+    target = ingest_records(spark, frame, os.path.join(scratch, "tables"))
+    assert (read_records(spark, target).count(), read_quarantine(spark, target).count()) == (records, rejected)
+
+
 @pytest.fixture()
 def landing(spark, tiny_dir, scratch):
     """Four arrival-ordered Parquet files of ident_lines in a staging folder."""

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from mimeaccord.plans import jobs
 from mimeaccord.sources.sinks import write_sorted_tsv, write_tsv
 from mimeaccord.sources.textfiles import scan_lines
+from mimeaccord.workspace import new_work_dir
 
 
 def put(folder: str, name: str, data: bytes) -> str:
@@ -130,3 +131,46 @@ def test_report_job_equals_counting_the_agreement_markers(spark, scratch):
     assert Counter(r["pair"] for r in jobs.read_report(spark, markers_dir, key="pair").collect()) == Counter(
         ["droid-tika", "droid-tika", "droid-unixfile", "unixfile-tika"]
     )
+
+
+def test_file_names_come_back_as_they_are_and_decide_the_order(spark, scratch):
+    names = ["b c%20#\u00e9.tsv", "plus+.tsv", "a b.tsv", "a!b.tsv"]
+    for name in names:
+        put(scratch, name, f"p\tdroid\tmime\t{name}\n".encode())
+    assert {r["source"] for r in scan_lines(spark, scratch).collect()} == set(names)
+    src = os.path.join(scratch, "order")
+    put(src, "a b.tsv", b"p\tdroid\tmime\told\np\ttika\tmime\tnew\n")
+    put(src, "a!b.tsv", b"p\tdroid\tmime\tnew\n")
+    assert [r["pair"] for r in jobs.folder_markers(spark, src).collect()] == ["droid-tika"]
+
+
+def test_hidden_folders_are_skipped_at_any_depth_below_the_input(spark, scratch):
+    top = os.path.join(scratch, "_in")
+    put(top, "k=1/kept.tsv", b"kept\n")
+    put(top, "_k=1/x.tsv", b"skipped\n")
+    put(top, "sub/.h/x.tsv", b"skipped\n")
+    assert lines_of(spark, top) == Counter(["kept"])
+
+
+def test_keys_with_a_carriage_return_are_read_back_whole(spark, scratch):
+    rows = spark.createDataFrame([("a\rb", 1), ("c\r", 2)], "key string, n long")
+    out = write_tsv(rows, output_root=os.path.join(scratch, "output"))
+    assert {(r["key"], r["n"]) for r in jobs.read_report(spark, out).collect()} == {("a\rb", 1), ("c\r", 2)}
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(monkeypatch):
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        sparkContext = Context()
+        conf = {}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_work_dir(Session(), "x")
+    Session.sparkContext.master = "local[2]"
+    Session.conf = {"spark.checkpoint.dir": "file:/shared"}
+    assert new_work_dir(Session(), "x").startswith("file:/shared/")
