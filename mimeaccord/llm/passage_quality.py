@@ -113,7 +113,7 @@ class AttentionModel:
         return {
             "W": f["x"].T @ dh, "b": dh.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ dg,
             "v": (f["t"] * f["g"]).T @ de, "c": f["z"].T @ d, "c0": d.sum(keepdims=True),
-        }
+        }
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """A score in [0, 1] for each whole text."""

@@ -39,7 +39,7 @@ DICTIONARY_WORDS = 400
 FEATURES = (
     "f_length", "f_transitions", "f_digits", "f_distinct", "f_dictionary",
     "f_test_path", "f_in_path", "f_credential", "f_assigned", "f_harmless", "f_quoted",
-)
+)
 
 
 def findings(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -86,7 +86,7 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "f_assigned": flag(F.col("before").rlike(ASSIGNED)),
         "f_harmless": flag(F.col("before").rlike(HARMLESS_NAME)),
         "f_quoted": flag(F.col("after").rlike("^[\"']")),
-    })
+    })
 
 
 def assigned_to_credentials(found: DataFrame) -> DataFrame:
