@@ -97,7 +97,7 @@ def removed_chars(docs: DataFrame, common: DataFrame) -> DataFrame:
     if not small:
         # A line may stand in a third of all documents, so each is dealt to several tasks.
         lines = lines.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
-        table = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long").alias("_part"))
+        table = table.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("_part"))
         same = same & (F.col("_salt") == F.col("_part"))
     return lines.join(table, same, "left_semi").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
 
