@@ -15,7 +15,7 @@ from tests.compare import assert_same_bag, duckdb_rows, spark_rows
 @pytest.fixture()
 def nothing_fits(monkeypatch):
     monkeypatch.setattr(q, "sized_lookup", lambda lookup, *args, **kwargs: (lookup, False))
-    monkeypatch.setattr(incremental.VerdictStore, "_small", staticmethod(lambda measured: False))
+    monkeypatch.setattr(incremental, "within_broadcast_limits", lambda *sizes: False)
 
 
 @pytest.mark.parametrize(
