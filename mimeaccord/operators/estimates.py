@@ -26,7 +26,9 @@ def approx_agreement_counts(
 ) -> DataFrame:
     """``pair, n`` with paths and results replaced by 64-bit hashes before the shuffle.
 
-    Paths may be kilobytes long; the shuffle then moves fixed-width digests instead.
+    Paths may be kilobytes long; digests take their place in the shuffle, beside each
+    record's place in the input order (with its file name). Scan and parsing cost the
+    same as for exact counts.
     The count is off only when two different paths or results share a digest: about
     n^2 / 2^65 colliding pairs for n distinct paths, i.e. 0.03 for a billion paths and
     about a thousand (a relative error near 1e-8) for 2e11.
