@@ -61,8 +61,9 @@ NOTICES: dict[str, tuple[str, ...]] = {
 }
 
 UNKNOWN = "unknown"
-# Documents whose paragraphs serve as ordinary text in training (about).
+# Documents that ordinary text for training comes from, and paragraphs drawn from them (about).
 TRAIN_DOCS = 300
+TRAIN_PARAGRAPHS = 2000
 VARIANTS = 60
 # Words of a notice, in order, that must stand in a paragraph to confirm it.
 MATCHED = 0.8
@@ -178,8 +179,8 @@ def train(docs: DataFrame, sample: int = TRAIN_DOCS) -> LicenceModel:
     """A classifier whose ordinary text comes from about ``sample`` documents without the word "license"."""
     drawn = bounded_sample(docs.select("doc_id", "text", F.lit(1).alias("_all")).where("text IS NOT NULL"), "_all", "doc_id", sample)
     plain = drawn.where(~F.col("text").rlike("(?i)licen[cs]e|copyright"))
-    paragraphs = plain.select("doc_id", F.posexplode(F.slice(F.split("text", "\n"), 1, 8)).alias("at", "p"))
-    rows = paragraphs.select("doc_id", "at", F.substring("p", 1, 400).alias("p")).where("length(p) > 0").orderBy("doc_id", "at").collect()
+    paragraphs = plain.select(F.explode(F.split("text", "\n")).alias("p"), F.lit(1).alias("_all")).where("length(p) > 0")
+    rows = bounded_sample(paragraphs, "_all", "p", TRAIN_PARAGRAPHS).select("p").orderBy("p").collect()
     return fit([r["p"] for r in rows])
 
 
