@@ -8,7 +8,8 @@ A :class:`VerdictStore` is a folder of log-structured verdict state:
   current verdicts are the per-path maximum over all parts, whatever their order;
 * ``counts``: ``pair, n`` for the current verdicts;
 * ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the last
-  ``received_at`` it has read, and the parts and counts that now hold.
+  ``received_at`` it has read, the tools and property compared, and the parts, counts and
+  withdrawn runs that now hold.
 
 A run continues from that ``received_at``, itself included: output that arrived later, or at
 the same moment, is read whatever the batches were before. Reading a record twice changes
@@ -21,6 +22,10 @@ out by their range of paths and a semi join (broadcast when their size is checke
 small), and counts change by the difference between old and new agreement of those paths
 only, so a path can leave a pair as well as join it.
 
+Two changes need the history again. :meth:`VerdictStore.add_tool` reads what a tool reported
+before it was added. :meth:`VerdictStore.withdraw` takes runs back out: a stored verdict may
+have replaced an earlier one, so the paths that lose one are read again from the other runs.
+
 A batch is committed only after everything it wrote is complete; a batch that failed
 half way leaves an uncommitted version folder behind, which is never read. Versions that
 this store object wrote and that the last two commits no longer use are removed.
@@ -39,11 +44,11 @@ from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
-from mimeaccord.operators.context import row_bytes, within_broadcast_limits
+from mimeaccord.operators.context import row_bytes, sized_lookup, within_broadcast_limits
 from mimeaccord.operators.records import compared_records
 from mimeaccord.operators.verdicts import merge_stamped, numbered_tools, stamped_verdicts, unstamp
 from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels, tool_pairs
-from mimeaccord.sources.tables import ident_lines
+from mimeaccord.sources.tables import ident_lines, ident_runs
 from mimeaccord.workspace import new_work_dir
 
 # Largest number of batch paths that is broadcast instead of shuffled.
@@ -51,7 +56,16 @@ BROADCAST_PATHS = 2_000_000
 # How much larger a part is than the next one, at least.
 GROWTH = 2
 
-_COMMIT_SCHEMA = "batch long, read_until long, parts array<struct<path: string, rows: long>>, counts string"
+# Before any arrival: the first of January of year 1, in microseconds.
+BEGINNING = -62_135_596_800_000_000
+# When the added tool joins the comparison in :func:`tool_backfill_job`, and its name.
+TOOL_ADDED_AT = datetime(2024, 9, 1, tzinfo=timezone.utc)
+ADDED_TOOL = "ffident"
+
+_COMMIT_SCHEMA = (
+    "batch long, read_until long, parts array<struct<path: string, rows: long>>, counts string, "
+    "tools array<string>, property string, withdrawn string"
+)
 
 
 def _moment(micros: int) -> Column:
@@ -61,19 +75,27 @@ def _moment(micros: int) -> Column:
 class VerdictStore:
     """Verdict state and pair counts in ``root``, updated one committed batch at a time.
 
-    A store is always opened with the tools and property it was begun with.
+    ``tools`` and ``prop`` are those of a new store. One already in use keeps its own tools,
+    added ones included; opening it for another property is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tools = tuple(tools)
         self.prop = prop
-        self.names = [f"tool_{i}" for i in range(len(self.tools))]
         self._last: dict | None = None
         # Folders written by this object, and those that only the commit before the last one uses.
         self._made: set[str] = set()
         self._retired: set[str] = set()
+        last = self.last_commit()
+        if last and last["property"] not in (None, prop):
+            raise ValueError(f"the store in {root} compares {last['property']}, not {prop}")
+        self.tools = tuple(last and last["tools"] or tools)
+
+    @property
+    def names(self) -> list[str]:
+        """The state's column for each of the tools."""
+        return [f"tool_{i}" for i in range(len(self.tools))]
 
     # -- commit log
 
@@ -91,11 +113,13 @@ class VerdictStore:
         self._last = rows[0].asDict(recursive=True) if rows else None
         return self._last
 
-    def _commit(self, batch: int, read_until: int, parts: list[dict], counts: str) -> None:
-        record = {"batch": batch, "read_until": read_until, "parts": parts, "counts": counts}
+    def _commit(self, batch: int, read_until: int, parts: list[dict], counts: str, **changed: object) -> None:
+        """Make a batch hold; ``changed`` names other ``tools`` or ``withdrawn`` runs than before."""
+        settings = {"tools": list(self.tools), "property": self.prop, "withdrawn": self._last and self._last["withdrawn"]} | changed
+        record = {"batch": batch, "read_until": read_until, "parts": parts, "counts": counts, **settings}
         frame = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
-        used = {*(p["path"] for p in parts), counts}
+        used = {*(p["path"] for p in parts), counts, settings["withdrawn"]}
         self._remove(self._retired)
         self._retired = self._made - used
         self._last = record
@@ -115,7 +139,15 @@ class VerdictStore:
     # -- state
 
     def _parts(self, parts: list[dict]) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self.spark.read.parquet(p["path"]) for p in parts])
+        """The rows of all ``parts``; those written before a tool was added have nulls for it."""
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [self.spark.read.parquet(p["path"]) for p in parts])
+
+    def _records(self, lines: DataFrame, tools: Sequence[str]) -> DataFrame:
+        """The compared records of ``lines``, without those of withdrawn runs."""
+        last = self.last_commit()
+        if last and last["withdrawn"]:
+            lines = lines.join(sized_lookup(self.spark.read.parquet(last["withdrawn"]))[0], "run_id", "left_anti")
+        return compared_records(lines, tools, self.prop, keep=ORDER_COLUMNS)
 
     def verdicts(self) -> DataFrame:
         """``path`` and one plain verdict column per tool."""
@@ -148,7 +180,7 @@ class VerdictStore:
         version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
         read, measured = Observation(), Observation()
         seen = lines.observe(read, F.max(F.unix_micros("received_at")).alias("until"))
-        records, names = numbered_tools(compared_records(seen, self.tools, self.prop, keep=ORDER_COLUMNS), self.tools)
+        records, names = numbered_tools(self._records(seen, self.tools), self.tools)
         stamped = stamped_verdicts(records, names)
         sizes = [F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(stamped.select("path"))).alias("bytes")]
         ends = [F.min("path").alias("first"), F.max("path").alias("last")]
@@ -176,6 +208,77 @@ class VerdictStore:
         self._commit(batch, until, self._folded(parts, version), counts_path)
         return True
 
+    # -- changes that read the history again
+
+    def add_tool(self, tool: str, lines: DataFrame) -> bool:
+        """Compare ``tool`` as well, from its first record on; False if the store already does.
+
+        ``lines`` is the whole history; of it, the tool's records are read up to where the store
+        has got. The next batch reads on for all tools.
+        """
+        if tool in self.tools:
+            return False
+        last = self.last_commit() or {"batch": -1, "read_until": BEGINNING, "parts": []}
+        version = self._new_version(last)
+        tools = (*self.tools, tool)
+        read = lines.where(F.col("received_at") <= _moment(last["read_until"]))
+        records, _ = numbered_tools(self._records(read, [tool]), tools)
+        names = [f"tool_{i}" for i in range(len(tools))]
+        earlier, rows = self._counted(stamped_verdicts(records, names), f"{version}/added-tool")
+        parts = [*last["parts"], {"path": earlier, "rows": rows}]
+        verdicts = unstamp(merge_stamped(self._parts(parts), names), names)
+        counts = self._write(count_agreements(verdicts, names, labels=pair_labels(tools)), f"{version}/counts")
+        self._commit(last["batch"] + 1, last["read_until"], parts, counts, tools=list(tools))
+        self.tools = tools
+        return True
+
+    def withdraw(self, runs: DataFrame, lines: DataFrame) -> bool:
+        """Correct the store as if no line of ``runs`` (``run_id``) had ever arrived.
+
+        False if all of them were withdrawn before. ``lines`` is the whole history, from which
+        verdicts that a withdrawn run had replaced come back. Lines of these runs that arrive
+        later are ignored.
+        """
+        last = self.last_commit() or {"batch": -1, "read_until": BEGINNING, "parts": [], "withdrawn": None}
+        version = self._new_version(last)
+        asked = runs.select(F.col("run_id").cast("long")).where("run_id IS NOT NULL").distinct()
+        if last["withdrawn"]:
+            before = self.spark.read.parquet(last["withdrawn"])
+            if asked.join(before, "run_id", "left_anti").isEmpty():
+                return False
+            asked = asked.union(before).distinct()
+        withdrawn = self._write(asked, f"{version}/withdrawn")
+        gone, _ = sized_lookup(self.spark.read.parquet(withdrawn))
+
+        read = lines.where(F.col("received_at") <= _moment(last["read_until"])).join(gone, "run_id", "left_anti")
+        records, names = numbered_tools(compared_records(read, self.tools, self.prop, keep=ORDER_COLUMNS), self.tools)
+        stamps = stamped_verdicts(records, names)
+        if last["parts"]:
+            stored = self._stamp_rows(self._parts(last["parts"]))
+            lost = self._write(stored.join(gone, "run_id", "left_semi").select("path").distinct(), f"{version}/lost")
+            restored = stamps.join(sized_lookup(self.spark.read.parquet(lost))[0], "path", "left_semi")
+            rows = stored.join(gone, "run_id", "left_anti").unionByName(self._stamp_rows(restored))
+            stamps = rows.groupBy("path").agg(*[F.max(F.when(F.col("tool") == n, F.col("stamp"))).alias(n) for n in names])
+        state, size = self._counted(stamps, f"{version}/corrected")
+        verdicts = unstamp(self.spark.read.parquet(state), names)
+        counts = self._write(count_agreements(verdicts, names, labels=pair_labels(self.tools)), f"{version}/counts")
+        self._commit(last["batch"] + 1, last["read_until"], [{"path": state, "rows": size}], counts, withdrawn=withdrawn)
+        return True
+
+    def _new_version(self, last: dict) -> str:
+        return f"{self.root}/versions/{last['batch'] + 1:010d}-{uuid.uuid4().hex}"
+
+    def _counted(self, frame: DataFrame, path: str) -> tuple[str, int]:
+        """``frame`` written to ``path``, and its number of rows."""
+        self._write(frame, path)
+        return path, self.spark.read.parquet(path).count()
+
+    def _stamp_rows(self, state: DataFrame) -> DataFrame:
+        """``path, tool, stamp, run_id``: one row per stored verdict."""
+        stamps = F.explode(F.array(*[F.struct(F.lit(n).alias("tool"), F.col(n).alias("stamp")) for n in self.names])).alias("_s")
+        rows = state.select("path", stamps).where("_s.stamp IS NOT NULL")
+        return rows.select("path", "_s.tool", "_s.stamp", F.col("_s.stamp.run_id").alias("run_id"))
+
     def _folded(self, parts: list[dict], version: str) -> list[dict]:
         """``parts``, the last ones merged into one if they are not much smaller than the one before."""
         keep = len(parts) - 1
@@ -264,3 +367,22 @@ def incremental_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
 def verdicts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict table after merging ``ident_lines`` into a new store month by month."""
     return _store_for(spark, folder).verdicts()
+
+
+def tool_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, n`` of a store that compares three tools until a fourth is added with all it had reported."""
+    lines = ident_lines(spark, folder)
+    store = VerdictStore(spark, new_work_dir(spark, "verdict-store"))
+    run_batches(store, lines, [TOOL_ADDED_AT])
+    store.add_tool(ADDED_TOOL, lines)
+    run_batches(store, lines, month_bounds(lines)[-1:])
+    return store.counts()
+
+
+def withdraw_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict table after all runs of the kind ``rerun`` were taken back out of it."""
+    lines = ident_lines(spark, folder)
+    store = VerdictStore(spark, new_work_dir(spark, "verdict-store"))
+    run_batches(store, lines, month_bounds(lines)[-1:])
+    store.withdraw(ident_runs(spark, folder).where(F.col("run_kind") == "rerun"), lines)
+    return store.verdicts()

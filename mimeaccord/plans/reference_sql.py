@@ -451,3 +451,37 @@ WHERE time_bucket(INTERVAL 1 HOUR, received_at) + INTERVAL 1 HOUR
       <= (SELECT max(received_at) FROM records) - INTERVAL 6 HOUR
 GROUP BY ALL
 """
+
+FORMAT_PROFILE_SQL = VERDICTS_ENRICHED_SQL.replace(
+    "SELECT v.path, v.droid, v.unixfile, v.tika, r.container_id, k.collection",
+    ", enriched AS (SELECT v.path, k.collection",
+).rstrip() + """), sizes AS (
+  SELECT path, CAST(result AS DECIMAL(38, 0)) AS size FROM records
+  WHERE tool = 'unixfile' AND property = 'size' AND regexp_full_match(result, '[0-9]{1,18}')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at DESC, run_id DESC, file_name DESC, line_no DESC) = 1
+), types AS (SELECT DISTINCT path, result AS mime FROM markers)
+SELECT e.collection, t.mime, count(*) AS files, count(s.size) AS sized_files, coalesce(sum(s.size), 0) AS bytes
+FROM enriched e LEFT JOIN types t ON e.path = t.path LEFT JOIN sizes s ON e.path = s.path
+GROUP BY ALL
+"""
+
+CHECKSUM_AUDIT_SQL = _BASE + """
+, sums AS (
+  SELECT *, translate(result, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS checksum
+  FROM records WHERE property = 'md5'
+), current AS (
+  SELECT path, checksum, run_id FROM sums
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at DESC, run_id DESC, file_name DESC, line_no DESC) = 1
+), several AS (SELECT path FROM sums GROUP BY path HAVING count(DISTINCT checksum) > 1)
+SELECT k.collection, count(*) AS files, count(DISTINCT c.checksum) AS contents,
+       count(*) - count(DISTINCT c.checksum) AS extra_copies,
+       count(*) FILTER (WHERE c.path IN (SELECT path FROM several)) AS changed
+FROM current c LEFT JOIN ident_runs r ON c.run_id = r.run_id LEFT JOIN containers k ON r.container_id = k.container_id
+GROUP BY k.collection
+"""
+
+# The verdict table without the output of runs of the kind "rerun".
+VERDICTS_WITHOUT_RERUNS_SQL = PIVOT_VERDICTS_SQL.replace(
+    "FROM ident_lines)",
+    "FROM ident_lines WHERE run_id NOT IN (SELECT run_id FROM ident_runs WHERE run_kind = 'rerun' AND run_id IS NOT NULL))",
+)
