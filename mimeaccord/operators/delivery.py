@@ -102,9 +102,13 @@ def unregistered_tools(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def container_completeness(records: DataFrame, runs: DataFrame, containers: DataFrame) -> DataFrame:
-    """Declared member counts against distinct identified paths per container."""
-    run_paths = records.select("run_id", "path").distinct()
-    owned = run_paths.join(runs.select("run_id", "container_id"), "run_id")
+    """Declared member counts against distinct identified paths per container.
+
+    Runs too many to broadcast are joined by shuffle, after records are reduced per run.
+    """
+    lookup, small = sized_lookup(runs.select("run_id", "container_id"))
+    run_paths = records.select("run_id", "path")
+    owned = (run_paths if small else run_paths.distinct()).join(lookup, "run_id")
     identified = owned.select("container_id", "path").distinct().groupBy("container_id").agg(
         F.count(F.lit(1)).alias("identified_files")
     )

@@ -485,3 +485,54 @@ VERDICTS_WITHOUT_RERUNS_SQL = PIVOT_VERDICTS_SQL.replace(
     "FROM ident_lines)",
     "FROM ident_lines WHERE run_id NOT IN (SELECT run_id FROM ident_runs WHERE run_kind = 'rerun' AND run_id IS NOT NULL))",
 )
+
+TOOL_VERSION_MIME_SHIFT_SQL = _BASE + """
+, entries AS (
+  SELECT run_id, started_at, unnest(tool_versions) AS entry, generate_subscripts(tool_versions, 1) AS place FROM ident_runs
+), versions AS (
+  SELECT e.run_id, e.started_at, t.tool, substr(e.entry, instr(e.entry, ' ') + 1) AS version
+  FROM entries e JOIN (VALUES ('droid', 'droid'), ('file', 'unixfile'), ('tika', 'tika')) t(name, tool)
+  ON instr(e.entry, ' ') > 0 AND split_part(e.entry, ' ', 1) = t.name
+  QUALIFY row_number() OVER (PARTITION BY e.run_id, t.tool ORDER BY e.place) = 1
+), run_latest AS (
+  SELECT run_id, path, tool, result FROM compared
+  QUALIFY row_number() OVER (PARTITION BY run_id, path, tool ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+), placed AS (
+  SELECT l.path, l.tool, l.result, v.version,
+         row_number() OVER (PARTITION BY l.path, l.tool ORDER BY v.started_at, v.run_id) AS step
+  FROM run_latest l JOIN versions v ON l.run_id = v.run_id AND l.tool = v.tool
+)
+SELECT a.tool, a.version AS version_before, b.version AS version_after, a.result AS mime_before, b.result AS mime_after,
+       count(DISTINCT a.path) AS n
+FROM placed a JOIN placed b ON a.path = b.path AND a.tool = b.tool AND b.step = a.step + 1
+WHERE a.version <> b.version AND a.result <> b.result
+GROUP BY ALL
+"""
+
+TOOL_DISSENT_BY_TYPE_SQL = _BASE + """
+, others AS (
+  SELECT m.path, m.result AS mime, t.tool
+  FROM markers m JOIN (VALUES ('droid-unixfile', 'tika'), ('droid-tika', 'unixfile'), ('unixfile-tika', 'droid')) t(pair, tool)
+  ON m.pair = t.pair
+)
+SELECT o.tool, o.mime, count(*) AS files, count(*) FILTER (WHERE l.result = o.mime) AS confirmed,
+       count(*) FILTER (WHERE l.result <> o.mime) AS dissented, count(*) FILTER (WHERE l.result IS NULL) AS missing
+FROM others o LEFT JOIN latest l ON o.path = l.path AND o.tool = l.tool
+GROUP BY o.tool, o.mime
+"""
+
+EXTENSION_MISMATCHES_SQL = _BASE + """
+, named AS (
+  SELECT DISTINCT path, string_split(path, '/')[-1] AS name,
+         translate(trim(split_part(result, ';', 1), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mime
+  FROM markers
+), typed AS (
+  SELECT path, mime, translate(string_split(name, '.')[-1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS extension
+  FROM named WHERE contains(name, '.') AND NOT ends_with(name, '.')
+), usual AS (
+  SELECT extension, mime FROM typed GROUP BY extension, mime
+  QUALIFY row_number() OVER (PARTITION BY extension ORDER BY count(*) DESC, mime) = 1
+)
+SELECT t.path, t.extension, t.mime, u.mime AS usual_mime
+FROM typed t JOIN usual u ON t.extension = u.extension WHERE t.mime <> u.mime
+"""

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from mimeaccord.operators import delivery
 from mimeaccord.plans import incremental, queries as q
 from mimeaccord.plans import reference_sql as sql
 from mimeaccord.sources.tables import ident_lines
@@ -14,7 +15,8 @@ from tests.compare import assert_same_bag, duckdb_rows, spark_rows
 
 @pytest.fixture()
 def nothing_fits(monkeypatch):
-    monkeypatch.setattr(q, "sized_lookup", lambda lookup, *args, **kwargs: (lookup, False))
+    for module in (q, delivery, incremental):
+        monkeypatch.setattr(module, "sized_lookup", lambda lookup, *args, **kwargs: (lookup, False))
     monkeypatch.setattr(incremental, "within_broadcast_limits", lambda *sizes: False)
 
 
@@ -25,8 +27,10 @@ def nothing_fits(monkeypatch):
         (q.agreement_counts_by_collection, sql.AGREEMENT_COUNTS_BY_COLLECTION_SQL),
         (q.agreement_counts_by_format, sql.AGREEMENT_COUNTS_BY_FORMAT_SQL),
         (q.verdicts_enriched, sql.VERDICTS_ENRICHED_SQL),
+        (q.container_completeness, sql.CONTAINER_COMPLETENESS_SQL),
+        (incremental.withdraw_runs_job, sql.VERDICTS_WITHOUT_RERUNS_SQL),
     ],
-    ids=["container", "collection", "format", "enriched"],
+    ids=["container", "collection", "format", "enriched", "completeness", "withdrawn"],
 )
 def test_shuffled_lookups_match(spark, odd_dir, nothing_fits, query, reference):
     plan = query(spark, odd_dir)

@@ -60,6 +60,9 @@ CASES = [
     ("daily_agreement_counts", q.daily_agreement_counts, sql.DAILY_AGREEMENT_COUNTS_SQL),
     ("pairwise_agreement_any_tools", q.pairwise_agreement_any_tools, sql.PAIRWISE_AGREEMENT_ANY_TOOLS_SQL),
     ("puid_agreement", q.puid_agreement, sql.PUID_AGREEMENT_SQL),
+    ("tool_version_mime_shift", q.tool_version_mime_shift, sql.TOOL_VERSION_MIME_SHIFT_SQL),
+    ("tool_dissent_by_type", q.tool_dissent_by_type, sql.TOOL_DISSENT_BY_TYPE_SQL),
+    ("extension_mismatches", q.extension_mismatches, sql.EXTENSION_MISMATCHES_SQL),
 ]
 
 
