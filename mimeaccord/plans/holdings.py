@@ -92,14 +92,17 @@ def write_checksum_audit(lines: DataFrame, runs: DataFrame, archives: DataFrame,
     _with_collection(files, runs, archives).select("path", "checksum", "collection", "changed").write.parquet(f"{output}/files")
     files = spark.read.parquet(f"{output}/files")
 
-    shared, _ = sized_lookup(files.groupBy("checksum").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("checksum"))
+    # Counted per content first, so a collection with most of the files is spread over many tasks.
+    contents = files.groupBy("collection", "checksum").agg(F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("changed"))
+    contents.write.parquet(f"{output}/contents")
+    contents = spark.read.parquet(f"{output}/contents")
+
+    shared, _ = sized_lookup(contents.groupBy("checksum").agg(F.sum("n").alias("n")).where("n > 1").select("checksum"))
     files.join(shared, "checksum", "left_semi").select("checksum", "path", "collection").write.parquet(f"{output}/copies")
     changed, _ = sized_lookup(files.where("changed").select("path"))
     history = reported.join(changed, "path", "left_semi").select("path", "checksum", F.col("last.received_at").alias("received_at"))
     history.write.parquet(f"{output}/changed")
 
-    # Counted per content first, so a collection with most of the files is spread over many tasks.
-    contents = files.groupBy("collection", "checksum").agg(F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("changed"))
     totals = contents.groupBy("collection").agg(F.sum("n").alias("files"), F.count(F.lit(1)).alias("contents"), F.sum("changed").alias("changed"))
     return totals.select("collection", "files", "contents", (F.col("files") - F.col("contents")).alias("extra_copies"), "changed")
 
