@@ -40,7 +40,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
@@ -103,12 +102,11 @@ class VerdictStore:
         """The newest committed batch, or None if nothing was committed yet."""
         if self._last is not None:
             return self._last
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(
-                f"{self.root}/commits"
-            )
-        except AnalysisException:
+        commits = f"{self.root}/commits"
+        files, path = self._located(commits)
+        if not files.exists(path):
             return None
+        log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(commits)
         rows = log.where(F.col("batch").isNotNull()).orderBy(F.col("batch").desc()).limit(1).collect()
         self._last = rows[0].asDict(recursive=True) if rows else None
         return self._last
@@ -124,11 +122,16 @@ class VerdictStore:
         self._retired = self._made - used
         self._last = record
 
+    def _located(self, folder: str) -> tuple:
+        """The file system that holds ``folder``, and its path there."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
     def _remove(self, folders: set[str]) -> None:
         """Remove folders that this object has written."""
         for folder in folders & self._made:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = self._located(folder)
+            files.delete(path, True)
             self._made.discard(folder)
 
     def _write(self, frame: DataFrame, path: str) -> str:
