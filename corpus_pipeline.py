@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of training sequences of 4096 tokens."""
-    return packing.pack(docs, default_tokenizer())
+    """The pieces of training sequences of 4096 tokens, in the order of the mix."""
+    return packing.pack_in_order(docs, interleave.stored_stretch(), default_tokenizer())
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mimeaccord.llm.common import ranked_in_groups, written
@@ -21,6 +21,8 @@ from mimeaccord.operators.context import sized_lookup
 
 BLOCK_DOCS = 32
 PERIOD = 1000
+# Documents of the mix that are worked on together where their order matters.
+STRETCH_DOCS = 2048
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str | None, float]:
@@ -96,3 +98,14 @@ def in_mixed_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
     small, _ = sized_lookup(mix.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position")))
     placed = docs.join(small, docs["doc_id"] == F.col("_id"), "left")
     return placed.repartitionByRange(F.col("_position")).sortWithinPartitions("_position").select(*[docs[f"`{c}`"] for c in docs.columns])
+
+
+def stored_stretch(stretch_docs: int = STRETCH_DOCS) -> Column:
+    """The number of the stretch of ``stretch_docs`` rows that a row of a stored table lies in.
+
+    For tables that Spark has written in order, as those of :func:`in_mixed_order`: part files
+    are numbered in that order, and no stretch goes beyond its file.
+    """
+    part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).try_cast("long")
+    within = F.floor(F.col("_metadata.row_index") / stretch_docs)
+    return F.coalesce(part, F.lit(0)) * F.lit(1 << 15) + within

@@ -137,6 +137,23 @@ def test_interleaving_orders_all_documents(spark):
     assert Counter(r["source"] for r in rows[:1000]) == {"big": 500, "small": 500}
 
 
+def test_packed_sequences_keep_the_mix(spark, tokenizer, tmp_path):
+    """Every stretch of sequences has the sources in equal shares, and no piece is lost."""
+    docs = table(spark, [(i, prose(i, 40), "", "big" if i % 4 else "small") for i in range(1600)] + [(None, None, None, "big")])
+    mix = interleave.interleave(docs, {"big": 0.5, "small": 0.5}, block_docs=10, period=10)
+    interleave.in_mixed_order(docs, mix).write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    packed = packing.pack_in_order(stored, interleave.stored_stretch(100), tokenizer, sequence_tokens=512).toPandas()
+    whole = packing.pack(docs, tokenizer, sequence_tokens=512).toPandas()
+    key = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    assert packed[key].sort_values(key, ignore_index=True).equals(whole[key].sort_values(key, ignore_index=True))
+    ordered = packed.sort_values(["sequence_id", "offset"])
+    sums = ordered.groupby("sequence_id")["length"]
+    assert (ordered["offset"] == sums.cumsum() - ordered["length"]).all() and sums.sum().max() <= 512
+    first = ordered["doc_id"].drop_duplicates().head(700)
+    assert 0.45 < (first % 4 == 0).mean() < 0.55
+
+
 def test_languages_of_held_out_texts_and_mixtures(spark):
     sounds = {"xx": "ba lo mi tur ken", "yy": "sch ung ver ein ach", "zz": "ción os que ar ta"}
     rows = [(i, prose(i, 80, s), lang, "") for i, (lang, s) in enumerate(list(sounds.items()) * 60)]
