@@ -74,24 +74,29 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def normal_lines(text: Column) -> Column:
+    """The lines of ``text`` without case, digits and repeated spacing."""
+    return F.transform(F.split(F.regexp_replace(F.lower(text), "[0-9 \\t\\x0B\\f\\r]+", " "), "\n"), F.trim)
+
+
 def line_hashes(text: Column) -> Column:
-    """Hash ``line`` and length ``chars`` of each line of a text, without case, digits and spacing."""
-    plain = F.regexp_replace(F.lower(text), "[0-9 \\t\\x0B\\f\\r]+", " ")
-    lines = F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda x: x != "")
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
+    """A hash of every line of ``text`` that is not empty once normalised."""
+    return F.transform(F.filter(normal_lines(text), lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
 def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS, least_share: float = LINE_SHARE) -> DataFrame:
     """``host, line`` of lines in at least that many distinct documents of a host and that share of them."""
-    lines = docs.select("doc_id", "host", F.explode(F.array_distinct(F.transform(line_hashes(F.col("text")), lambda x: x["line"]))).alias("line"))
+    lines = docs.select("doc_id", "host", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= least_docs)
     sizes = docs.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
     return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("docs") >= least_share * F.col("_docs")).select("host", "line")
 
 
 def removed_chars(docs: DataFrame, common: DataFrame) -> DataFrame:
-    """``doc_id, removed_chars``: length of the common lines, for documents that have any."""
-    lines = docs.select("doc_id", "host", F.explode(line_hashes(F.col("text"))).alias("_l")).select("doc_id", "host", "_l.*")
+    """``doc_id, removed_chars``: characters of words in common lines, for documents that have any."""
+    solid = F.split(F.regexp_replace("text", "[ \\t\\x0B\\f\\r]+", ""), "\n")
+    measured = F.zip_with(normal_lines(F.col("text")), solid, lambda x, s: F.struct(F.xxhash64(x).alias("line"), F.length(s).alias("chars")))
+    lines = docs.select("doc_id", "host", F.explode(measured).alias("_l")).select("doc_id", "host", "_l.*").where("chars > 0")
     table, small = sized_lookup(written(common.select(F.col("host").alias("_host"), F.col("line").alias("_line")), "common-lines"))
     same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
     if not small:
@@ -104,7 +109,7 @@ def removed_chars(docs: DataFrame, common: DataFrame) -> DataFrame:
 
 def without_common_lines(text: Column, lines: Column) -> Column:
     """``text`` without the lines whose hashes are in ``lines``."""
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.exists(line_hashes(x), lambda h: F.array_contains(lines, h["line"])), F.lit(False)))
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.arrays_overlap(line_hashes(x), lines), F.lit(False)))
     return F.array_join(kept, "\n")
 
 

@@ -185,8 +185,13 @@ def test_boilerplate_depletes_documents(spark, monkeypatch, small):
         monkeypatch.setattr(line_frequency, "sized_lookup", lambda table: (table, False))
     menu = "Home  About us Contact 2024 and all the other pages of this site"
     rows = [(i, f"{menu.replace('2024', str(i))}\n{prose(i, 60 if i % 2 else 3)}", "", "s") for i in range(60)]
-    verdicts = {r["doc_id"]: r["kept"] for r in line_frequency.judged(table(spark, rows)).collect()}
-    assert verdicts == {i: bool(i % 2) for i in range(60)}
+    solid = {i: ["".join(line.split()) for line in text.split("\n")] for i, text, _, _ in rows}
+    found = {r["doc_id"]: r for r in line_frequency.judged(table(spark, rows)).collect()}
+    assert {i: r["removed_chars"] for i, r in found.items()} == {i: len(lines[0]) for i, lines in solid.items()}
+    # Kept with 30 % or more of the characters outside the menu.
+    kept = {i: sum(map(len, lines[1:])) >= 0.3 * sum(map(len, lines)) for i, lines in solid.items()}
+    assert {i: r["kept"] for i, r in found.items()} == kept
+    assert all(kept[i] for i in range(1, 60, 2)) and sum(kept.values()) < 40
     lines = F.array(F.xxhash64(F.lit("home about us contact and all the other pages of this site")))
     left = table(spark, rows[:1]).select(line_frequency.without_common_lines(F.col("text"), lines)).first()[0]
     assert left == prose(0, 3)
