@@ -80,15 +80,22 @@ _WORD = "|".join(_DIGIT_WORDS)
 _ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|uk|at|ch|it|nl"
 _BRACKETED = r"[\[({{<]\s{{0,3}}{0}\s{{0,3}}[\])}}>]"
 _DOT = rf"(?:\s+dot\s+|\s{{0,3}}{_BRACKETED.format('(?:dot|[.])')}\s{{0,3}})"
+_HOST = rf"(?=(?:[a-z0-9-]+(?:{_DOT}|[.])){{1,5}}(?:{_ENDINGS})\b)"
+_ALIKE = r"[Ͱ-ԯɡ！-～\U0001d400-\U0001d7ff]"
 _DISGUISES = re.compile(
-    rf"(?P<at>\s{{0,3}}{_BRACKETED.format('(?:at|@)')}\s{{0,3}}|(?<=\w)\s+at\s+(?=(?:[a-z0-9-]+(?:{_DOT}|[.])){{1,5}}(?:{_ENDINGS})\b))"
+    rf"(?P<at>\s{{0,3}}{_BRACKETED.format('(?:at|@)')}\s{{0,3}}|(?<=\w)\s+at\s+{_HOST})"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<digits>\b(?:{_WORD}|[0-9]+)(?:[\s-]+(?:{_WORD}|[0-9]+)){{3,}}\b)"
-    r"|(?P<alike>[Ͱ-ԯɡ！-～\U0001d400-\U0001d7ff]+)",
+    rf"|(?P<alike>{_ALIKE}+)",
     re.IGNORECASE,
 )
-# What every disguise contains; a text without any of these has none.
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|[.])\s*[\])}}>]|\b(?:{_WORD})[\s-]+(?:{_WORD}|[0-9]+)\b|[Ͱ-ԯɡ！-～\U0001d400-\U0001d7ff]", re.IGNORECASE)
+# Each alternative of _DISGUISES holds one of these, which are faster to look for: of four numbers
+# in a row, the second and third stand between separators.
+_HINT = re.compile(
+    rf"[\s\-\[({{<](?:\s{{0,3}}(?:at|@|dot|[.])\s{{0,3}}[\])}}>]|dot\s|at\s+{_HOST}|(?:{_WORD}|[0-9]+)[\s-]+(?:{_WORD}|[0-9]+)[\s-])",
+    re.IGNORECASE,
+)
+_HINT_ALIKE = re.compile(_ALIKE, re.IGNORECASE)
 
 
 class Rewritten:
@@ -138,7 +145,7 @@ def disguised_spans(text: str, known: dict[str, list[Span]]) -> dict[str, list[S
         "card": [m.span() for m in _CARD_GROUPS.finditer(text) if _is_card(m[0])],
         "phone": [m.span() for m in _PHONE_GROUPS.finditer(text) if 9 <= len(_digits(m[0])) <= 15] if "+" in text else [],
     }
-    if _HINT.search(text):
+    if _HINT.search(text) or (not text.isascii() and _HINT_ALIKE.search(text)):
         plain = Rewritten(text)
         for kind, spans in written_spans(plain.text).items():
             found[kind] += map(plain.back, spans)

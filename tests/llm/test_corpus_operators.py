@@ -271,6 +271,8 @@ def test_quality_gradient_matches_finite_differences():
     [
         ("mail jane.d (at) example (dot) org now", "email", "jane.d (at) example (dot) org"),
         ("x jane at mail dot example dot com y", "email", "jane at mail dot example dot com"),
+        ("write to jane at example.com", "email", "jane at example.com"),
+        ("card 4111  1111  1111  1111 here", "card", "4111  1111  1111  1111"),
         ("call +49 five five five one two three four now", "phone", "+49 five five five one two three four"),
         ("аdmin@еxample.com", "email", "аdmin@еxample.com"),
         ("１２７.0.0.1", "ip", "１２７.0.0.1"),
@@ -282,6 +284,19 @@ def test_disguised_data_is_mapped_back(text, kind, span):
     assert span in [text[a:b] for a, b in found[kind]]
 
 
+def test_the_quick_test_covers_every_disguise():
+    """In random texts made of the pieces that disguises consist of."""
+    rng = np.random.default_rng(8)
+    pieces = ["at", "AT", "dot", "@", ".", "(", ")", "[", "]", " ", " ", " ", "\n", "-", "one", "Oh", "7", "42", "jane", "example.com", "org", "а"]
+    disguised = 0
+    for _ in range(20_000):
+        text = "".join(rng.choice(pieces, 12))
+        if personal_data._DISGUISES.search(text):
+            disguised += 1
+            assert personal_data._HINT.search(text) or personal_data._HINT_ALIKE.search(text), text
+    assert disguised > 5000
+
+
 def test_prose_has_no_personal_data():
     text = "Look at the dot on it. One or two of three things, at most. " + prose(3, 400)
     known = personal_data.written_spans(text)
