@@ -20,9 +20,8 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# A line is boilerplate from this many distinct documents of a host on, and this share of them.
+# A line is boilerplate from this many distinct documents of a host on, however large the host is.
 LINE_DOCS = 20
-LINE_SHARE = 0.02
 # A document needs this share of its characters outside boilerplate.
 LEFT_SHARE = 0.3
 # Parts that a very common line is dealt into when the boilerplate is too large to broadcast.
@@ -84,12 +83,11 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.filter(normal_lines(text), lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
-def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS, least_share: float = LINE_SHARE) -> DataFrame:
-    """``host, line`` of lines in at least that many distinct documents of a host and that share of them."""
+def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS) -> DataFrame:
+    """``host, line`` of lines in at least that many distinct documents of a host."""
     lines = docs.select("doc_id", "host", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") >= least_docs)
-    sizes = docs.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("_docs"))
-    return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("docs") >= least_share * F.col("_docs")).select("host", "line")
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs"))
+    return counts.where(F.col("docs") >= least_docs).select("host", "line")
 
 
 def removed_chars(docs: DataFrame, common: DataFrame) -> DataFrame:
@@ -113,7 +111,7 @@ def without_common_lines(text: Column, lines: Column) -> Column:
     return F.array_join(kept, "\n")
 
 
-def judged(docs: DataFrame, host: str = "source", least_docs: int = LINE_DOCS, least_share: float = LINE_SHARE, left_share: float = LEFT_SHARE) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", least_docs: int = LINE_DOCS, left_share: float = LEFT_SHARE) -> DataFrame:
     """Per row of ``docs``: its counts, ``base_failed``, ``removed_chars`` and ``kept``.
 
     ``base_failed`` marks texts of under :data:`MIN_WORDS` words or with over
@@ -122,7 +120,7 @@ def judged(docs: DataFrame, host: str = "source", least_docs: int = LINE_DOCS, l
     host of its own; a null or empty text fails. Rows that repeat a ``doc_id`` share its removed lines.
     """
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
-    removed = removed_chars(rows, common_lines(rows, least_docs, least_share)).withColumnRenamed("doc_id", "_id")
+    removed = removed_chars(rows, common_lines(rows, least_docs)).withColumnRenamed("doc_id", "_id")
     counts = text_counts(rows).drop("host", "text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     joined = counts.join(removed, F.col("doc_id") == F.col("_id"), "left").drop("_id").withColumn("base_failed", failed)

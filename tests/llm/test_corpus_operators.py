@@ -197,6 +197,13 @@ def test_boilerplate_depletes_documents(spark, monkeypatch, small):
     assert left == prose(0, 3)
 
 
+def test_boilerplate_of_a_large_host_is_found_as_in_a_small_one(spark):
+    rows = [(i, "Share this page" if i % 60 == 0 else prose(i, 12), "", "large") for i in range(1800)]
+    rows += [(2000 + i, "Share this page" if i < 30 else prose(i, 5), "", "small") for i in range(60)]
+    found = line_frequency.judged(table(spark, rows)).where("removed_chars > 0").collect()
+    assert {r["doc_id"] for r in found} == {*range(0, 1800, 60), *range(2000, 2030)}
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
