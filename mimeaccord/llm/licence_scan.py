@@ -1,7 +1,8 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed against templates.
 
 A multinomial logistic regression over sparse word n-grams tells each paragraph's licence
-family, or that it is no known notice. It is trained here on the notices below, varied and
+family, or that it is no known notice. Notices are often wrapped, so lines are also joined
+with those after them, as far as a notice can reach. The classifier is trained here on the notices below, varied and
 set into ordinary paragraphs of the corpus, and on ordinary paragraphs alone; its
 probabilities are calibrated on paragraphs it has not learned from. A predicted family is
 confirmed only if one of its notices is really found in the paragraph.
@@ -68,6 +69,8 @@ VARIANTS = 60
 # Words of a notice, in order, that must stand in a paragraph to confirm it.
 MATCHED = 0.8
 FEWEST_PHRASES = 2
+# N-grams of a notice that each further line must bring to be counted as part of it.
+LINE_GRAMS = 2
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -80,6 +83,10 @@ def _grams(words: list[str]) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
+# Words of the longest notice.
+LONGEST = max(len(_words(n)) for notices in NOTICES.values() for n in notices)
+
+
 @dataclass
 class LicenceModel:
     """``weights`` has a row per n-gram of ``index`` and a column per family, :data:`UNKNOWN` last."""
@@ -111,13 +118,14 @@ class LicenceModel:
         scores = np.exp(scores - scores.max())
         return scores / scores.sum()
 
-    def notice(self, paragraph: str) -> tuple[str, float, float] | None:
-        """``(family, probability, similarity)``, or None for ordinary text.
+    def notice(self, words: list[str]) -> tuple[str, float, float, int] | None:
+        """``(family, probability, similarity, length)``, or None for ordinary text.
 
-        ``similarity`` is the largest share of one of the family's notices that the paragraph
-        holds. A paragraph needs :data:`FEWEST_PHRASES` known phrases to be looked at.
+        ``similarity`` is the largest share of one of the family's notices that ``words``
+        hold, and ``length`` that notice's number of n-grams. :data:`FEWEST_PHRASES` known
+        phrases are needed to look at a text.
         """
-        known = self.known(_words(paragraph))
+        known = self.known(words)
         if sum(" " in g for g in known) < FEWEST_PHRASES:
             return None
         chances = self.chances(known)
@@ -125,7 +133,37 @@ class LicenceModel:
         if self.families[best] == UNKNOWN:
             return None
         family = self.families[best]
-        return family, float(chances[best]), max(len(t & known) / len(t) for t in self.templates[family])
+        return family, float(chances[best]), *max((len(t & known) / len(t), len(t)) for t in self.templates[family])
+
+    def notices(self, text: str) -> list[tuple[int, str, float, float]]:
+        """``(line, family, probability, similarity)`` of each notice in ``text``, by its first line.
+
+        A notice stands on one line or runs over several without an empty one between. Of
+        overlapping stretches of lines, the one that holds most of a notice counts.
+        """
+        lines = [_words(line) if line.strip() else None for line in text.split("\n")]
+        found = []
+        for first, words in enumerate(lines):
+            if words and (notice := self.notice(words)):
+                found.append((-notice[2], first, first, notice))
+            # What a notice that begins on this line and goes on after it can reach.
+            reach, ends = (words or [])[1 - LONGEST :], []
+            begun = len(reach)
+            for more in lines[first + 1 :] if reach else ():
+                if more is None or len(reach) - begun >= LONGEST - 1:
+                    break
+                reach = reach + more[: LONGEST - 1 - len(reach) + begun]
+                ends.append(len(reach))
+            if ends and sum(" " in g for g in self.known(reach)) >= FEWEST_PHRASES:
+                for further, end in enumerate(ends, 1):
+                    if notice := self.notice(reach[:end]):
+                        found.append((further * LINE_GRAMS / notice[3] - notice[2], first, first + further, notice))
+        kept: list[tuple[int, int, tuple[str, float, float, int]]] = []
+        for _, first, last, notice in sorted(found, key=lambda x: (x[0], x[2] - x[1], x[1])):
+            # Notices of two families may share a line, where one ends and the other begins.
+            if all(last < a or b < first or (notice[0] != other[0] and min(notice[2], other[2]) >= MATCHED and (first < a) == (last < b) and first != a and last != b) for a, b, other in kept):
+                kept.append((first, last, notice))
+        return sorted((first, *notice[:3]) for first, _, notice in kept)
 
 
 def _examples(ordinary: list[str], rng: np.random.Generator) -> list[tuple[list[str], str]]:
@@ -185,19 +223,17 @@ def train(docs: DataFrame, sample: int = TRAIN_DOCS) -> LicenceModel:
 
 
 def scanned(docs: DataFrame, model: LicenceModel, matched: float = MATCHED) -> DataFrame:
-    """One row per licence notice found in the paragraphs (lines) of every whole text.
+    """One row per licence notice found in every whole text, also where it is wrapped over lines.
 
-    ``doc_id, paragraph`` (from 0), ``family, probability, similarity`` and ``confirmed``: whether
-    at least ``matched`` of a notice's n-grams stand in the paragraph. Documents without a
+    ``doc_id, paragraph`` (the notice's first line, from 0), ``family, probability, similarity`` and ``confirmed``: whether
+    at least ``matched`` of a notice's n-grams stand in its lines. Documents without a
     notice, and null or empty texts, have no row.
     """
 
     def found(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for i, paragraph in enumerate((text.as_py() or "").split("\n")):
-                if paragraph and (notice := model.notice(paragraph)):
-                    rows.append((doc, i, *notice, notice[2] >= matched))
+            rows += [(doc, *notice, notice[3] >= matched) for notice in model.notices(text.as_py() or "")]
         if not rows:
             return None
         types = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.bool_())

@@ -244,6 +244,26 @@ def test_licence_notices_are_found_among_prose(spark):
     assert {(r["doc_id"], r["family"]) for r in found} == {(2, "mit"), (3, "gpl-3.0")}
 
 
+def test_wrapped_licence_notices_are_confirmed():
+    model = licence_scan.fit([prose(i, 12) for i in range(200)])
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    for family, first, text in (("mit", 0, mit), ("gpl-3.0", 1, gpl), ("bsd", 0, bsd)):
+        for before in ("", prose(1, 36) + "\n", prose(2, 24) + "\n\n"):
+            found = [(line, name) for line, name, _, share in model.notices(f"{before}{text}\n{prose(3, 24)}") if share >= licence_scan.MATCHED]
+            assert found == [(before.count("\n") + first, family)]
+    both = model.notices("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.")
+    assert [(line, name) for line, name, *_ in both] == [(0, "mit"), (1, "apache-2.0")]
+
+
 def test_quality_of_held_out_documents(spark):
     def text(i):
         return prose(i, 200) if i % 3 else prose(i, 150) + "\n" + "### %% BUY!! | " * 60
