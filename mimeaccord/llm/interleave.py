@@ -5,14 +5,18 @@ released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``; in ever
 released block that is due first goes next (proportionate-fair scheduling). At any slot,
 each source is less than one block away from its exact share.
 
-Weights are rounded to multiples of ``1 / period``, after which the order repeats, so it is
-worked out for one period and every further block finds its slot by arithmetic.
+Weights are whole multiples of ``1 / period``, with a period so long that the rounding never
+adds up to a block. The order is worked out block by block in one task, which needs only the
+number of blocks of each source and holds one entry per source.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import batched
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,9 @@ from mimeaccord.llm.common import ranked_in_groups, written
 from mimeaccord.operators.context import sized_lookup
 
 BLOCK_DOCS = 32
-PERIOD = 1000
+PERIOD = 1 << 50
+# Blocks of the order that are handed on together.
+ORDER_ROWS = 1 << 16
 # Documents of the mix that are worked on together where their order matters.
 STRETCH_DOCS = 2048
 
@@ -51,46 +57,57 @@ def blocks_per_period(weights: dict[str | None, float], period: int) -> dict[str
     return blocks
 
 
-def fair_slots(blocks: dict[str | None, int], period: int) -> list[tuple[str | None, int, int]]:
-    """``(source, block, slot)`` for one period: the earliest deadline among released blocks goes first."""
+def fair_slots(blocks: dict[str | None, int], period: int, stored: dict[str | None, int] | None = None) -> Iterator[tuple[str | None, int, int]]:
+    """``(source, block, slot)`` in order: the earliest deadline among released blocks goes first.
+
+    ``blocks`` are those per period. Each source has ``stored`` blocks in all, by default those
+    of one period. Slots that nothing is released for, as sources have run out, are left out.
+    """
     names = sorted(blocks, key=str)
-    releases = [(0, i, 0) for i in range(len(names))]
+    stored = blocks if stored is None else stored
+    releases = [(0, i, 0) for i, name in enumerate(names) if stored.get(name, 0)]
     heapq.heapify(releases)
     ready: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
+    slot = 0
+    while releases or ready:
+        if not ready:
+            slot = max(slot, releases[0][0])
         while releases and releases[0][0] <= slot:
             _, i, block = heapq.heappop(releases)
             heapq.heappush(ready, (-(-(block + 1) * period // blocks[names[i]]), i, block))
         _, i, block = heapq.heappop(ready)
-        order.append((names[i], block, slot))
-        if block + 1 < blocks[names[i]]:
+        yield names[i], block, slot
+        slot += 1
+        if block + 1 < stored[names[i]]:
             heapq.heappush(releases, ((block + 1) * period // blocks[names[i]], i, block + 1))
-    return order
 
 
 def interleave(docs: DataFrame, weights: dict[str | None, float], source: str = "source", block_docs: int = BLOCK_DOCS, period: int = PERIOD) -> DataFrame:
     """``doc_id, source, block, slot, position`` for every row of ``docs``.
 
-    ``position`` orders the mix and is unique; it has gaps where a source has run out, and
-    from there on the others keep their shares among themselves. Within a source, documents
+    ``position`` orders the mix and is unique, and ``slot`` numbers its blocks. Where a source
+    has run out, the others keep their shares among themselves. Within a source, documents
     are shuffled by a hash of ``doc_id``. A null source is a source of its own. Sources
     without a weight follow after all others, with null ``slot``. No row is dropped.
     """
     rows = written(docs.select("doc_id", F.col(source).alias("source")), "sources")
     ranked = ranked_in_groups(rows, "source", "doc_id").withColumn("block", F.floor(F.col("_rank") / block_docs).cast("long"))
-    spark = docs.sparkSession
     blocks = blocks_per_period(weights, period) if any(w > 0 for w in weights.values()) else {}
-    table = [(s, blocks[s], b, t) for s, b, t in (fair_slots(blocks, period) if blocks else [])]
-    # One row per slot of the period.
-    slots = F.broadcast(spark.createDataFrame(table, "_source string, _blocks long, _block long, _slot long"))
-    shares = F.broadcast(spark.createDataFrame([(s, n) for s, n in blocks.items()], "_name string, _share long"))
-    shared = ranked.join(shares, F.col("source").eqNullSafe(F.col("_name")), "left")
-    joined = shared.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.pmod("block", "_share") == F.col("_block")), "left")
-    slot = F.floor(F.col("block") / F.col("_share")).cast("long") * period + F.col("_slot")
+    stored = {r["source"]: -(-r["count"] // block_docs) for r in rows.groupBy("source").count().collect()}
+
+    def order(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                placed = ((name, block, slot) for slot, (name, block, _) in enumerate(fair_slots(blocks, period, stored)))
+                for some in batched(placed, ORDER_ROWS):
+                    yield pd.DataFrame(some, columns=["_source", "_block", "slot"])
+
+    slots = docs.sparkSession.range(0, 1, 1, 1).mapInPandas(order, "_source string, _block long, slot long")
+    table, _ = sized_lookup(written(slots, "block-order"))
+    joined = ranked.join(table, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
     within = F.pmod(F.col("_rank"), F.lit(block_docs))
     tail = F.lit(1 << 60) + F.pmod(F.xxhash64("source"), F.lit(1 << 20)) * F.lit(1 << 40) + F.col("_rank")
-    return joined.select("doc_id", "source", "block", slot.alias("slot"), F.coalesce(slot * block_docs + within, tail).alias("position"))
+    return joined.select("doc_id", "source", "block", "slot", F.coalesce(F.col("slot") * block_docs + within, tail).alias("position"))
 
 
 def in_mixed_order(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -130,6 +130,22 @@ def test_every_slot_keeps_each_source_within_a_block_of_its_share():
         assert all(abs(done[k] - n * (slot + 1) / 1000) < 1 for k, n in blocks.items())
 
 
+def test_shares_stay_exact_over_a_long_mix():
+    weights = {"a": 0.6004, "b": 0.3994, "c": 0.0002}
+    stored = {k: round(w * 50_000) for k, w in weights.items()}
+    done = Counter()
+    for source, _, slot in interleave.fair_slots(interleave.blocks_per_period(weights, interleave.PERIOD), interleave.PERIOD, stored):
+        done[source] += 1
+        assert all(abs(done[k] - w * (slot + 1)) < 1.001 for k, w in weights.items())
+    assert done == stored
+
+
+def test_more_sources_than_a_thousand_are_mixed(spark):
+    docs = table(spark, [(i, "x", "", f"s{i % 1500}" if i % 2 else None) for i in range(6000)])
+    rows = interleave.interleave(docs, interleave.tempered_weights(docs), block_docs=1).orderBy("position").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(6000)) and [r["slot"] for r in rows] == list(range(6000))
+
+
 def test_interleaving_orders_all_documents(spark):
     docs = table(spark, [(i, "x", "", "big" if i % 4 else "small") for i in range(4000)])
     rows = interleave.interleave(docs, {"big": 0.5, "small": 0.5}, block_docs=10, period=10).orderBy("position").collect()
