@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings judged by a random forest.
 
-Long strings of letters and digits are candidates. Most are harmless (identifiers,
+Values assigned to the name of a credential, tokens of known formats, and long strings of
+letters and digits are candidates. Many are harmless (identifiers,
 numbers, hashes), so a forest trained on labelled findings decides by a candidate's length,
 its character transitions, how much of it dictionary words cover, the document's path and
 the neighbouring words. All steps are DataFrame expressions and Spark's own forest.
@@ -19,11 +20,28 @@ from pyspark.sql import functions as F
 from mimeaccord.llm.common import bounded_sample, written
 from mimeaccord.operators.context import sized_lookup
 
+# Names that secrets are assigned to; not "author", "secretary" or "tokenizer".
+CREDENTIAL_NAME = r"(?i)(token(?!i[sz])|secret(?!ar)|passw(or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz]))|credential)"
+SCHEME = r"(?:[Bb]earer|[Bb]asic|[Tt]oken)[ \t]"
+ASSIGNED = rf"[\"']?\s*[:=]+>?\s*[\"']?(?:{SCHEME}+)?$"
+# Tokens that are known by their form.
+TOKEN = (
+    r"(?:(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[a-z]-[A-Za-z0-9-]{10,}"
+    r"|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}|sk-[\w-]{20,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30,}"
+    r"|SG\.[\w-]{16,}\.[\w-]{16,}|eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*"
+    r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----)"
+)
+# What stands before a value on its line. The first part is quick and rules out most places.
+_BEFORE = rf"(?<=[:=]>?[ \t]{{0,8}}[\"']?(?:{SCHEME}{{1,4}})?)(?<={CREDENTIAL_NAME}(?-i)\w{{0,24}}[\"']?[ \t]{{0,8}}[:=]{{1,3}}>?[ \t]{{0,8}}[\"']?(?:{SCHEME}{{1,4}})?)(?!{SCHEME})"
+# A quoted value goes to its closing quote, any other to the next space, quote, comma or semicolon.
+VALUE = (
+    _BEFORE + r"(?:(?<=\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')|[^\s\"',;:=>][^\s\"',;]*+)"
+)
 # At least 16 characters in a row, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
-# Names that secrets are assigned to.
-CREDENTIAL_NAME = r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)"
-ASSIGNED = r"[\"']?\s*[:=]+>?\s*[\"']?$"
+LONG = r"(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{TOKEN}|{LONG})|{VALUE}"
+# Code that fetches a value, and values that say there is none.
+REFERENCE = r"^(?:[A-Za-z_][\w.]*[(\[].*|[$]?[{(].*|[$][A-Za-z_]\w*|(?i:none|null|nil|true|false|undefined))$"
 HARMLESS_NAME = r"(?i)(sha-?[0-9]*|md5|checksum|digest|commit|revision|uuid|guid|example|sample|card|phone|isbn)\W*$"
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([/_.-]|$)"
 MASK = "[secret]"
@@ -39,6 +57,7 @@ DICTIONARY_WORDS = 400
 FEATURES = (
     "f_length", "f_transitions", "f_digits", "f_distinct", "f_dictionary",
     "f_test_path", "f_in_path", "f_credential", "f_assigned", "f_harmless", "f_quoted",
+    "f_token", "f_reference",
 )
 
 
@@ -49,8 +68,14 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.col("text").cast("string").alias("text"))
     found = texts.withColumn("_found", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("_found") > 0)
+
+    def around(piece: Column, i: Column) -> Column:
+        # A name before the piece may have been a candidate itself.
+        end = F.right(F.concat(F.coalesce(F.get("_found", i - 1), F.lit("")), piece), F.lit(BEFORE_CHARS))
+        return F.struct(end.alias("end"), F.left(piece, F.lit(AFTER_CHARS)).alias("start"))
+
     # The text around the candidates: piece i stands before candidate i, piece i + 1 after it.
-    cut = found.withColumn("_around", F.transform(F.split("text", CANDIDATE), lambda p: F.struct(F.right(p, F.lit(BEFORE_CHARS)).alias("end"), F.left(p, F.lit(AFTER_CHARS)).alias("start"))))
+    cut = found.withColumn("_around", F.transform(F.split("text", CANDIDATE), around))
     parts = F.arrays_zip(F.col("_found").alias("c"), F.col("_around").alias("b"), F.slice("_around", 2, F.size("_around")).alias("a"))
     rows = cut.select("doc_id", "path", F.posexplode(F.slice(parts, 1, F.size("_found"))).alias("occurrence", "_p"))
     return rows.select("doc_id", "path", "occurrence", F.col("_p.c").alias("candidate"), F.col("_p.b.end").alias("before"), F.coalesce("_p.a.start", F.lit("")).alias("after"))
@@ -63,6 +88,11 @@ def common_words(docs: DataFrame, sample: int = DICTIONARY_DOCS, words: int = DI
     return [r["word"] for r in split.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
+def refers() -> Column:
+    """Whether a candidate outside quotes is no value itself, but says where one comes from or that there is none."""
+    return F.col("candidate").rlike(REFERENCE) & ~F.col("after").rlike("^[\"']")
+
+
 def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
     """``found`` with the numeric columns :data:`FEATURES`."""
     text, length = F.col("candidate"), F.length("candidate").cast("double")
@@ -86,16 +116,19 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "f_assigned": flag(F.col("before").rlike(ASSIGNED)),
         "f_harmless": flag(F.col("before").rlike(HARMLESS_NAME)),
         "f_quoted": flag(F.col("after").rlike("^[\"']")),
+        "f_token": flag(text.rlike(f"^{TOKEN}$")),
+        "f_reference": flag(refers()),
     })
 
 
-def assigned_to_credentials(found: DataFrame) -> DataFrame:
-    """``found`` with ``label``: 1 for candidates assigned to the name of a credential, else 0.
+def first_labels(found: DataFrame) -> DataFrame:
+    """``found`` with ``label``: 1 for values assigned to the name of a credential and for known tokens, else 0.
 
     First labels for a corpus that nobody has reviewed yet.
     """
     named = F.col("before").rlike(CREDENTIAL_NAME + r"\w*" + ASSIGNED)
-    return found.withColumn("label", F.coalesce(named, F.lit(False)).cast("double"))
+    secret = F.col("candidate").rlike(f"^{TOKEN}$") | (named & ~refers())
+    return found.withColumn("label", F.coalesce(secret, F.lit(False)).cast("double"))
 
 
 @dataclass
@@ -133,10 +166,10 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
     """Every candidate of ``docs`` with the forest's verdict, as :func:`judged` returns it.
 
     ``labelled`` holds reviewed findings (the columns of :func:`findings` and ``label``);
-    without it, the first labels are those of :func:`assigned_to_credentials`.
+    without it, the first labels are those of :func:`first_labels`.
     """
     found = written(findings(docs, path), "secret-candidates")
-    model = train(assigned_to_credentials(found) if labelled is None else labelled, common_words(docs))
+    model = train(first_labels(found) if labelled is None else labelled, common_words(docs))
     return judged(found, model)
 
 
@@ -145,12 +178,11 @@ def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     A string confirmed once in a document is masked wherever it is a candidate there.
     """
-    confirmed = verdicts.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.array_join(F.collect_set("candidate"), " ").alias("_secrets"))
+    confirmed = verdicts.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
     secrets, _ = sized_lookup(written(confirmed, "secrets"))
     joined = docs.join(secrets, docs["doc_id"] == F.col("_id"), "left")
     around, found = F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    known = F.split("_secrets", " ")
-    kept = F.transform(found, lambda c: F.when(F.array_contains(known, c), F.lit(MASK)).otherwise(c))
+    kept = F.transform(found, lambda c: F.when(F.array_contains("_secrets", c), F.lit(MASK)).otherwise(c))
     clean = F.array_join(F.zip_with(around, kept, lambda a, c: F.concat(a, F.coalesce(c, F.lit("")))), "")
     text = F.when(F.col("_secrets").isNull(), docs["text"]).otherwise(clean)
     return joined.select(*[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns])

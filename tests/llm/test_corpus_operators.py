@@ -251,6 +251,20 @@ def test_secrets_are_told_from_numbers_and_masked(spark):
     assert masked == {i: t.replace(hex_(i), secret_scan.MASK) for i, t in enumerate(texts)}
 
 
+def test_short_passwords_and_lone_tokens_are_masked(spark):
+    """All passwords and tokens are made up for the test."""
+    secrets = {
+        0: ('password = "{}"', "correcthorsebattery"), 1: ("db_password: {}", "hunter2hunte"), 2: ('"passwd": "{}", "x": 1', "two words; & more"),
+        3: ("we left {} in the notes", "AKIA" + "QWERTYUIOPASDFGH"), 4: ("Authorization: Bearer {}", "abcdefghij"), 5: ("and {} again", "ghp_" + "aB3" * 12),
+    }
+    plain = {6: "password = read_password(path)", 7: "author: Jane", 8: "tokenizer = words", 9: "order 123456789012345678"}
+    texts = {i + 10 * k: f"{prose(i + 10 * k, 9)} {form.format(value)}" for k in range(20) for i, (form, value) in secrets.items()}
+    texts |= {i + 10 * k: f"{prose(i + 10 * k, 9)} {text}" for k in range(20) for i, text in plain.items()}
+    docs = table(spark, [(i, t, "", "src/app") for i, t in texts.items()])
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.masked(docs, secret_scan.scan(docs)).collect()}
+    assert masked == {i: t.replace(secrets[i % 10][1], secret_scan.MASK) if i % 10 in secrets else t for i, t in texts.items()}
+
+
 def test_licence_notices_are_found_among_prose(spark):
     notices = {"mit": "Released under the MIT License.", "gpl-3.0": "This work is licensed under the GNU General Public License, version 3."}
     rows = [(1, prose(1, 60), "", ""), (2, prose(2, 30) + "\n" + notices["mit"], "", ""), (3, f"{prose(3, 8)} {notices['gpl-3.0']} {prose(4, 8)}", "", "")]
