@@ -5,8 +5,9 @@ its vectors to near ones in different directions only (robust pruning), and a ve
 links from all its shards are united. Every vector is then searched for: from the medoid
 of a cell, and from the vector's own links, the search walks towards it and, once within
 range, goes on through everything in range. Found pairs are verified by their cosine in
-double precision, and the result is audited against brute force for a sample of vectors; if
-too many pairs were missed, the search is repeated over more cells.
+double precision, and the result is audited against brute force for a sample of every label's
+vectors. While too many links are missed, the search is repeated over more cells, and in the
+end by comparing all vectors of a label.
 """
 
 from __future__ import annotations
@@ -37,8 +38,14 @@ STEPS = 12
 SAME_GROUP = 0.8
 # Queries searched for together.
 BLOCK = 512
+# Vectors audited per label among those with links and those without; of the latter so many that
+# a loss beyond LEAST_RECALL shows in about SEEN_LOST of them, within MOST_AUDITED.
 AUDITED = 200
+SEEN_LOST = 5
+MOST_AUDITED = 20_000
 LEAST_RECALL = 0.9
+# Vectors that the audited ones are compared with at a time.
+SLICE = 20_000
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -186,10 +193,11 @@ def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return nodes[low != np.arange(len(nodes))], nodes[low[low != np.arange(len(nodes))]]
 
 
-def searched(units: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+def searched(units: DataFrame, graph: DataFrame, threshold: float, exhaustive: bool = False) -> DataFrame:
     """Rows ``id, n, other``: vectors found for ``id`` in one cell (``n``), or a link to ``other``.
 
-    Each vector is kept in its nearest cell alone, so every pair is found once.
+    Each vector is kept in its nearest cell alone, so every pair is found once. An
+    ``exhaustive`` search compares with all vectors of a cell instead of walking the graph.
     """
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
@@ -203,11 +211,14 @@ def searched(units: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
             return at[(at < len(ids)) & (ids[np.minimum(at, len(ids) - 1)] == links)]
 
         if units_ is not None:
-            table = _Links([local(np.asarray(x)) for x in base["links"]])
+            table = None if exhaustive else _Links([local(np.asarray(x)) for x in base["links"]])
             for at in range(0, len(frame), BLOCK):
                 part = frame.iloc[at : at + BLOCK]
                 asked = part["id"].to_numpy()
-                found = _walk(_matrix(part["unit"]), [local(np.append(x, i)) for x, i in zip(part["links"], asked)], units_, table, threshold)
+                if table is None:
+                    found = _matrix(part["unit"]) @ units_.T >= threshold
+                else:
+                    found = _walk(_matrix(part["unit"]), [local(np.append(x, i)) for x, i in zip(part["links"], asked)], units_, table, threshold)
                 found &= asked[:, None] != ids[None, :]
                 who, what = np.nonzero(found)
                 if len(who):
@@ -222,24 +233,38 @@ def searched(units: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
     return cells.applyInPandas(search, "id long, n long, other long")
 
 
-def recall(units: DataFrame, counts: DataFrame, threshold: float, audited: int = AUDITED) -> float:
-    """The share of the pairs of about ``audited`` vectors that ``counts`` (``id, n``) has, by brute force."""
-    total = units.count()
-    draw = F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    asked = units.where(draw < audited / max(1, total)).select("space", "id", "unit").toPandas()
-    spaces = {s: (part["id"].to_numpy(), _matrix(part["unit"])) for s, part in asked.groupby("space")}
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for space, part in frame.groupby("space"):
-                if space in spaces:
-                    ids, vectors = spaces[space]
-                    near = (vectors @ _matrix(part["unit"]).T >= threshold) & (ids[:, None] != part["id"].to_numpy())
-                    yield pd.DataFrame({"id": ids, "true": near @ part["copies"].to_numpy()})
+def recall(units: DataFrame, counts: DataFrame, threshold: float) -> float:
+    """The lowest recall of any space: the share of its links that a vector has in ``counts`` (``id, n``), on average.
 
-    true = units.select("space", "id", "unit", "copies").mapInPandas(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    both = true.join(counts, "id", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("n", F.lit(0))))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    Estimated by brute force for a sample. Vectors with and without links in ``counts`` are
+    drawn apart and weighted by their numbers, so rare links are audited too.
+    """
+    known = units.join(counts, "id", "left").select("space", "id", "unit", F.coalesce("n", F.lit(0)).alias("n"))
+    linked = F.count(F.when(F.col("n") > 0, 1))
+    sizes = known.groupBy("space").agg(linked.alias("_linked"), (F.count(F.lit(1)) - linked).alias("_single"))
+    needed = F.coalesce(F.try_divide(SEEN_LOST * LEAST_RECALL / (1 - LEAST_RECALL) * F.col("_single"), F.col("_linked")), F.lit(float(MOST_AUDITED)))
+    drawn = F.when(F.col("n") > 0, F.try_divide(F.lit(AUDITED), "_linked")).otherwise(F.try_divide(F.least(F.greatest(needed, F.lit(AUDITED)), F.lit(MOST_AUDITED)), "_single"))
+    slices = F.ceil((F.col("_linked") + F.col("_single")) / SLICE)
+    draw = F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chosen = known.join(sizes, "space").withColumn("share", F.least(drawn, F.lit(1.0))).where(draw < F.col("share"))
+    asked = written(chosen.select("space", "id", "unit", "n", "share", slices.alias("slices")), "audited-vectors")
+    spread = asked.select("space", "id", "unit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
+    dealt = units.join(sizes, "space").select("space", F.pmod(F.xxhash64("id"), slices).alias("slice"), "id", "unit", "copies")
+
+    def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        true = np.zeros(len(own), np.int64)
+        if len(own) and len(others):
+            vectors, ids, copies = _matrix(others["unit"]), others["id"].to_numpy(), others["copies"].to_numpy()
+            for at in range(0, len(own), BLOCK):
+                part = own.iloc[at : at + BLOCK]
+                near = (_matrix(part["unit"]) @ vectors.T >= threshold) & (part["id"].to_numpy()[:, None] != ids)
+                true[at : at + BLOCK] = near @ copies
+        return pd.DataFrame({"id": own["id"], "true": true})
+
+    pairs = spread.groupBy("space", "slice").cogroup(dealt.groupBy("space", "slice")).applyInPandas(compare, "id long, true long")
+    true = pairs.groupBy("id").agg(F.sum("true").alias("true")).where(F.col("true") > 0)
+    found = F.sum(F.least("n", "true") / F.col("true") / F.col("share")) / F.sum(1 / F.col("share"))
+    return asked.join(true, "id").groupBy("space").agg(found.alias("recall")).agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int = PROBES) -> DataFrame:
@@ -253,16 +278,17 @@ def linked_vectors(vectors: DataFrame, threshold: float = THRESHOLD, probes: int
     units = written(distinct_vectors(rows), "distinct-vectors")
     centres = sampled_centres(units)
     most = max(map(len, centres.values()), default=1)
-    graph = None
+    graph, exhaustive = None, False
     while True:
         cells = written(placed(units, centres, probes), "vector-cells")
         if graph is None:
             shards = cells.select("space", "id", "unit", F.explode(F.slice("cells", 1, OVERLAP)).alias("cell"))
             graph = written(neighbour_graph(shards), "neighbour-graph")
-        found = written(searched(cells, graph, threshold), "vector-links")
+        found = written(searched(cells, graph, threshold, exhaustive), "vector-links")
         counts = found.where("n IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n"))
-        if probes >= most or recall(units, counts, threshold) >= LEAST_RECALL:
+        if exhaustive or recall(units, counts, threshold) >= LEAST_RECALL:
             break
+        exhaustive = probes >= most
         probes *= 4
     joined = components(found.where("other IS NOT NULL"), "id", "other")
     # An id stands for all copies of its vector.

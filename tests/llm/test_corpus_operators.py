@@ -251,6 +251,25 @@ def test_secrets_are_told_from_numbers_and_masked(spark):
     assert masked == {i: t.replace(hex_(i), secret_scan.MASK) for i, t in enumerate(texts)}
 
 
+def test_lost_vector_links_are_noticed_and_found(spark, monkeypatch):
+    """Small groups count beside a dense one, and a search that finds nothing is not the last."""
+    rng = np.random.default_rng(9)
+    singles = rng.normal(size=(150, 32))
+    dense = rng.normal(size=32) + rng.normal(scale=0.05, size=(100, 32))
+    vectors = np.concatenate([dense, singles, singles + rng.normal(scale=0.05, size=singles.shape)])
+    table_ = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (units @ units.T >= 0.93).sum(1) - 1
+    counts = spark.createDataFrame([(i, int(n)) for i, n in enumerate(true)], "id long, n long")
+    distinct = vector_graph.distinct_vectors(table_)
+    assert vector_graph.recall(distinct, counts, 0.93) == 1
+    assert vector_graph.recall(distinct, counts.where("id < 100"), 0.93) < 0.5
+    search = vector_graph.searched
+    monkeypatch.setattr(vector_graph, "searched", lambda *a: search(*a) if a[-1] is True else search(*a).limit(0))
+    found = {r["vec_id"]: r["n_links"] for r in vector_graph.linked_vectors(table_).collect()}
+    assert [found[i] for i in range(len(vectors))] == true.tolist()
+
+
 def test_short_passwords_and_lone_tokens_are_masked(spark):
     """All passwords and tokens are made up for the test."""
     secrets = {
