@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimeaccord.llm import (
+    fill_middle,
     interleave,
     language_mixture,
     licence_scan,
@@ -17,6 +18,7 @@ from mimeaccord.llm import (
     personal_data,
     secret_scan,
     simhash,
+    toxicity,
     vector_graph,
 )
 from mimeaccord.llm.common import held_out
@@ -84,3 +86,19 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses, card and telephone numbers in every document, disguised ones included."""
     return personal_data.detected(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: how likely each document is toxic."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.scored(docs, toxicity.train(docs, read_table(spark, folder, "labels")))
+    toxic = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", toxic.alias("predicted"))
+
+
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text made from it again."""
+    made = fill_middle.transformed(read_table(spark, folder, "documents"))
+    again = fill_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
