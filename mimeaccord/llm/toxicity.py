@@ -27,7 +27,7 @@ from mimeaccord.llm.common import bounded_sample, held_out, map_batches, text_bl
 THRESHOLD = 0.5
 # Few words, so that the harmless ones around an insult do not hide it.
 PASSAGE_WORDS = 2
-LENGTHS = (3, 4, 5)
+LENGTHS = (4,)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 # Labelled documents learned from, at most (about) for each label, and their greatest length.
@@ -132,7 +132,7 @@ def _worst(scores: np.ndarray, starts: np.ndarray) -> list[slice]:
     return found
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 15, batch: int = 64, rate: float = 0.1, decay: float = 1e-4) -> SubwordModel:
+def fit(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.1, decay: float = 1e-4) -> SubwordModel:
     """A model trained on whole ``texts`` with ``labels`` 0 and 1; the result depends on these alone."""
     rng = np.random.default_rng(5)
     known: dict[bytes, int] = {}
