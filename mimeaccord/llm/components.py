@@ -33,6 +33,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return near.select(ends.alias("_l")).select("_l.a", "_l.b").where(F.col("a") > F.col("b"))
 
 
+def _mark() -> list:
+    """What tells one set of links from another: their number and all their hashes, which no number of links overflows."""
+    return [F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))]
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component``: the smallest node reachable from every linked node.
 
@@ -44,9 +49,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     before = None
     while True:
         current = written(_small_star(_large_star(current)).distinct(), "links")
-        # The sum of hashes tells whether the round changed the set of links.
-        mark = F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40)))
-        after = current.agg(F.count(F.lit(1)), mark).first()
+        after = current.agg(*_mark()).first()
         if after == before or not after[0]:
             break
         before = after

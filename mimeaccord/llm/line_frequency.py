@@ -83,26 +83,45 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.filter(normal_lines(text), lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
-def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS) -> DataFrame:
-    """``host, line`` of lines in at least that many distinct documents of a host."""
-    lines = docs.select("doc_id", "host", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs"))
-    return counts.where(F.col("docs") >= least_docs).select("host", "line")
+def without_repeats(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``rows`` with exact copies taken out, and whether any ``doc_id`` stands in several rows.
+
+    Only rows whose id is not unique are compared with each other.
+    """
+    ids = written(rows.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated-ids")
+    if ids.isEmpty():
+        return rows, False
+    repeated, same = sized_lookup(ids)[0], F.col("doc_id").eqNullSafe(F.col("_id"))
+    return rows.join(repeated, same, "left_anti").union(rows.join(repeated, same, "left_semi").distinct()), True
+
+
+def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS, ids_repeat: bool = True) -> DataFrame:
+    """``host, line`` of lines in at least that many distinct documents of a host.
+
+    Rows of one ``doc_id`` are one document; those without an id are told apart by their text.
+    ``ids_repeat=False`` says that every row is a document of its own, which is cheaper to count.
+    """
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc")
+    lines = docs.select(doc, "host", F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
+    count = F.count_distinct("doc") if ids_repeat else F.count(F.lit(1))
+    return lines.groupBy("host", "line").agg(count.alias("docs")).where(F.col("docs") >= least_docs).select("host", "line")
 
 
 def removed_chars(docs: DataFrame, common: DataFrame) -> DataFrame:
-    """``doc_id, removed_chars``: characters of words in common lines, for documents that have any."""
+    """``doc_id, host, text_hash, removed_chars``: characters of words in common lines, for rows of ``docs`` that have any."""
     solid = F.split(F.regexp_replace("text", "[ \\t\\x0B\\f\\r]+", ""), "\n")
     measured = F.zip_with(normal_lines(F.col("text")), solid, lambda x, s: F.struct(F.xxhash64(x).alias("line"), F.length(s).alias("chars")))
-    lines = docs.select("doc_id", "host", F.explode(measured).alias("_l")).select("doc_id", "host", "_l.*").where("chars > 0")
+    row = ["doc_id", "host", "text_hash"]
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    lines = hashed.select(*row, F.explode(measured).alias("_l")).select(*row, "_l.*").where("chars > 0")
     table, small = sized_lookup(written(common.select(F.col("host").alias("_host"), F.col("line").alias("_line")), "common-lines"))
     same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
     if not small:
         # A line may stand in a third of all documents, so each is dealt to several tasks.
-        lines = lines.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+        lines = lines.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SALTS)))
         table = table.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("_part"))
         same = same & (F.col("_salt") == F.col("_part"))
-    return lines.join(table, same, "left_semi").groupBy("doc_id").agg(F.sum("chars").alias("removed_chars"))
+    return lines.join(table, same, "left_semi").groupBy(*row).agg(F.sum("chars").alias("removed_chars"))
 
 
 def without_common_lines(text: Column, lines: Column) -> Column:
@@ -117,13 +136,18 @@ def judged(docs: DataFrame, host: str = "source", least_docs: int = LINE_DOCS, l
     ``base_failed`` marks texts of under :data:`MIN_WORDS` words or with over
     :data:`MAX_REPEATED_PERCENT` percent of them in repeated windows. ``kept`` is false for those,
     and where common lines leave less than ``left_share`` of the characters. A null host is a
-    host of its own; a null or empty text fails. Rows that repeat a ``doc_id`` share its removed lines.
+    host of its own; a null or empty text fails. Repeated rows change nothing: each copy gets
+    the verdict that the row would have alone.
     """
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
-    removed = removed_chars(rows, common_lines(rows, least_docs)).withColumnRenamed("doc_id", "_id")
-    counts = text_counts(rows).drop("host", "text")
+    once, ids_repeat = without_repeats(rows)
+    removed = removed_chars(once, common_lines(once, least_docs, ids_repeat))
+    removed = removed.select(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), "removed_chars")
+    counts = text_counts(rows).withColumn("_text", F.xxhash64("text")).drop("text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    joined = counts.join(removed, F.col("doc_id") == F.col("_id"), "left").drop("_id").withColumn("base_failed", failed)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("host").eqNullSafe(F.col("_host")) & (F.col("_text") == F.col("_hash"))
+    joined = counts.join(removed, same, "left")
     gone = F.coalesce("removed_chars", F.lit(0)).cast("long")
-    left = gone <= (1 - left_share) * F.col("word_chars")
-    return joined.withColumn("removed_chars", gone).withColumn("kept", ~F.col("base_failed") & left)
+    kept = ~failed & (gone <= (1 - left_share) * F.col("word_chars"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return joined.select(*columns, failed.alias("base_failed"), kept.alias("kept"), gone.alias("removed_chars"))

@@ -36,7 +36,8 @@ REMEMBERED = 800_000
 # Sequence numbers set apart for each stretch of documents that keep their order.
 STRETCH_SEQUENCES = 1 << 28
 
-_PLAIN = re.compile(rb"([a-z]+)([^a-z0-9'<|\s\x80-\xff]*)")
+# Lower-case letters and the marks behind them, which the tokenizer never joins.
+_PLAIN = re.compile(rb"([a-z]+)([^A-Za-z0-9'<|\s\x80-\xff]*)")
 
 
 class WordIds:
