@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mimeaccord.functions.mime import lower_ascii, normalise_mime
@@ -181,6 +181,13 @@ def dissent_by_result(verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS)
     )
 
 
+def file_extension(path: str) -> Column:
+    """What follows the last dot of the file's name, with A-Z in lower case; null if there is none."""
+    name = F.substring_index(path, "/", -1)
+    extension = lower_ascii(F.substring_index(name, ".", -1))
+    return F.when((F.instr(name, ".") > 0) & (extension != ""), extension)
+
+
 def extension_mismatches(verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS) -> DataFrame:
     """``path, extension, mime, usual_mime``: files whose agreed type is not the most frequent of their extension.
 
@@ -188,10 +195,8 @@ def extension_mismatches(verdicts: DataFrame, tools: Sequence[str] = DEFAULT_TOO
     an agreeing pair, are left out; of equally frequent types the first in byte order counts.
     """
     shared = F.coalesce(*[F.when(agrees(a, b), F.col(a)) for a, b in tool_pairs(tools)])
-    name = F.substring_index("path", "/", -1)
-    extension = lower_ascii(F.substring_index(name, ".", -1))
-    typed = verdicts.select("path", F.when(F.instr(name, ".") > 0, extension).alias("extension"), normalise_mime(shared).alias("mime"))
-    typed = typed.where(F.col("mime").isNotNull() & (F.col("extension") != ""))
+    typed = verdicts.select("path", file_extension("path").alias("extension"), normalise_mime(shared).alias("mime"))
+    typed = typed.where(F.col("mime").isNotNull() & F.col("extension").isNotNull())
     counts = typed.groupBy("extension", "mime").agg(F.count(F.lit(1)).alias("n"))
     usual = counts.groupBy("extension").agg(F.min(F.struct(-F.col("n"), F.col("mime").alias("mime"))).getField("mime").alias("usual_mime"))
     return typed.join(usual, "extension").where(F.col("mime") != F.col("usual_mime")).select("path", "extension", "mime", "usual_mime")

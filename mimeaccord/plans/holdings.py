@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from mimeaccord.functions.lines import has_property
 from mimeaccord.functions.mime import lower_ascii
 from mimeaccord.functions.order import ORDER_COLUMNS, stamped
-from mimeaccord.operators.context import run_collections, sized_lookup
+from mimeaccord.operators.context import run_collections, run_containers, sized_lookup
 from mimeaccord.operators.records import filter_property, parse_records
-from mimeaccord.operators.verdicts import unstamp
+from mimeaccord.operators.similarity import similar_sets
+from mimeaccord.operators.verdicts import latest_result, unstamp
 from mimeaccord.settings import DEFAULT_TOOLS, MIME, tool_pairs
 from mimeaccord.sources.tables import containers, ident_lines, ident_runs
 from mimeaccord.workspace import new_work_dir
@@ -117,3 +118,54 @@ def checksum_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """``collection, files, contents, extra_copies, changed``; the paths concerned go to a new work folder."""
     tables = (ident_lines(spark, folder), ident_runs(spark, folder), containers(spark, folder))
     return write_checksum_audit(*tables, new_work_dir(spark, "checksum-audit"))
+
+
+def write_consolidated(lines: DataFrame, output: str) -> DataFrame:
+    """Write one value per file and property to ``output/consolidated`` and return that table.
+
+    ``path, property, value, tools, results, support``: ``value`` is the result that most tools share, null where
+    several results have as many tools. ``output/review`` has every tool's result
+    (``path, property, tool, result``) where tools differ.
+    """
+    spark = lines.sparkSession
+    statements = latest_result(parse_records(lines, keep=ORDER_COLUMNS), ("path", "tool", "property"))
+    # A tool has one statement left for a property, so a group is as large as the number of tools.
+    grouped = statements.groupBy("path", "property").agg(F.collect_list(F.struct("tool", "result")).alias("stated"))
+    results = F.array_distinct(F.transform("stated", lambda s: s["result"]))
+    votes = F.transform(results, lambda r: F.struct(F.size(F.filter("stated", lambda s: s["result"] == r)).alias("n"), r.alias("result")))
+    counted = grouped.withColumn("_votes", votes).withColumn("support", F.array_max(F.transform("_votes", lambda v: v["n"])).cast("long"))
+    leading = F.filter("_votes", lambda v: v["n"] == F.col("support"))
+    table = counted.select(
+        "path",
+        "property",
+        F.when(F.size(leading) == 1, leading[0]["result"]).alias("value"),
+        F.size("stated").cast("long").alias("tools"),
+        F.size("_votes").cast("long").alias("results"),
+        "support",
+        F.when(F.size("_votes") > 1, F.col("stated")).alias("stated"),
+    )
+    schema = table.schema
+    table.write.parquet(f"{output}/consolidated")
+    written = spark.read.schema(schema).parquet(f"{output}/consolidated")
+    review = written.where("results > 1").select("path", "property", F.explode("stated").alias("_s"))
+    review.select("path", "property", "_s.tool", "_s.result").write.parquet(f"{output}/review")
+    return written.drop("stated")
+
+
+def archive_contents(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """``container_id, checksum``: the distinct current checksums of each archive's files."""
+    records = filter_property(parse_records(lines, keep=ORDER_COLUMNS, property_hint=CHECKSUM), CHECKSUM)
+    lookup, _ = sized_lookup(run_containers(runs))
+    files = records.join(lookup, "run_id").groupBy("container_id", "path").agg(F.max(stamped(lower_ascii(F.col("result")))).alias("_last"))
+    return files.select("container_id", F.col("_last.value").alias("checksum")).distinct()
+
+
+def metadata_consolidation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, property, value, tools, results, support``; conflicts go to a new work folder, for review."""
+    return write_consolidated(ident_lines(spark, folder), new_work_dir(spark, "consolidated"))
+
+
+def similar_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``container_a, container_b, contents_a, contents_b, shared, similarity``: archives with mostly the same content."""
+    found = similar_sets(archive_contents(ident_lines(spark, folder), ident_runs(spark, folder)), "container_id", "checksum")
+    return found.toDF("container_a", "container_b", "contents_a", "contents_b", "shared", "similarity")

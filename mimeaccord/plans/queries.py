@@ -19,9 +19,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mimeaccord.functions.mime import normalise_mime
 from mimeaccord.functions.order import ORDER_COLUMNS, stamped
 from mimeaccord.operators import agreement as agreement_ops
-from mimeaccord.operators import delivery, estimates, history, profiles
+from mimeaccord.operators import delivery, disagreement, error_rates, estimates, history, profiles, reliability
 from mimeaccord.operators.context import run_archive_attribute, run_collections, run_containers, sized_lookup
 from mimeaccord.operators.records import compared_records, extract_key as extract_key_op
 from mimeaccord.operators.records import filter_property as filter_property_op
@@ -32,6 +33,7 @@ from mimeaccord.operators.verdicts import merge_stamped, pivot_verdicts as pivot
 from mimeaccord.operators.verdicts import numbered_tools, stamped_verdicts, unstamp
 from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels
 from mimeaccord.sources.tables import containers, ident_lines, ident_runs, tool_registry
+from mimeaccord.workspace import new_work_dir, stored
 
 LINE_KEY = ("run_id", "file_name", "line_no")
 # Moment of the published verdict snapshot.
@@ -391,6 +393,45 @@ def extension_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.extension_mismatches(_verdicts(spark, folder))
 
 
+# ---------------------------------------------------------------- reliability
+
+
+def tool_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, files, error_rate``; each file's most probable type is written to a new work folder."""
+    types = [normalise_mime(F.col(t)).alias(t) for t in DEFAULT_TOOLS]
+    verdicts = stored(_verdicts(spark, folder).select("path", *types), "normalised-verdicts")
+    rates, combinations = error_rates.latent_types(verdicts)
+    error_rates.with_types(verdicts, combinations).write.parquet(new_work_dir(spark, "probable-types"))
+    return rates
+
+
+def faulty_run_check(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_id, tool, files, failed, expected, deviation``: runs in which a tool confirms less than usual."""
+    return reliability.run_deviations(pivot_verdicts_op(_compared(spark, folder), DEFAULT_TOOLS, keys=("run_id", "path")))
+
+
+def agreement_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, both_n, agree_n, rate, archives, std_error, low, high``."""
+    return reliability.agreement_intervals(verdicts_enriched(spark, folder))
+
+
+def agreement_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """``pair, first_day, last_day, files, agreeing, rate``: periods between lasting changes of agreement."""
+    daily = _compared(spark, folder).withColumn("day", F.to_date("received_at"))
+    return reliability.agreement_breaks(pivot_verdicts_op(daily, DEFAULT_TOOLS, keys=("day", "path")))
+
+
+def folder_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """``folder, own_disputed, disputed, judged``: the deepest folders where disagreement piles up."""
+    return disagreement.folder_hotspots(_verdicts(spark, folder))
+
+
+def disagreement_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """``traits, files, disputed, share, lift``: what goes with files on which no two tools agree."""
+    formats, _ = sized_lookup(containers(spark, folder).select("container_id", "container_format"))
+    return disagreement.disagreement_rules(verdicts_enriched(spark, folder).join(formats, "container_id", "left"))
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -536,3 +536,67 @@ EXTENSION_MISMATCHES_SQL = _BASE + """
 SELECT t.path, t.extension, t.mime, u.mime AS usual_mime
 FROM typed t JOIN usual u ON t.extension = u.extension WHERE t.mime <> u.mime
 """
+
+METADATA_CONSOLIDATION_SQL = _BASE + """
+, stated AS (
+  SELECT path, tool, property, result FROM records
+  QUALIFY row_number() OVER (PARTITION BY path, tool, property ORDER BY received_at DESC, run_id DESC, file_name DESC, line_no DESC) = 1
+), votes AS (SELECT path, property, result, count(*) AS n FROM stated GROUP BY ALL
+), most AS (SELECT path, property, max(n) AS support, sum(n) AS tools, count(*) AS results FROM votes GROUP BY ALL)
+SELECT m.path, m.property, CASE WHEN count(*) = 1 THEN min(v.result) END AS value,
+       CAST(m.tools AS BIGINT) AS tools, m.results, m.support
+FROM most m JOIN votes v ON m.path = v.path AND m.property = v.property AND v.n = m.support
+GROUP BY m.path, m.property, m.tools, m.results, m.support
+"""
+
+FAULTY_RUN_CHECK_SQL = _BASE + _PER_RUN + """
+, cases AS (
+  SELECT x.run_id, t.tool, x.result AS type, CASE WHEN z.result = x.result THEN 0 ELSE 1 END AS failed
+  FROM run_latest x JOIN run_latest y ON x.run_id = y.run_id AND x.path = y.path AND x.result = y.result AND x.tool < y.tool
+  JOIN (VALUES ('droid'), ('unixfile'), ('tika')) t(tool) ON t.tool <> x.tool AND t.tool <> y.tool
+  LEFT JOIN run_latest z ON z.run_id = x.run_id AND z.path = x.path AND z.tool = t.tool
+), usual AS (SELECT tool, type, avg(failed) AS rate FROM cases GROUP BY ALL)
+SELECT c.run_id, c.tool, count(*) AS files, CAST(sum(failed) AS BIGINT) AS failed, sum(rate) AS expected,
+       round((sum(failed) - sum(rate)) / nullif(sqrt(sum(rate * (1 - rate))), 0), 6) AS deviation
+FROM cases c JOIN usual u ON c.tool = u.tool AND c.type = u.type GROUP BY c.run_id, c.tool
+"""
+
+SIMILAR_ARCHIVES_SQL = _BASE + """
+, current AS (
+  SELECT r.container_id, path, translate(result, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS checksum
+  FROM records JOIN ident_runs r USING (run_id) WHERE property = 'md5'
+  QUALIFY row_number() OVER (PARTITION BY r.container_id, path ORDER BY received_at DESC, run_id DESC, file_name DESC, line_no DESC) = 1
+), contents AS (SELECT DISTINCT container_id, checksum FROM current
+), sizes AS (SELECT container_id, count(*) AS n FROM contents GROUP BY ALL
+), joint AS (
+  SELECT x.container_id AS a, y.container_id AS b, count(*) AS shared
+  FROM contents x JOIN contents y ON x.checksum = y.checksum AND x.container_id < y.container_id GROUP BY ALL
+)
+SELECT a, b, x.n, y.n, shared, shared / (x.n + y.n - shared) AS similarity
+FROM joint JOIN sizes x ON x.container_id = a JOIN sizes y ON y.container_id = b
+WHERE 2 * shared > x.n + y.n - shared
+"""
+
+# Every set of traits is a group of a cube over the six kinds of traits.
+DISAGREEMENT_RULES_SQL = VERDICTS_ENRICHED_SQL.replace(
+    "SELECT v.path, v.droid, v.unixfile, v.tika, r.container_id, k.collection",
+    ", enriched AS (SELECT v.path, v.droid, v.unixfile, v.tika, k.collection, k.container_format",
+).rstrip() + """), named AS (SELECT *, string_split(path, '/')[-1] AS name FROM enriched
+), traits AS (
+  SELECT 'droid=' || droid AS a, 'unixfile=' || unixfile AS b, 'tika=' || tika AS c, 'collection=' || collection AS d,
+         'format=' || container_format AS e,
+         CASE WHEN contains(name, '.') AND NOT ends_with(name, '.') THEN 'extension='
+              || translate(string_split(name, '.')[-1], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS f,
+         CAST(path NOT IN (SELECT path FROM markers) AS INT) AS disputed
+  FROM named WHERE CAST(droid IS NOT NULL AS INT) + CAST(unixfile IS NOT NULL AS INT) + CAST(tika IS NOT NULL AS INT) >= 2
+), sets AS (
+  SELECT list_sort(list_filter([a, b, c, d, e, f], lambda x: x IS NOT NULL)) AS traits, count(*) AS files, sum(disputed) AS disputed,
+         sum(disputed) / count(*) AS share
+  FROM traits GROUP BY CUBE (a, b, c, d, e, f)
+  HAVING (grouping(a) = 1 OR a IS NOT NULL) AND (grouping(b) = 1 OR b IS NOT NULL) AND (grouping(c) = 1 OR c IS NOT NULL)
+     AND (grouping(d) = 1 OR d IS NOT NULL) AND (grouping(e) = 1 OR e IS NOT NULL) AND (grouping(f) = 1 OR f IS NOT NULL)
+), large AS (SELECT * FROM sets WHERE disputed >= 0.01 * (SELECT disputed FROM sets WHERE traits = []) AND disputed > 0)
+SELECT traits, files, CAST(disputed AS BIGINT) AS disputed, share, share / (SELECT share FROM sets WHERE traits = []) AS lift
+FROM large l WHERE traits <> []
+  AND NOT EXISTS (SELECT 1 FROM large s WHERE len(s.traits) < len(l.traits) AND list_has_all(l.traits, s.traits) AND s.share >= l.share)
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from mimeaccord.plans import holdings as h
 from mimeaccord.plans import queries as q
 from mimeaccord.plans import reference_sql as sql
 from tests.compare import assert_same_bag, duckdb_rows, spark_rows
@@ -62,6 +63,10 @@ CASES = [
     ("puid_agreement", q.puid_agreement, sql.PUID_AGREEMENT_SQL),
     ("tool_version_mime_shift", q.tool_version_mime_shift, sql.TOOL_VERSION_MIME_SHIFT_SQL),
     ("tool_dissent_by_type", q.tool_dissent_by_type, sql.TOOL_DISSENT_BY_TYPE_SQL),
+    ("faulty_run_check", q.faulty_run_check, sql.FAULTY_RUN_CHECK_SQL),
+    ("disagreement_rules", q.disagreement_rules, sql.DISAGREEMENT_RULES_SQL),
+    ("metadata_consolidation_job", h.metadata_consolidation_job, sql.METADATA_CONSOLIDATION_SQL),
+    ("similar_archives", h.similar_archives, sql.SIMILAR_ARCHIVES_SQL),
     ("extension_mismatches", q.extension_mismatches, sql.EXTENSION_MISMATCHES_SQL),
 ]
 
