@@ -12,6 +12,8 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mimeaccord.workspace import new_work_dir
+
 TAB = "\t"
 
 
@@ -36,10 +38,30 @@ def write_sorted_tsv(
 ) -> str:
     """Write one report file sorted by key bytes; return the new folder.
 
-    One file takes one writing task, which also sorts the rows (spilling to disk if
-    they don't fit in memory). Rows are expected to be counted per key already.
+    The rows are sorted in parallel, into a work folder whose files follow each other in key order. These
+    are then appended as streams of bytes, so neither sorting nor memory is bound to one task.
     """
-    out = new_output_dir(output_root)
-    ordered = _tsv_lines(rows.repartition(1).sortWithinPartitions(F.col(key)), key, n)
-    ordered.write.mode("errorifexists").text(out)
+    spark, out = rows.sparkSession, new_output_dir(output_root)
+    work = new_work_dir(spark, "sorted-report")
+    _tsv_lines(rows.orderBy(F.col(key)), key, n).write.option("compression", "none").text(work)
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(work), hadoop.fs.Path(out)
+    read_from, write_to = source.getFileSystem(settings), target.getFileSystem(settings)
+    if write_to.exists(target):
+        raise FileExistsError(out)
+    parts = sorted(str(f.getPath()) for f in read_from.listStatus(source) if f.getPath().getName().startswith("part-"))
+    # Readers skip the name that the report has until it is complete.
+    unfinished = hadoop.fs.Path(f"{out}/_report.txt")
+    report = write_to.create(unfinished, False)
+    try:
+        for part in parts:
+            content = read_from.open(hadoop.fs.Path(part))
+            try:
+                hadoop.io.IOUtils.copyBytes(content, report, settings, False)
+            finally:
+                content.close()
+    finally:
+        report.close()
+    write_to.rename(unfinished, hadoop.fs.Path(f"{out}/report.txt"))
     return out

@@ -31,7 +31,8 @@ def _folder_path(spark: SparkSession, folder: str) -> str:
 
 def _decoded(name: str) -> Column:
     """File metadata has names percent-encoded, with ``+`` as it is."""
-    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+    return F.when(F.contains(F.col(name), F.lit("%")), decoded).otherwise(F.col(name))
 
 
 def scan_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -50,4 +51,6 @@ def scan_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     )
     top = F.lit(_folder_path(spark, folder))
     below = F.substr("source_path", F.instr("source_path", top) + F.length(top))
-    return scanned.where(~below.rlike("(^|/)[_.]"))
+    # Names are looked at closely only where a quick test finds one that could be hidden.
+    path = F.col("source_path")
+    return scanned.where(~((F.contains(path, F.lit("/_")) | F.contains(path, F.lit("/."))) & below.rlike("(^|/)[_.]")))
