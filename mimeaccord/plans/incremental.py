@@ -1,34 +1,19 @@
-"""Incremental verdicts and agreement counts, kept current batch by batch.
-
-A :class:`VerdictStore` is a folder of log-structured verdict state:
-
-* **parts**, each a Parquet table with one row per path and, per compared tool, that tool's
-  last record stamped with its input order (``struct(received_at, run_id, file_name,
-  line_no, value)``), null where the tool has none. Stamps merge with ``max``, so the
-  current verdicts are the per-path maximum over all parts, whatever their order;
-* ``counts``: ``pair, n`` for the current verdicts;
-* ``commits/<batch>-<attempt>/``: a one-row JSON record naming the batch, the last
-  ``received_at`` it has read, the tools and property compared, and the parts, counts and
-  withdrawn runs that now hold.
-
-A run continues from that ``received_at``, itself included: output that arrived later, or at
-the same moment, is read whatever the batches were before. Reading a record twice changes
-nothing, because stamps merge with ``max``.
-
-A batch adds one part. Parts are merged when the one before is not at least
-:data:`GROWTH` times as large, so a large part is rewritten rarely and their number stays
-logarithmic. To update the counts, the previous stamps of the batch's paths are picked
-out by their range of paths and a semi join (broadcast when their size is checked to be
-small), and counts change by the difference between old and new agreement of those paths
-only, so a path can leave a pair as well as join it.
-
-Two changes need the history again. :meth:`VerdictStore.add_tool` reads what a tool reported
-before it was added. :meth:`VerdictStore.withdraw` takes runs back out: a stored verdict may
-have replaced an earlier one, so the paths that lose one are read again from the other runs.
-
-A batch is committed only after everything it wrote is complete; a batch that failed
-half way leaves an uncommitted version folder behind, which is never read. Versions that
-this store object wrote and that the last two commits no longer use are removed.
+"""Verdicts and agreement counts that are kept current, batch by batch.
+
+A store is a folder with one subfolder per batch. Each holds the whole result up to then:
+
+* ``verdicts``: one row per path and, per compared tool, that tool's last record stamped with its
+  input order (``struct(received_at, run_id, file_name, line_no, value)``), null where it has none;
+* ``counts``: ``pair, n`` for these verdicts;
+* ``mark``: the last ``received_at`` that was read, the tools, the property and the withdrawn runs' table. It is
+  written last, so a batch without one failed half way and is never read.
+
+A batch is one plain job: the verdicts of the batch before and those of the new records are put together,
+and the later stamp wins. A run continues from the marked ``received_at``, itself included: reading a record twice
+changes nothing.
+
+A tool that joins later brings the records it had before. Withdrawing runs reads the history again
+without them, as a stored verdict may have replaced an earlier one.
 """
 
 from __future__ import annotations
@@ -36,35 +21,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mimeaccord.functions.order import ORDER_COLUMNS
 from mimeaccord.operators.agreement import count_agreements
-from mimeaccord.operators.context import row_bytes, sized_lookup, within_broadcast_limits
+from mimeaccord.operators.context import sized_lookup
 from mimeaccord.operators.records import compared_records
 from mimeaccord.operators.verdicts import merge_stamped, numbered_tools, stamped_verdicts, unstamp
-from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels, tool_pairs
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels
 from mimeaccord.sources.tables import ident_lines, ident_runs
 from mimeaccord.workspace import new_work_dir
 
-# Largest number of batch paths that is broadcast instead of shuffled.
-BROADCAST_PATHS = 2_000_000
-# How much larger a part is than the next one, at least.
-GROWTH = 2
-
 # Before any arrival: the first of January of year 1, in microseconds.
 BEGINNING = -62_135_596_800_000_000
 # When the added tool joins the comparison in :func:`tool_backfill_job`, and its name.
 TOOL_ADDED_AT = datetime(2024, 9, 1, tzinfo=timezone.utc)
 ADDED_TOOL = "ffident"
 
-_COMMIT_SCHEMA = (
-    "batch long, read_until long, parts array<struct<path: string, rows: long>>, counts string, "
-    "tools array<string>, property string, withdrawn string"
-)
+_MARK = "batch long, folder string, read_until long, tools array<string>, property string, withdrawn string"
 
 
 def _moment(micros: int) -> Column:
@@ -72,146 +48,94 @@ def _moment(micros: int) -> Column:
 
 
 class VerdictStore:
-    """Verdict state and pair counts in ``root``, updated one committed batch at a time.
+    """The verdicts and pair counts in ``root``.
 
     ``tools`` and ``prop`` are those of a new store. One already in use keeps its own tools,
     added ones included; opening it for another property is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.prop = prop
-        self._last: dict | None = None
-        # Folders written by this object, and those that only the commit before the last one uses.
-        self._made: set[str] = set()
-        self._retired: set[str] = set()
-        last = self.last_commit()
-        if last and last["property"] not in (None, prop):
-            raise ValueError(f"the store in {root} compares {last['property']}, not {prop}")
-        self.tools = tuple(last and last["tools"] or tools)
-
-    @property
-    def names(self) -> list[str]:
-        """The state's column for each of the tools."""
-        return [f"tool_{i}" for i in range(len(self.tools))]
-
-    # -- commit log
-
-    def last_commit(self) -> dict | None:
-        """The newest committed batch, or None if nothing was committed yet."""
-        if self._last is not None:
-            return self._last
-        commits = f"{self.root}/commits"
-        files, path = self._located(commits)
-        if not files.exists(path):
-            return None
-        log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(commits)
-        rows = log.where(F.col("batch").isNotNull()).orderBy(F.col("batch").desc()).limit(1).collect()
-        self._last = rows[0].asDict(recursive=True) if rows else None
-        return self._last
-
-    def _commit(self, batch: int, read_until: int, parts: list[dict], counts: str, **changed: object) -> None:
-        """Make a batch hold; ``changed`` names other ``tools`` or ``withdrawn`` runs than before."""
-        settings = {"tools": list(self.tools), "property": self.prop, "withdrawn": self._last and self._last["withdrawn"]} | changed
-        record = {"batch": batch, "read_until": read_until, "parts": parts, "counts": counts, **settings}
-        frame = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
-        frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{batch:010d}-{uuid.uuid4().hex}")
-        used = {*(p["path"] for p in parts), counts, settings["withdrawn"]}
-        self._remove(self._retired)
-        self._retired = self._made - used
-        self._last = record
+        self.spark, self.root, self.prop = spark, root.rstrip("/"), prop
+        # Batch folders that this object has written.
+        self._made: list[str] = []
+        self.last = self._newest()
+        if self.last and self.last["property"] != prop:
+            raise ValueError(f"the store in {root} compares {self.last['property']}, not {prop}")
+        self.tools = tuple(self.last["tools"] if self.last else tools)
 
     def _located(self, folder: str) -> tuple:
         """The file system that holds ``folder``, and its path there."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _remove(self, folders: set[str]) -> None:
-        """Remove folders that this object has written."""
-        for folder in folders & self._made:
-            files, path = self._located(folder)
-            files.delete(path, True)
-            self._made.discard(folder)
-
-    def _write(self, frame: DataFrame, path: str) -> str:
-        frame.write.parquet(path)
-        self._made.add(path)
-        return path
-
-    # -- state
-
-    def _parts(self, parts: list[dict]) -> DataFrame:
-        """The rows of all ``parts``; those written before a tool was added have nulls for it."""
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [self.spark.read.parquet(p["path"]) for p in parts])
+    def _newest(self) -> Row | None:
+        """The mark of the last complete batch."""
+        files, path = self._located(self.root)
+        if not files.exists(path) or not files.globStatus(self._located(f"{self.root}/*/mark/_SUCCESS")[1]):
+            return None
+        marks = self.spark.read.schema(_MARK).json(f"{self.root}/*/mark")
+        return marks.orderBy(F.desc("batch")).first()
 
-    def _records(self, lines: DataFrame, tools: Sequence[str]) -> DataFrame:
-        """The compared records of ``lines``, without those of withdrawn runs."""
-        last = self.last_commit()
-        if last and last["withdrawn"]:
-            lines = lines.join(sized_lookup(self.spark.read.parquet(last["withdrawn"]))[0], "run_id", "left_anti")
-        return compared_records(lines, tools, self.prop, keep=ORDER_COLUMNS)
+    def _state(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.last['folder']}/verdicts")
 
     def verdicts(self) -> DataFrame:
         """``path`` and one plain verdict column per tool."""
-        last = self.last_commit()
-        if last is None:
-            fields = ", ".join(["path string", *[f"{n} string" for n in self.names]])
-            plain = self.spark.createDataFrame([], fields)
+        names = [f"tool_{i}" for i in range(len(self.tools))]
+        if self.last is None:
+            plain = self.spark.createDataFrame([], ", ".join(["path string", *[f"{n} string" for n in names]]))
         else:
-            plain = unstamp(merge_stamped(self._parts(last["parts"]), self.names), self.names)
-        return plain.select("path", *[F.col(n).alias(t) for n, t in zip(self.names, self.tools)])
+            plain = unstamp(self._state(), names)
+        return plain.select("path", *[F.col(n).alias(t) for n, t in zip(names, self.tools)])
 
     def counts(self) -> DataFrame:
         """``pair, n`` for pairs with at least one agreeing path."""
-        last = self.last_commit()
-        if last is None:
+        if self.last is None:
             return self.spark.createDataFrame([], "pair string, n long")
-        return self.spark.read.parquet(last["counts"]).where(F.col("n") > 0)
-
-    # -- one batch
+        return self.spark.read.parquet(f"{self.last['folder']}/counts")
+
+    def _stamps(self, lines: DataFrame, tools: Sequence[str], of: Sequence[str], withdrawn: str | None) -> DataFrame:
+        """The stamped verdicts that ``lines`` hold of the tools ``of``, with a column for each of ``tools``."""
+        if withdrawn:
+            lines = lines.join(sized_lookup(self.spark.read.parquet(withdrawn))[0], "run_id", "left_anti")
+        records, names = numbered_tools(compared_records(lines, of, self.prop, keep=ORDER_COLUMNS), tools)
+        return stamped_verdicts(records, names)
+
+    def _write(self, state: DataFrame, tools: Sequence[str], read_until: int | Observation, withdrawn: str | None) -> bool:
+        """Write a batch and make it hold; False, and nothing changes, if it has read no line."""
+        batch = self.last["batch"] + 1 if self.last else 0
+        folder = f"{self.root}/{batch:010d}-{uuid.uuid4().hex}"
+        state.write.parquet(f"{folder}/verdicts")
+        self._made.append(folder)
+        until = read_until.get["until"] if isinstance(read_until, Observation) else read_until
+        if until is not None:
+            names = [f"tool_{i}" for i in range(len(tools))]
+            verdicts = unstamp(self.spark.read.parquet(f"{folder}/verdicts"), names)
+            count_agreements(verdicts, names, labels=pair_labels(tools)).write.parquet(f"{folder}/counts")
+            self._mark(Row(batch=batch, folder=folder, read_until=until, tools=list(tools), property=self.prop, withdrawn=withdrawn))
+            self.tools = tuple(tools)
+        self._tidy()
+        return until is not None
+
+    def _mark(self, mark: Row) -> None:
+        self.spark.createDataFrame([mark], _MARK).coalesce(1).write.json(f"{mark['folder']}/mark")
+        self.last = mark
+
+    def _tidy(self) -> None:
+        """Remove what this object has written for earlier batches, but for the last one's predecessor, which may still be read."""
+        while len(self._made) > 2:
+            files, path = self._located(self._made.pop(0))
+            files.delete(path, True)
 
     def apply(self, lines: DataFrame) -> bool:
-        """Merge the records of ``lines`` (one batch) into the store and commit it; False if there are no lines.
-
-        The batch's stamped verdicts are written once and read back, which cuts the
-        lineage: the join and the next batches reuse them. What has been read and the size
-        of the batch's paths are observed during that write, so they cost no job.
-        """
-        last = self.last_commit()
-        batch = 0 if last is None else last["batch"] + 1
-        version = f"{self.root}/versions/{batch:010d}-{uuid.uuid4().hex}"
-        read, measured = Observation(), Observation()
+        """Merge the records of ``lines`` (one batch) into the store; False if there are no lines."""
+        read = Observation()
         seen = lines.observe(read, F.max(F.unix_micros("received_at")).alias("until"))
-        records, names = numbered_tools(self._records(seen, self.tools), self.tools)
-        stamped = stamped_verdicts(records, names)
-        sizes = [F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(stamped.select("path"))).alias("bytes")]
-        ends = [F.min("path").alias("first"), F.max("path").alias("last")]
-        delta = self._write(stamped.observe(measured, *sizes, *ends), f"{version}/delta")
-        until, size = read.get.get("until"), measured.get
-        if until is None:
-            return False
-        fresh = self.spark.read.parquet(delta)
-        parts = [*(last["parts"] if last else []), {"path": delta, "rows": size["rows"]}]
-        if last is None:
-            counts = count_agreements(unstamp(fresh, names), names, labels=pair_labels(self.tools))
-        else:
-            paths = fresh.select("path")
-            if within_broadcast_limits(size["rows"], size["bytes"], BROADCAST_PATHS):
-                paths = F.broadcast(paths)
-            near = self._parts(last["parts"]).where(F.col("path").between(F.lit(size["first"]), F.lit(size["last"])))
-            previous = merge_stamped(near.join(paths, "path", "left_semi"), names)
-            old = previous.select("path", *[F.col(n).alias(f"_old_{n}") for n in names])
-            new = fresh.select("path", *[F.col(n).alias(f"_new_{n}") for n in names])
-            changes = self._count_changes(new.join(old, "path", "left"))
-            counts = self.spark.read.parquet(last["counts"]).join(changes, "pair", "full_outer").select(
-                "pair", (F.coalesce("n", F.lit(0)) + F.coalesce("change", F.lit(0))).cast("long").alias("n")
-            )
-        counts_path = self._write(counts, f"{version}/counts")
-        self._commit(batch, until, self._folded(parts, version), counts_path)
-        return True
-
-    # -- changes that read the history again
+        withdrawn = self.last and self.last["withdrawn"]
+        state = self._stamps(seen, self.tools, self.tools, withdrawn)
+        if self.last:
+            state = merge_stamped(self._state().unionByName(state), [c for c in state.columns if c != "path"])
+        return self._write(state, self.tools, read, withdrawn)
 
     def add_tool(self, tool: str, lines: DataFrame) -> bool:
         """Compare ``tool`` as well, from its first record on; False if the store already does.
@@ -221,100 +145,31 @@ class VerdictStore:
         """
         if tool in self.tools:
             return False
-        last = self.last_commit() or {"batch": -1, "read_until": BEGINNING, "parts": []}
-        version = self._new_version(last)
+        until, withdrawn = (self.last["read_until"], self.last["withdrawn"]) if self.last else (BEGINNING, None)
         tools = (*self.tools, tool)
-        read = lines.where(F.col("received_at") <= _moment(last["read_until"]))
-        records, _ = numbered_tools(self._records(read, [tool]), tools)
-        names = [f"tool_{i}" for i in range(len(tools))]
-        earlier, rows = self._counted(stamped_verdicts(records, names), f"{version}/added-tool")
-        parts = [*last["parts"], {"path": earlier, "rows": rows}]
-        verdicts = unstamp(merge_stamped(self._parts(parts), names), names)
-        counts = self._write(count_agreements(verdicts, names, labels=pair_labels(tools)), f"{version}/counts")
-        self._commit(last["batch"] + 1, last["read_until"], parts, counts, tools=list(tools))
-        self.tools = tools
-        return True
+        state = self._stamps(lines.where(F.col("received_at") <= _moment(until)), tools, [tool], withdrawn)
+        if self.last:
+            stored = self._state().unionByName(state, allowMissingColumns=True)
+            state = merge_stamped(stored, [c for c in state.columns if c != "path"])
+        return self._write(state, tools, until, withdrawn)
 
     def withdraw(self, runs: DataFrame, lines: DataFrame) -> bool:
         """Correct the store as if no line of ``runs`` (``run_id``) had ever arrived.
 
-        False if all of them were withdrawn before. ``lines`` is the whole history, from which
-        verdicts that a withdrawn run had replaced come back. Lines of these runs that arrive
-        later are ignored.
+        False if all of them were withdrawn before. ``lines`` is the whole history, which is read again up
+        to where the store has got. Lines of these runs that arrive later are ignored.
         """
-        last = self.last_commit() or {"batch": -1, "read_until": BEGINNING, "parts": [], "withdrawn": None}
-        version = self._new_version(last)
         asked = runs.select(F.col("run_id").cast("long")).where("run_id IS NOT NULL").distinct()
-        if last["withdrawn"]:
-            before = self.spark.read.parquet(last["withdrawn"])
+        until = self.last["read_until"] if self.last else BEGINNING
+        if self.last and self.last["withdrawn"]:
+            before = self.spark.read.parquet(self.last["withdrawn"])
             if asked.join(before, "run_id", "left_anti").isEmpty():
                 return False
             asked = asked.union(before).distinct()
-        withdrawn = self._write(asked, f"{version}/withdrawn")
-        gone, _ = sized_lookup(self.spark.read.parquet(withdrawn))
-
-        read = lines.where(F.col("received_at") <= _moment(last["read_until"])).join(gone, "run_id", "left_anti")
-        records, names = numbered_tools(compared_records(read, self.tools, self.prop, keep=ORDER_COLUMNS), self.tools)
-        stamps = stamped_verdicts(records, names)
-        if last["parts"]:
-            stored = self._stamp_rows(self._parts(last["parts"]))
-            lost = self._write(stored.join(gone, "run_id", "left_semi").select("path").distinct(), f"{version}/lost")
-            restored = stamps.join(sized_lookup(self.spark.read.parquet(lost))[0], "path", "left_semi")
-            rows = stored.join(gone, "run_id", "left_anti").unionByName(self._stamp_rows(restored))
-            stamps = rows.groupBy("path").agg(*[F.max(F.when(F.col("tool") == n, F.col("stamp"))).alias(n) for n in names])
-        state, size = self._counted(stamps, f"{version}/corrected")
-        verdicts = unstamp(self.spark.read.parquet(state), names)
-        counts = self._write(count_agreements(verdicts, names, labels=pair_labels(self.tools)), f"{version}/counts")
-        self._commit(last["batch"] + 1, last["read_until"], [{"path": state, "rows": size}], counts, withdrawn=withdrawn)
-        return True
-
-    def _new_version(self, last: dict) -> str:
-        return f"{self.root}/versions/{last['batch'] + 1:010d}-{uuid.uuid4().hex}"
-
-    def _counted(self, frame: DataFrame, path: str) -> tuple[str, int]:
-        """``frame`` written to ``path``, and its number of rows."""
-        self._write(frame, path)
-        return path, self.spark.read.parquet(path).count()
-
-    def _stamp_rows(self, state: DataFrame) -> DataFrame:
-        """``path, tool, stamp, run_id``: one row per stored verdict."""
-        stamps = F.explode(F.array(*[F.struct(F.lit(n).alias("tool"), F.col(n).alias("stamp")) for n in self.names])).alias("_s")
-        rows = state.select("path", stamps).where("_s.stamp IS NOT NULL")
-        return rows.select("path", "_s.tool", "_s.stamp", F.col("_s.stamp.run_id").alias("run_id"))
-
-    def _folded(self, parts: list[dict], version: str) -> list[dict]:
-        """``parts``, the last ones merged into one if they are not much smaller than the one before."""
-        keep = len(parts) - 1
-        rows = parts[keep]["rows"]
-        while keep and parts[keep - 1]["rows"] < GROWTH * rows:
-            keep -= 1
-            rows += parts[keep]["rows"]
-        if keep == len(parts) - 1:
-            return parts
-        counted = Observation()
-        merged = merge_stamped(self._parts(parts[keep:]), self.names).observe(counted, F.count(F.lit(1)).alias("rows"))
-        # Sorted by path, so that batches of a few archives skip most of it.
-        path = self._write(merged.repartitionByRange("path").sortWithinPartitions("path"), f"{version}/merged")
-        return [*parts[:keep], {"path": path, "rows": min(rows, counted.get["rows"])}]
-
-    def _count_changes(self, touched: DataFrame) -> DataFrame:
-        """``pair, change``: agreements gained minus agreements lost by the touched paths."""
-
-        def was(n: str):
-            return F.col(f"_old_{n}").getField("value")
-
-        def now(n: str):
-            return F.greatest(f"_old_{n}", f"_new_{n}").getField("value")
-
-        changes = []
-        for i, (a, b) in enumerate(tool_pairs(self.names)):
-            before = F.coalesce((was(a) == was(b)).cast("int"), F.lit(0))
-            after = F.coalesce((now(a) == now(b)).cast("int"), F.lit(0))
-            changes.append(F.sum(after - before).alias(f"_c{i}"))
-        totals = touched.agg(*changes)
-        pairs = [F.struct(F.lit(p).alias("pair"), F.col(f"_c{i}").alias("change")) for i, p in enumerate(pair_labels(self.tools))]
-        rows = totals.select(F.explode(F.array(*pairs)).alias("_r"))
-        return rows.select("_r.pair", F.coalesce("_r.change", F.lit(0)).cast("long").alias("change"))
+        withdrawn = f"{self.root}/withdrawn-{uuid.uuid4().hex}"
+        asked.write.parquet(withdrawn)
+        read = lines.where(F.col("received_at") <= _moment(until))
+        return self._write(self._stamps(read, self.tools, self.tools, withdrawn), self.tools, until, withdrawn)
 
 
 def month_bounds(lines: DataFrame) -> list[datetime]:
@@ -336,7 +191,7 @@ def month_bounds(lines: DataFrame) -> list[datetime]:
 def run_batches(
     store: VerdictStore, lines: DataFrame, bounds: Sequence[datetime], stop_after: int | None = None
 ) -> int:
-    """Apply what has arrived since the last committed batch, in batches that end before each of ``bounds``.
+    """Apply what has arrived since the last complete batch, in batches that end before each of ``bounds``.
 
     ``stop_after`` ends the run after that many batches, as a stop between batches would.
     Returns the number of batches applied in this run.
@@ -345,12 +200,11 @@ def run_batches(
     for upper in sorted(bounds):
         if stop_after is not None and applied >= stop_after:
             break
-        last = store.last_commit()
         window = F.col("received_at") < F.lit(upper)
-        if last is not None:
-            if upper.timestamp() * 1_000_000 <= last["read_until"]:
+        if store.last is not None:
+            if upper.timestamp() * 1_000_000 <= store.last["read_until"]:
                 continue
-            window = window & (F.col("received_at") >= _moment(last["read_until"]))
+            window = window & (F.col("received_at") >= _moment(store.last["read_until"]))
         applied += store.apply(lines.where(window))
     return applied
 

@@ -17,7 +17,6 @@ from tests.compare import assert_same_bag, duckdb_rows, spark_rows
 def nothing_fits(monkeypatch):
     for module in (q, delivery, incremental):
         monkeypatch.setattr(module, "sized_lookup", lambda lookup, *args, **kwargs: (lookup, False))
-    monkeypatch.setattr(incremental, "within_broadcast_limits", lambda *sizes: False)
 
 
 @pytest.mark.parametrize(
