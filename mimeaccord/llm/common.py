@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mimeaccord.operators.context import sized_lookup
 from mimeaccord.workspace import new_work_dir
 
 # Bytes of a text that are split into words at a time, so a very long text needs little memory.
@@ -74,6 +75,22 @@ def text_blocks(data: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
     yield data[start:]
 
 
+def without_copies(docs: DataFrame) -> tuple[DataFrame, bool]:
+    """``docs`` with one row of those equal in ``doc_id`` and ``text``, and whether any id stands in several rows.
+
+    Only rows whose id is not unique are compared with each other; those without an id by their text.
+    """
+    ids = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if ids.isEmpty():
+        return docs, False
+    repeated, _ = sized_lookup(ids)
+    # Packed into one column, so that no name can clash.
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+    several = rows.join(repeated, same, "left_semi").withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "text"])
+    return rows.join(repeated, same, "left_anti").select("row.*").union(several.select("row.*")), True
+
+
 def ranked_in_groups(rows: DataFrame, group: str, key: str, rows_per_bucket: int = 2048) -> DataFrame:
     """``rows`` with ``_rank``: a gapless position from 0 within ``group``, in the order of a hash of ``key``.
 

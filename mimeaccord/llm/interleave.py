@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import batched
+from itertools import accumulate, batched
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mimeaccord.llm.common import ranked_in_groups, written
 from mimeaccord.operators.context import sized_lookup
@@ -106,15 +107,25 @@ def interleave(docs: DataFrame, weights: dict[str | None, float], source: str =
     table, _ = sized_lookup(written(slots, "block-order"))
     joined = ranked.join(table, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
     within = F.pmod(F.col("_rank"), F.lit(block_docs))
-    tail = F.lit(1 << 60) + F.pmod(F.xxhash64("source"), F.lit(1 << 20)) * F.lit(1 << 40) + F.col("_rank")
-    return joined.select("doc_id", "source", "block", "slot", F.coalesce(F.col("slot") * block_docs + within, tail).alias("position"))
+    # Sources without a weight follow one after the other.
+    last = [s for s in sorted(stored, key=str) if s not in blocks]
+    starts = accumulate((stored[s] * block_docs for s in last), initial=1 << 60)
+    tails = docs.sparkSession.createDataFrame(list(zip(last, starts)), StructType([StructField("_tail", rows.schema["source"].dataType), StructField("_start", LongType())]))
+    joined = joined.join(F.broadcast(tails), F.col("source").eqNullSafe(F.col("_tail")), "left")
+    position = F.coalesce(F.col("slot") * block_docs + within, F.col("_start") + F.col("_rank"))
+    return joined.select("doc_id", "source", "block", "slot", position.alias("position"))
 
 
 def in_mixed_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, sorted by their position in ``mix`` when written to files."""
-    small, _ = sized_lookup(mix.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position")))
-    placed = docs.join(small, docs["doc_id"] == F.col("_id"), "left")
-    return placed.repartitionByRange(F.col("_position")).sortWithinPartitions("_position").select(*[docs[f"`{c}`"] for c in docs.columns])
+    """The rows of ``docs``, sorted by their position in ``mix`` when written to files.
+
+    Rows that repeat a ``doc_id`` stay together; those without one come first.
+    """
+    places, _ = sized_lookup(mix.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("position").alias("position")))
+    # Packed into one column, so that no name of theirs can clash with those of the mix.
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    placed = rows.join(places, F.col("row.doc_id") == F.col("doc_id"), "left")
+    return placed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
 
 
 def stored_stretch(stretch_docs: int = STRETCH_DOCS) -> Column:

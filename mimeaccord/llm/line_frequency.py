@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mimeaccord.llm.common import written
+from mimeaccord.llm.common import without_copies, written
 from mimeaccord.operators.context import sized_lookup
 
 WHITE = " \\t\\n\\x0B\\f\\r"
@@ -83,18 +83,6 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.filter(normal_lines(text), lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
-def without_repeats(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """``rows`` with exact copies taken out, and whether any ``doc_id`` stands in several rows.
-
-    Only rows whose id is not unique are compared with each other.
-    """
-    ids = written(rows.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "repeated-ids")
-    if ids.isEmpty():
-        return rows, False
-    repeated, same = sized_lookup(ids)[0], F.col("doc_id").eqNullSafe(F.col("_id"))
-    return rows.join(repeated, same, "left_anti").union(rows.join(repeated, same, "left_semi").distinct()), True
-
-
 def common_lines(docs: DataFrame, least_docs: int = LINE_DOCS, ids_repeat: bool = True) -> DataFrame:
     """``host, line`` of lines in at least that many distinct documents of a host.
 
@@ -140,7 +128,7 @@ def judged(docs: DataFrame, host: str = "source", least_docs: int = LINE_DOCS, l
     the verdict that the row would have alone.
     """
     rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.col("text").cast("string").alias("text"))
-    once, ids_repeat = without_repeats(rows)
+    once, ids_repeat = without_copies(rows)
     removed = removed_chars(once, common_lines(once, least_docs, ids_repeat))
     removed = removed.select(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), "removed_chars")
     counts = text_counts(rows).withColumn("_text", F.xxhash64("text")).drop("text")

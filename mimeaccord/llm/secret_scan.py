@@ -49,10 +49,9 @@ MASK = "[secret]"
 BEFORE_CHARS = 48
 AFTER_CHARS = 24
 THRESHOLD = 0.5
-# Labelled findings per label that the forest is trained on, and documents the dictionary is taken from.
+# Labelled findings per label that the forest is trained on, and words in its dictionary.
 TRAIN_FINDINGS = 5000
-DICTIONARY_DOCS = 500
-DICTIONARY_WORDS = 400
+DICTIONARY_WORDS = 2000
 
 FEATURES = (
     "f_length", "f_transitions", "f_digits", "f_distinct", "f_dictionary",
@@ -62,11 +61,12 @@ FEATURES = (
 
 
 def findings(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id, path, occurrence, candidate, before, after`` for every candidate of every text.
+    """``doc_id, text_hash, path, occurrence, candidate, before, after`` for every candidate of every text.
 
-    ``occurrence`` counts a text's candidates from 0. Null and empty texts have none.
+    ``occurrence`` counts a text's candidates from 0. Null and empty texts have none. Rows that repeat a text
+    repeat its candidates.
     """
-    texts = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(path).cast("string").alias("path"), F.col("text").cast("string").alias("text"))
     found = texts.withColumn("_found", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("_found") > 0)
 
     def around(piece: Column, i: Column) -> Column:
@@ -77,15 +77,15 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
     # The text around the candidates: piece i stands before candidate i, piece i + 1 after it.
     cut = found.withColumn("_around", F.transform(F.split("text", CANDIDATE), around))
     parts = F.arrays_zip(F.col("_found").alias("c"), F.col("_around").alias("b"), F.slice("_around", 2, F.size("_around")).alias("a"))
-    rows = cut.select("doc_id", "path", F.posexplode(F.slice(parts, 1, F.size("_found"))).alias("occurrence", "_p"))
-    return rows.select("doc_id", "path", "occurrence", F.col("_p.c").alias("candidate"), F.col("_p.b.end").alias("before"), F.coalesce("_p.a.start", F.lit("")).alias("after"))
+    rows = cut.select("doc_id", "text_hash", "path", F.posexplode(F.slice(parts, 1, F.size("_found"))).alias("occurrence", "_p"))
+    return rows.select("doc_id", "text_hash", "path", "occurrence", F.col("_p.c").alias("candidate"), F.col("_p.b.end").alias("before"), F.coalesce("_p.a.start", F.lit("")).alias("after"))
 
 
-def common_words(docs: DataFrame, sample: int = DICTIONARY_DOCS, words: int = DICTIONARY_WORDS) -> list[str]:
-    """The most frequent words of three or more letters in about ``sample`` documents."""
-    drawn = bounded_sample(docs.select("doc_id", "text", F.lit(1).alias("_all")), "_all", "doc_id", sample)
-    split = drawn.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    return [r["word"] for r in split.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+def common_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
+    """The words of three or more letters that stand in most documents, the most frequent first."""
+    split = F.array_distinct(F.split(F.lower("text"), "[^a-z]+"))
+    counts = docs.select(F.explode(F.filter(split, lambda w: F.length(w) > 2)).alias("word")).groupBy("word").count()
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 def refers() -> Column:
@@ -152,14 +152,14 @@ def train(labelled: DataFrame, dictionary: list[str], per_label: int = TRAIN_FIN
 
 
 def judged(found: DataFrame, model: SecretModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, occurrence, candidate, probability, is_secret`` for every finding."""
+    """``doc_id, occurrence, candidate, probability, is_secret, text_hash`` for every finding."""
     rows = described(found, model.dictionary)
     if model.forest is None:
         rows = rows.withColumn("probability", F.lit(model.only))
     else:
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(rows)
         rows = model.forest.transform(vectors.drop("probability")).withColumn("probability", vector_to_array("probability")[1])
-    return rows.select("doc_id", "occurrence", "candidate", "probability", (F.col("probability") >= threshold).alias("is_secret"))
+    return rows.select("doc_id", "occurrence", "candidate", "probability", (F.col("probability") >= threshold).alias("is_secret"), "text_hash")
 
 
 def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = None) -> DataFrame:
@@ -176,13 +176,17 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
 def masked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``docs`` with every confirmed secret in ``text`` replaced by :data:`MASK`.
 
-    A string confirmed once in a document is masked wherever it is a candidate there.
+    A string confirmed once in a document is masked wherever it is a candidate there. Rows are
+    matched by id and text together, so those without ``doc_id``, and all copies of a row, are masked too.
     """
-    confirmed = verdicts.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("candidate").alias("_secrets"))
+    confirmed = verdicts.where("is_secret").groupBy("doc_id", "text_hash").agg(F.collect_set("candidate").alias("secrets"))
     secrets, _ = sized_lookup(written(confirmed, "secrets"))
-    joined = docs.join(secrets, docs["doc_id"] == F.col("_id"), "left")
-    around, found = F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    kept = F.transform(found, lambda c: F.when(F.array_contains("_secrets", c), F.lit(MASK)).otherwise(c))
+    # Packed into one column, so that no name of theirs can clash with those of the secrets.
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    joined = rows.join(secrets, same, "left")
+    around, found = F.split("row.text", CANDIDATE), F.regexp_extract_all("row.text", F.lit(CANDIDATE), F.lit(0))
+    kept = F.transform(found, lambda c: F.when(F.array_contains("secrets", c), F.lit(MASK)).otherwise(c))
     clean = F.array_join(F.zip_with(around, kept, lambda a, c: F.concat(a, F.coalesce(c, F.lit("")))), "")
-    text = F.when(F.col("_secrets").isNull(), docs["text"]).otherwise(clean)
-    return joined.select(*[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns])
+    text = F.when(F.col("secrets").isNull(), F.col("row.text")).otherwise(clean)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
