@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mimeaccord.llm import interleave, packing, passage_quality, secret_scan, simhash
-from mimeaccord.llm.common import written
+from mimeaccord.llm.common import without_copies, written
 from mimeaccord.llm.queries import default_tokenizer
 from mimeaccord.operators.context import sized_lookup
 from mimeaccord.sources.tables import read_table
@@ -26,10 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that repeat one with a smaller ``doc_id``; rows without an id stay."""
+    """Without the documents that repeat one with a smaller ``doc_id``, and without copies of a row.
+
+    Rows without an id stay, one for each text.
+    """
     groups = simhash.duplicate_groups(docs, shingle_words=3, max_distance=2)
     copies = written(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(sized_lookup(copies)[0], "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(sized_lookup(copies)[0], "doc_id", "left_anti").select(docs.columns)
+    return without_copies(kept)[0]
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
