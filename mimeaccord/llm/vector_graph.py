@@ -80,16 +80,24 @@ def sampled_centres(units: DataFrame) -> dict[str, np.ndarray]:
 
 def placed(units: DataFrame, centres: dict[str, np.ndarray], probes: int) -> DataFrame:
     """``units`` with ``cells``, numbers of the nearest centres, nearest first, and those of the same dense group."""
-    groups = {s: c @ c.T >= SAME_GROUP for s, c in centres.items()}
 
     def near(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups: dict[tuple[str, int], np.ndarray] = {}
         for frame in frames:
             cells = pd.Series([None] * len(frame), index=frame.index, dtype=object)
-            for space, part in frame.groupby("space"):
-                order = np.argsort(-(_matrix(part["unit"]) @ centres[space].T), axis=1)
-                for at, row in zip(part.index, order):
-                    more = np.flatnonzero(groups[space][row[0]])
-                    cells[at] = [*row[:probes], *more[~np.isin(more, row[:probes])]]
+            for space, whole in frame.groupby("space"):
+                every = centres[space]
+                for at in range(0, len(whole), BLOCK):
+                    part = whole.iloc[at : at + BLOCK]
+                    cosines = _matrix(part["unit"]) @ every.T
+                    for row, found in zip(part.index, cosines):
+                        nearest = np.argpartition(-found, probes - 1)[:probes] if probes < len(found) else np.arange(len(found))
+                        nearest = nearest[np.argsort(-found[nearest], kind="stable")]
+                        first = (space, int(nearest[0]))
+                        if first not in groups:
+                            groups[first] = np.flatnonzero(every @ every[first[1]] >= SAME_GROUP)
+                        more = groups[first]
+                        cells[row] = [*nearest, *more[~np.isin(more, nearest)]]
             yield frame.assign(cells=cells)
 
     return units.mapInPandas(near, "space string, unit array<double>, id long, copies long, cells array<int>")
@@ -194,41 +202,69 @@ def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def searched(units: DataFrame, graph: DataFrame, threshold: float, exhaustive: bool = False) -> DataFrame:
-    """Rows ``id, n, other``: vectors found for ``id`` in one cell (``n``), or a link to ``other``.
+    """Rows ``id, n, other``: vectors found to be linked with ``id`` in one cell (``n``), or a link to ``other``.
 
-    Each vector is kept in its nearest cell alone, so every pair is found once. An
-    ``exhaustive`` search compares with all vectors of a cell instead of walking the graph.
+    Each vector is kept in its nearest cell alone. A pair found from either end counts for both: where two
+    vectors are searched for in each other's cells, the cell with the lower number decides.
+    An ``exhaustive`` search compares with all vectors of a cell instead of walking the graph.
     """
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("id", ignore_index=True)
         base = frame[frame["home"]]
-        ids, copies, units_ = base["id"].to_numpy(), base["copies"].to_numpy(), _matrix(base["unit"]) if len(base) else None
-        out = [pd.DataFrame({"id": [], "n": [], "other": []}, dtype="Int64")]
+        if not len(base):
+            return pd.DataFrame({"id": [], "n": [], "other": []}, dtype="Int64")
+        ids, copies, units_, cell = base["id"].to_numpy(), base["copies"].to_numpy(), _matrix(base["unit"]), int(base["cell"].iloc[0])
+        counts, out = np.zeros(len(ids), np.int64), []
 
         def local(links: np.ndarray) -> np.ndarray:
             at = np.searchsorted(ids, links)
             return at[(at < len(ids)) & (ids[np.minimum(at, len(ids) - 1)] == links)]
 
-        if units_ is not None:
-            table = None if exhaustive else _Links([local(np.asarray(x)) for x in base["links"]])
-            for at in range(0, len(frame), BLOCK):
-                part = frame.iloc[at : at + BLOCK]
-                asked = part["id"].to_numpy()
-                if table is None:
-                    found = _matrix(part["unit"]) @ units_.T >= threshold
-                else:
-                    found = _walk(_matrix(part["unit"]), [local(np.append(x, i)) for x, i in zip(part["links"], asked)], units_, table, threshold)
-                found &= asked[:, None] != ids[None, :]
-                who, what = np.nonzero(found)
-                if len(who):
-                    some = np.unique(who)
-                    out.append(pd.DataFrame({"id": asked[some], "n": (found @ copies)[some], "other": pd.NA}).astype("Int64"))
-                    a, b = _joined(asked[who], ids[what])
-                    out.append(pd.DataFrame({"id": a, "n": pd.NA, "other": b}).astype("Int64"))
-        return pd.concat(out)
-
-    rows = units.join(graph, "id").select("space", "unit", "id", "copies", "links", F.posexplode("cells").alias("at", "cell"))
+        table = None if exhaustive else _Links([local(np.asarray(x)) for x in base["links"]])
+
+        def found(part: pd.DataFrame) -> np.ndarray:
+            if table is None:
+                return _matrix(part["unit"]) @ units_.T >= threshold
+            starts = [local(np.append(x, i)) for x, i in zip(part["links"], part["id"])]
+            return _walk(_matrix(part["unit"]), starts, units_, table, threshold)
+
+        def link(asked: np.ndarray, pairs: np.ndarray) -> None:
+            who, what = np.nonzero(pairs)
+            if len(who):
+                a, b = _joined(asked[who], ids[what])
+                out.append(pd.DataFrame({"id": a, "n": pd.NA, "other": b}).astype("Int64"))
+
+        # Within the cell: a bit for every two vectors, so that each can be looked up from its other end.
+        bits = np.concatenate([np.packbits(found(base.iloc[at : at + BLOCK]), axis=1) for at in range(0, len(ids), BLOCK)])
+        for at in range(0, len(ids), BLOCK):
+            own = np.arange(at, min(at + BLOCK, len(ids)))
+            pairs = np.unpackbits(bits[own], axis=1, count=len(ids)).astype(bool)
+            pairs |= np.unpackbits(bits[:, at // 8 : -(-(at + BLOCK) // 8)], axis=1)[:, : len(own)].T.astype(bool)
+            pairs[np.arange(len(own)), own] = False
+            counts[own] += pairs @ copies
+            link(ids[own], pairs)
+
+        # From other cells: pairs that the asking vector's own cell decides are left to it.
+        guests = frame[~frame["home"]]
+        asks_there: dict[int, list[int]] = {}
+        for i, cells in enumerate(base["cells"]):
+            for other in cells:
+                if other < cell:
+                    asks_there.setdefault(int(other), []).append(i)
+        for at in range(0, len(guests), BLOCK):
+            part = guests.iloc[at : at + BLOCK]
+            asked, pairs = part["id"].to_numpy(), found(part)
+            for i, cells in enumerate(part["cells"]):
+                pairs[i, asks_there.get(int(cells[0]), [])] = False
+            counts += part["copies"].to_numpy() @ pairs
+            some = np.flatnonzero(pairs.any(1))
+            out.append(pd.DataFrame({"id": asked[some], "n": (pairs @ copies)[some], "other": pd.NA}).astype("Int64"))
+            link(asked, pairs)
+        some = np.flatnonzero(counts)
+        return pd.concat([pd.DataFrame({"id": ids[some], "n": counts[some], "other": pd.NA}).astype("Int64"), *out])
+
+    rows = units.join(graph, "id").select("space", "unit", "id", "copies", "links", "cells", F.posexplode("cells").alias("at", "cell"))
     cells = rows.withColumn("home", F.col("at") == 0).groupBy("space", "cell")
     return cells.applyInPandas(search, "id long, n long, other long")
 
