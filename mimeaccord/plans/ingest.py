@@ -10,6 +10,8 @@ arrival, so later jobs read only the columns, table and days they need.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -72,10 +74,17 @@ def ingest_records(spark: SparkSession, lines: DataFrame, target_dir: str) -> st
     return target_dir
 
 
-def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """Everything written under ``target_dir`` so far, or None before the first write."""
+def read_ingested(spark: SparkSession, target_dir: str, days: list[date]) -> DataFrame | None:
+    """What has been written under ``target_dir`` for these arrival days, or None if there is nothing.
+
+    Only the folders of these days are listed, however many others the tables have.
+    """
+    if not days:
+        return None
+    names = ",".join(sorted(day.isoformat() for day in days))
     try:
-        return spark.read.schema(INGESTED_SCHEMA).parquet(target_dir)
+        reader = spark.read.schema(INGESTED_SCHEMA).option("basePath", target_dir)
+        return reader.parquet(f"{target_dir}/table=*/received_date={{{names}}}")
     except AnalysisException:
         return None
 

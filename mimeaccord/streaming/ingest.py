@@ -27,10 +27,10 @@ def ingest_batch(spark: SparkSession, target_dir: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("received_date", utc_day(F.col("received_at")))
-        existing = read_ingested(spark, target_dir)
+        days = [r["received_date"] for r in dated.select("received_date").distinct().collect()]
+        existing = read_ingested(spark, target_dir, days)
         if existing is not None:
-            days = [r["received_date"] for r in dated.select("received_date").distinct().collect()]
-            seen = existing.where(F.col("received_date").isin(days)).select(*LINE_KEY, "received_date")
+            seen = existing.select(*LINE_KEY, "received_date")
             dated = dated.join(seen, [*LINE_KEY, "received_date"], "left_anti")
         # Laid out last, so that a day is written as a few files.
         fresh = arranged_distinct(spark, dated.select(batch.columns))
