@@ -26,40 +26,67 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
     ),
+    "apache-1.1": ("The Apache Software License, Version 1.1", "Licensed under the Apache License, Version 1.1."),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     "gpl-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-        "SPDX-License-Identifier: GPL-3.0",
     ),
     "gpl-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-        "SPDX-License-Identifier: GPL-2.0",
     ),
-    "lgpl": (
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: LGPL-2.1",
+    "agpl-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    "lgpl-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    "lgpl-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Released under the BSD License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "mpl-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
     ),
+    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "mpl-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",),
+    "epl-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",),
+    "epl-1.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",),
     "cc-by": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
+# Identifiers of the families in "SPDX-License-Identifier:" lines.
+IDENTIFIERS: dict[str, str] = {
+    "apache-2.0": "Apache-2.0",
+    "apache-1.1": "Apache-1.1",
+    "mit": "MIT",
+    "isc": "ISC",
+    "gpl-3.0": "GPL-3.0 GPL-3.0-only GPL-3.0-or-later",
+    "gpl-2.0": "GPL-2.0 GPL-2.0-only GPL-2.0-or-later",
+    "agpl-3.0": "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later",
+    "lgpl-3.0": "LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later",
+    "lgpl-2.1": "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later",
+    "bsd": "BSD-2-Clause BSD-3-Clause",
+    "mpl-2.0": "MPL-2.0",
+    "mpl-1.1": "MPL-1.1",
+    "epl-2.0": "EPL-2.0",
+    "epl-1.0": "EPL-1.0",
+    "cc-by": "CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0",
+}
+for _family, _names in IDENTIFIERS.items():
+    NOTICES[_family] += tuple(f"SPDX-License-Identifier: {name}" for name in _names.split())
 
 UNKNOWN = "unknown"
 # Documents that ordinary text for training comes from, and paragraphs drawn from them (about).
@@ -87,6 +114,11 @@ def _grams(words: list[str]) -> set[str]:
 LONGEST = max(len(_words(n)) for notices in NOTICES.values() for n in notices)
 
 
+def _versions(words: list[str]) -> set[str]:
+    """The places where a notice names a version, each with the word before it."""
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if any(c.isdigit() for c in b)}
+
+
 @dataclass
 class LicenceModel:
     """``weights`` has a row per n-gram of ``index`` and a column per family, :data:`UNKNOWN` last."""
@@ -99,7 +131,16 @@ class LicenceModel:
 
     def __post_init__(self) -> None:
         self.first = frozenset(g for g in self.index if " " not in g)
-        self.templates = {f: [_grams(_words(n)) for n in notices] for f, notices in NOTICES.items()}
+        self.templates = {f: [(_grams(_words(n)), _versions(_words(n))) for n in notices] for f, notices in NOTICES.items()}
+        # Notices of two words, which hold one phrase only.
+        self.short = frozenset(" ".join(_words(n)) for notices in NOTICES.values() for n in notices if len(_words(n)) == 2)
+
+    def _worth_a_look(self, known: set[str]) -> bool:
+        return sum(" " in g for g in known) >= FEWEST_PHRASES or not self.short.isdisjoint(known)
+
+    def _match(self, family: str, known: set[str]) -> tuple[float, int]:
+        """The largest share of one of the family's notices in ``known``, its version included, and the notice's length."""
+        return max((len(grams & known) / len(grams) if versions <= known else 0.0, len(grams)) for grams, versions in self.templates[family])
 
     def known(self, words: list[str]) -> set[str]:
         """The paragraph's n-grams that the classifier knows; all their words are known ones."""
@@ -122,18 +163,20 @@ class LicenceModel:
         """``(family, probability, similarity, length)``, or None for ordinary text.
 
         ``similarity`` is the largest share of one of the family's notices that ``words``
-        hold, and ``length`` that notice's number of n-grams. :data:`FEWEST_PHRASES` known
-        phrases are needed to look at a text.
+        hold, and ``length`` that notice's number of n-grams. It is 0 if the notice's version is not
+        there, or if a notice of another family is closer: licences differ in a few words only.
         """
         known = self.known(words)
-        if sum(" " in g for g in known) < FEWEST_PHRASES:
+        if not self._worth_a_look(known):
             return None
         chances = self.chances(known)
         best = int(np.argmax(chances))
         if self.families[best] == UNKNOWN:
             return None
         family = self.families[best]
-        return family, float(chances[best]), *max((len(t & known) / len(t), len(t)) for t in self.templates[family])
+        share, length = self._match(family, known)
+        closest = max(self._match(f, known)[0] for f in self.templates)
+        return family, float(chances[best]), share if share >= closest else 0.0, length
 
     def notices(self, text: str) -> list[tuple[int, str, float, float]]:
         """``(line, family, probability, similarity)`` of each notice in ``text``, by its first line.
@@ -154,7 +197,7 @@ class LicenceModel:
                     break
                 reach = reach + more[: LONGEST - 1 - len(reach) + begun]
                 ends.append(len(reach))
-            if ends and sum(" " in g for g in self.known(reach)) >= FEWEST_PHRASES:
+            if ends and self._worth_a_look(self.known(reach)):
                 for further, end in enumerate(ends, 1):
                     if notice := self.notice(reach[:end]):
                         found.append((further * LINE_GRAMS / notice[3] - notice[2], first, first + further, notice))
