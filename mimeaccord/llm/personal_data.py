@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,7 +80,8 @@ _WORD = "|".join(_DIGIT_WORDS)
 _ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|uk|at|ch|it|nl"
 _BRACKETED = r"[\[({{<]\s{{0,3}}{0}\s{{0,3}}[\])}}>]"
 _DOT = rf"(?:\s+dot\s+|\s{{0,3}}{_BRACKETED.format('(?:dot|[.])')}\s{{0,3}})"
-_HOST = rf"(?=(?:[a-z0-9-]+(?:{_DOT}|[.])){{1,5}}(?:{_ENDINGS})\b)"
+# With two dots spelled out or more, any ending will do.
+_HOST = rf"(?=(?:[a-z0-9-]+(?:{_DOT}|[.])){{1,5}}(?:{_ENDINGS})\b|(?:[a-z0-9-]+{_DOT}){{2,5}}[a-z]{{2,}}\b)"
 _ALIKE = r"[Ͱ-ԯɡ！-～\U0001d400-\U0001d7ff]"
 _DISGUISES = re.compile(
     rf"(?P<at>\s{{0,3}}{_BRACKETED.format('(?:at|@)')}\s{{0,3}}|(?<=\w)\s+at\s+{_HOST})"
@@ -138,7 +139,10 @@ class Rewritten:
 
 
 def disguised_spans(text: str, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans that :func:`written_spans` (``known``) has not found: disguised, or run together with other digits."""
+    """Spans that :func:`written_spans` (``known``) has not found: disguised, or run together with other digits.
+
+    They overlap no other span of their kind, but may go beyond a written one that is only a part of them.
+    """
     found: dict[str, list[Span]] = {
         "email": [],
         "ip": [],
@@ -151,11 +155,12 @@ def disguised_spans(text: str, known: dict[str, list[Span]]) -> dict[str, list[S
             found[kind] += map(plain.back, spans)
     added: dict[str, list[Span]] = {}
     for kind in KINDS:
-        taken, added[kind] = sorted(known[kind]), []
-        for span in sorted(set(found[kind])):
-            at = bisect_right(taken, span)
-            if not ((at and taken[at - 1][1] > span[0]) or (at < len(taken) and taken[at][0] < span[1])):
-                taken.insert(at, span)
+        written, taken, added[kind] = set(known[kind]), sorted(known[kind]), []
+        for span in sorted(set(found[kind]) - written):
+            start, end = span
+            first, last = bisect_right(taken, start, key=lambda s: s[1]), bisect_left(taken, end, key=lambda s: s[0])
+            if all(s in written and start <= s[0] and s[1] <= end for s in taken[first:last]):
+                taken[first:last] = [span]
                 added[kind].append(span)
     return added
 
