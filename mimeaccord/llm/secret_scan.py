@@ -44,6 +44,16 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{TOKEN}|{LONG})|{VALUE}"
 REFERENCE = r"^(?:[A-Za-z_][\w.]*[(\[].*|[$]?[{(].*|[$][A-Za-z_]\w*|(?i:none|null|nil|true|false|undefined))$"
 HARMLESS_NAME = r"(?i)(sha-?[0-9]*|md5|checksum|digest|commit|revision|uuid|guid|example|sample|card|phone|isbn)\W*$"
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([/_.-]|$)"
+# What people write where a secret would stand.
+PLACEHOLDERS = (
+    "changeme", "your-api-key", "YOUR_TOKEN_HERE", "xxxxxxxxxxxxxxxx", "example-secret", "<password>", "********", "insert_key_here",
+    "dummy", "placeholder", "REDACTED", "todo", "sample-token-1234", "test-password",
+)
+PLACEHOLDER = r"(?i)(change[ _-]?me|your[ _-]|_here|x{4,}|example|<.*>|\*{3,}|\.{3,}|insert|dummy|placeholder|redacted|todo|sample|^test)"
+# Capital and small letters and digits, as in most keys and few other strings.
+MIXED = r"(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])"
+# What generated secrets are assigned to.
+ASSIGNMENTS = ('api_key = "', "password: ", "export SECRET_TOKEN=", "'access-key' => '", "Authorization: Bearer ", '"passwd": "')
 MASK = "[secret]"
 
 BEFORE_CHARS = 48
@@ -56,7 +66,7 @@ DICTIONARY_WORDS = 2000
 FEATURES = (
     "f_length", "f_transitions", "f_digits", "f_distinct", "f_dictionary",
     "f_test_path", "f_in_path", "f_credential", "f_assigned", "f_harmless", "f_quoted",
-    "f_token", "f_reference",
+    "f_token", "f_reference", "f_placeholder",
 )
 
 
@@ -118,17 +128,48 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "f_quoted": flag(F.col("after").rlike("^[\"']")),
         "f_token": flag(text.rlike(f"^{TOKEN}$")),
         "f_reference": flag(refers()),
+        "f_placeholder": flag(text.rlike(PLACEHOLDER)),
     })
 
 
-def first_labels(found: DataFrame) -> DataFrame:
-    """``found`` with ``label``: 1 for values assigned to the name of a credential and for known tokens, else 0.
+def by_rule() -> Column:
+    """Whether a candidate is a known token or assigned to the name of a credential."""
+    named = F.col("before").rlike(CREDENTIAL_NAME + r"\w*" + ASSIGNED)
+    return F.coalesce(F.col("candidate").rlike(f"^{TOKEN}$") | (named & ~refers()), F.lit(False))
+
+
+def generated(found: DataFrame, dictionary: list[str], sample: int = TRAIN_FINDINGS) -> DataFrame:
+    """Findings whose ``label`` is known because they were made: strings set into the surroundings of about ``sample`` of ``found``.
 
-    First labels for a corpus that nobody has reviewed yet.
+    Random keys are secrets with and without a name before them; passwords made of words, and hexadecimal keys,
+    only with one, as many harmless strings look the same. Placeholders are none, whatever name they are assigned to.
     """
-    named = F.col("before").rlike(CREDENTIAL_NAME + r"\w*" + ASSIGNED)
-    secret = F.col("candidate").rlike(f"^{TOKEN}$") | (named & ~refers())
-    return found.withColumn("label", F.coalesce(secret, F.lit(False)).cast("double"))
+    place = bounded_sample(found.withColumn("_all", F.lit(1)), "_all", "candidate", sample)
+    seed = F.xxhash64(F.lit("made"), "doc_id", "text_hash", "occurrence")
+
+    def pick(values: list[str] | tuple[str, ...], salt: int) -> Column:
+        return F.get(F.split(F.lit("\n".join(values)), "\n"), F.pmod(F.xxhash64(seed, F.lit(salt)), F.lit(len(values))).cast("int"))
+
+    digest = F.sha2(seed.cast("string"), 256)
+    size = 16 + F.pmod(seed, F.lit(25)).cast("int")
+    key = F.substr(F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "x"), F.lit(1), size)
+    words = dictionary or ["word"]
+    password = F.concat(pick(words, 1), F.initcap(pick(words, 2)), F.pmod(seed, F.lit(1000)).cast("string"), pick(["", "!", "#", "$"], 3))
+    named = F.concat(F.right("before", F.lit(16)), F.lit(" "), pick(ASSIGNMENTS, 4))
+    made = [(key, F.col("before"), 1), (key, named, 1), (F.substr(digest, F.lit(1), size), named, 1), (password, named, 1), (pick(PLACEHOLDERS, 5), named, 0)]
+    kinds = F.explode(F.array(*[F.struct(c.alias("candidate"), b.alias("before"), F.lit(float(y)).alias("label")) for c, b, y in made])).alias("_m")
+    return place.select("doc_id", "text_hash", "path", "occurrence", "after", kinds).select("doc_id", "text_hash", "path", "occurrence", "_m.candidate", "_m.before", "after", "_m.label")
+
+
+def first_labels(found: DataFrame, dictionary: list[str]) -> DataFrame:
+    """Labelled findings for a corpus that nobody has reviewed yet: generated ones, and those of ``found`` by rule.
+
+    By rule alone, a lone key would be harmless and every placeholder a secret. The generated findings teach the
+    forest otherwise, and strings that may be lone keys have no label.
+    """
+    secret = by_rule() & ~F.col("candidate").rlike(PLACEHOLDER)
+    ruled = F.when(secret | ~F.col("candidate").rlike(MIXED), secret.cast("double"))
+    return found.withColumn("label", ruled).unionByName(generated(found, dictionary))
 
 
 @dataclass
@@ -168,8 +209,8 @@ def scan(docs: DataFrame, path: str = "source", labelled: DataFrame | None = Non
     ``labelled`` holds reviewed findings (the columns of :func:`findings` and ``label``);
     without it, the first labels are those of :func:`first_labels`.
     """
-    found = written(findings(docs, path), "secret-candidates")
-    model = train(first_labels(found) if labelled is None else labelled, common_words(docs))
+    found, words = written(findings(docs, path), "secret-candidates"), common_words(docs)
+    model = train(first_labels(found, words) if labelled is None else labelled, words)
     return judged(found, model)
 
 
