@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mimeaccord.llm.common import bounded_sample, written
 from mimeaccord.operators.context import sized_lookup
+from mimeaccord.workspace import new_work_dir
 
 # Names that secrets are assigned to; not "author", "secretary" or "tokenizer".
 CREDENTIAL_NAME = r"(?i)(token(?!i[sz])|secret(?!ar)|passw(or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz]))|credential)"
@@ -189,7 +190,11 @@ def train(labelled: DataFrame, dictionary: list[str], per_label: int = TRAIN_FIN
     if len(labels) < 2:
         return SecretModel(dictionary, None, labels[0] if labels else 0.0)
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=20, maxDepth=6, seed=5)
-    return SecretModel(dictionary, forest.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(rows)))
+    fitted = forest.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(rows))
+    # Read back without its training summary, which holds the session and cannot be sent to tasks.
+    path = new_work_dir(rows.sparkSession, "secret-forest")
+    fitted.save(path)
+    return SecretModel(dictionary, RandomForestClassificationModel.load(path))
 
 
 def judged(found: DataFrame, model: SecretModel, threshold: float = THRESHOLD) -> DataFrame:
