@@ -134,9 +134,11 @@ def test_shares_stay_exact_over_a_long_mix():
     weights = {"a": 0.6004, "b": 0.3994, "c": 0.0002}
     stored = {k: round(w * 50_000) for k, w in weights.items()}
     done = Counter()
-    for source, _, slot in interleave.fair_slots(interleave.blocks_per_period(weights, interleave.PERIOD), interleave.PERIOD, stored):
-        done[source] += 1
-        assert all(abs(done[k] - w * (slot + 1)) < 1.001 for k, w in weights.items())
+    for leg in interleave.legs(weights, stored):
+        for source, _, place in leg.placed(0, leg.slots):
+            done[source] += 1
+            at = sum(stored.values()) - sum(leg.left.values()) + place + 1
+            assert all(abs(done[k] - w * at) < 1.001 for k, w in weights.items())
     assert done == stored
 
 
