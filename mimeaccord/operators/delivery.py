@@ -7,13 +7,15 @@ is therefore spread over many tasks by its finer keys before it is reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mimeaccord.functions.lines import field_count, prepare_line
 from mimeaccord.operators.context import sized_lookup
 
 LINE_KEY = ("run_id", "file_name", "line_no")
+# Silence that ends a burst of deliveries.
+SESSION_GAP_MINUTES = 360
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -120,3 +122,31 @@ def container_completeness(records: DataFrame, runs: DataFrame, containers: Data
         files.alias("identified_files"),
         (F.col("declared_members").cast("long") - files).alias("gap"),
     )
+
+
+def delivery_sessions(records: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """``tool, first_received, last_received, records, silent_seconds``: each tool's bursts of output.
+
+    A burst ends where nothing arrives for more than ``gap_minutes`` (at least 1). ``silent_seconds`` is the
+    time since the tool's burst before, null for its first. Records without an arrival time are in no burst.
+
+    Arrivals are counted per minute first, so that what a tool's window holds grows with the
+    time covered and not with the records.
+    """
+    if gap_minutes < 1:
+        raise ValueError("bursts are told apart by a silence of a minute or more")
+    timed = records.where(F.col("received_at").isNotNull())
+    minutes = timed.groupBy("tool", F.date_trunc("minute", "received_at").alias("_minute")).agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"), F.count(F.lit(1)).alias("_records")
+    )
+    by_time = Window.partitionBy("tool").orderBy("_minute")
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_time))
+    starts = F.coalesce((silence > gap_minutes * 60_000_000).cast("int"), F.lit(1))
+    marked = minutes.withColumns({"_silence": silence, "_starts": starts})
+    numbered = marked.withColumn("_session", F.sum("_starts").over(by_time))
+    return numbered.groupBy("tool", "_session").agg(
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
+        F.sum("_records").alias("records"),
+        F.floor(F.max(F.when(F.col("_starts") == 1, F.col("_silence"))) / 1_000_000).alias("silent_seconds"),
+    ).drop("_session")

@@ -14,6 +14,8 @@ from mimeaccord.settings import DEFAULT_TOOLS
 
 # Relative standard deviation of the HyperLogLog++ sketch; 64 Ki registers.
 DISTINCT_RSD = 0.005
+# Binary logarithm of the entries in a Theta sketch: exact up to 65,536 files, then within about 0.4 %.
+SKETCH_LOG_ENTRIES = 16
 
 
 def approx_distinct_paths(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -21,6 +23,30 @@ def approx_distinct_paths(records: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     return records.agg(F.approx_count_distinct("path", rsd).cast("double").alias("files"))
 
 
+def daily_file_sketches(records: DataFrame) -> DataFrame:
+    """``day, files``: a Theta sketch of the distinct paths that arrived on each day.
+
+    At most half a megabyte a day. Once stored, the files of any span of days can be counted
+    from it, as by :func:`files_by_period`, without reading the records again.
+    """
+    return records.groupBy(F.to_date("received_at").alias("day")).agg(F.theta_sketch_agg("path", SKETCH_LOG_ENTRIES).alias("files"))
+
+
+def files_by_period(sketches: DataFrame, unit: str = "month") -> DataFrame:
+    """``period, files, returning``: distinct files per period, and those also in the period with deliveries before it.
+
+    ``sketches`` is a table of :func:`daily_file_sketches`; ``unit`` is one that ``date_trunc`` knows.
+    Records without an arrival time form a period of their own, a null one, with which nothing is compared.
+    """
+    period = F.date_trunc(unit, "day").cast("date").alias("period")
+    united = sketches.groupBy(period).agg(F.theta_union_agg("files", SKETCH_LOG_ENTRIES).alias("sketch"))
+    # One row per period: their number grows with the time covered only.
+    before = F.lag("sketch").over(Window.partitionBy(F.col("period").isNull()).orderBy("period"))
+    compared = united.withColumn("before", before)
+    returning = F.when(F.col("before").isNotNull(), F.theta_sketch_estimate(F.theta_intersection("sketch", "before")))
+    return compared.select("period", F.theta_sketch_estimate("sketch").alias("files"), F.coalesce(returning, F.lit(0)).cast("long").alias("returning"))
+
+
 def approx_agreement_counts(
     records: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, order: Sequence[str] = ORDER_COLUMNS
 ) -> DataFrame:

@@ -393,6 +393,11 @@ def extension_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.extension_mismatches(_verdicts(spark, folder))
 
 
+def delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """``tool, first_received, last_received, records, silent_seconds``: bursts and gaps in each tool's output."""
+    return delivery.delivery_sessions(_records(spark, folder, keep=("received_at",)))
+
+
 # ---------------------------------------------------------------- reliability
 
 
@@ -440,6 +445,12 @@ def approx_distinct_files(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_paths(_records(spark, folder, keep=()))
 
 
+def distinct_files_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """``period, files, returning``, from daily sketches that are stored first and can serve any other span."""
+    sketches = stored(estimates.daily_file_sketches(_records(spark, folder, keep=("received_at",))), "daily-file-sketches")
+    return estimates.files_by_period(sketches)
+
+
 def approx_agreement_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``pair, n``: agreement counts computed over 64-bit digests of paths and results."""
     return estimates.approx_agreement_counts(_compared(spark, folder))

@@ -600,3 +600,27 @@ SELECT traits, files, CAST(disputed AS BIGINT) AS disputed, share, share / (SELE
 FROM large l WHERE traits <> []
   AND NOT EXISTS (SELECT 1 FROM large s WHERE len(s.traits) < len(l.traits) AND list_has_all(l.traits, s.traits) AND s.share >= l.share)
 """
+
+DELIVERY_SESSIONS_SQL = _BASE + """
+, arrivals AS (
+  SELECT tool, received_at, epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY tool ORDER BY received_at) AS silence
+  FROM records WHERE received_at IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (silence IS NULL OR silence > 21600000000)
+            OVER (PARTITION BY tool ORDER BY received_at RANGE UNBOUNDED PRECEDING) AS session
+  FROM arrivals
+)
+SELECT tool, min(received_at) AS first_received, max(received_at) AS last_received, count(*) AS records,
+       max(silence) FILTER (silence > 21600000000) // 1000000 AS silent_seconds
+FROM numbered GROUP BY tool, session"""
+
+# Exact counts; the query estimates them beyond 65,536 files a month.
+DISTINCT_FILES_BY_MONTH_SQL = _BASE + """
+, months AS (
+  SELECT DISTINCT CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS period, path FROM records
+), ordered AS (
+  SELECT period, lag(period) OVER (ORDER BY period) AS before FROM (SELECT DISTINCT period FROM months WHERE period IS NOT NULL)
+)
+SELECT m.period, count(*) AS files, count(b.path) AS returning
+FROM months m LEFT JOIN ordered o ON m.period = o.period LEFT JOIN months b ON b.period = o.before AND b.path = m.path
+GROUP BY m.period"""

@@ -67,6 +67,8 @@ CASES = [
     ("disagreement_rules", q.disagreement_rules, sql.DISAGREEMENT_RULES_SQL),
     ("metadata_consolidation_job", h.metadata_consolidation_job, sql.METADATA_CONSOLIDATION_SQL),
     ("similar_archives", h.similar_archives, sql.SIMILAR_ARCHIVES_SQL),
+    ("delivery_sessions", q.delivery_sessions, sql.DELIVERY_SESSIONS_SQL),
+    ("distinct_files_by_month", q.distinct_files_by_month, sql.DISTINCT_FILES_BY_MONTH_SQL),
     ("extension_mismatches", q.extension_mismatches, sql.EXTENSION_MISMATCHES_SQL),
 ]
 
