@@ -125,3 +125,16 @@ def test_odd_rows_have_a_defined_result(spark):
     kept = repair.edited(table).where("edit != 'D'").select("role", "text").collect()
     assert [tuple(r) for r in kept] == [("user", "Hi."), ("assistant", "Hi.")]
     assert repair.reports(table.limit(0)).count() == 0 and repair.reports(table.limit(0), table).count() == 2
+
+
+@pytest.fixture()
+def many_talks(spark):
+    """More conversations than a batch of rows holds, all in one partition."""
+    ids = spark.range(repair.ROWS + 10).withColumnRenamed("id", "conv_id").coalesce(1)
+    turns = ids.selectExpr("conv_id", "explode(array(1L, 2L)) AS turn")
+    return turns.selectExpr("conv_id", "turn", "if(turn = 1, 'user', 'assistant') AS role", "concat('Line ', turn, '.') AS text")
+
+
+def test_every_conversation_is_reported_with_all_its_turns(many_talks):
+    found = repair.reports(many_talks).groupBy("audit", "cost").count().collect()
+    assert [tuple(r) for r in found] == [("KK", 0, repair.ROWS + 10)]
