@@ -138,3 +138,7 @@ def many_talks(spark):
 def test_every_conversation_is_reported_with_all_its_turns(many_talks):
     found = repair.reports(many_talks).groupBy("audit", "cost").count().collect()
     assert [tuple(r) for r in found] == [("KK", 0, repair.ROWS + 10)]
+
+
+def test_every_turn_has_its_edit(many_talks):
+    assert many_talks.exceptAll(repair.edited(many_talks).select("conv_id", "turn", "role", "text")).count() == 0
