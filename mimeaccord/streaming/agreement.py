@@ -1,19 +1,15 @@
 """Running per-pair agreement counts over a stream of tool output.
 
 Each compared tool's last record per path is kept in streaming state; a newer record
-replaces it, whatever the micro-batch it arrives in. When a path's verdicts change, the
-job emits ``+1`` for each pair the path starts agreeing on and ``-1`` for each pair it
-stops agreeing on, and a streaming aggregation sums those changes per pair, so each
-trigger publishes the whole counts table. State and progress live in the checkpoint
-folder: a restarted query resumes from the last committed batch without losing or
-counting a change twice.
-
-The state is a map from path to the last record of each tool, held in RocksDB (off the
-JVM heap), grouped by a hash bucket of the path. Python is called once per touched
-bucket rather than once per path. Records are parsed and filtered in the JVM; before the
-shuffle, each chunk of them is reduced to its last record per (path, tool), so a path in a
-large share of the rows does not fill one task. A bucket's chunks are applied to the state
-one after the other, so memory follows the size of a chunk, not of the micro-batch.
+replaces it, whatever the micro-batch it arrives in, and can withdraw an agreement. Each
+trigger counts the agreeing paths of all verdicts in the state and publishes the whole counts
+table. State and progress live in the checkpoint folder: a restarted query resumes from the
+last committed batch without losing or counting a change twice.
+
+The state is a streaming aggregation by path, held in RocksDB (off the JVM heap), so no path
+costs a call to Python. Records are reduced to the last of each (path, tool) before the
+shuffle, so a path in a large share of the rows does not fill one task. As a trigger reads the
+whole state, its time grows with the paths seen so far: few large triggers suit it better than many small ones.
 """
 
 from __future__ import annotations
@@ -24,124 +20,34 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from mimeaccord.functions.order import ORDER_COLUMNS
+from mimeaccord.operators.agreement import count_agreements
 from mimeaccord.operators.records import compared_records
-from mimeaccord.operators.verdicts import numbered_tools
-from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels, tool_pairs
+from mimeaccord.operators.verdicts import numbered_tools, stamped_verdicts, unstamp
+from mimeaccord.settings import DEFAULT_TOOLS, MIME, pair_labels
 from mimeaccord.sources.tables import stream_table
 from mimeaccord.workspace import new_work_dir
 
-_STAMP = (("received_us", "long"), ("run_id", "long"), ("file_name", "string"), ("line_no", "long"))
-_STAMP_COLUMNS = [name for name, _ in _STAMP]
-CHANGES_SCHEMA = "pair string, change long"
-# Default number of hash buckets of the path: the unit of grouping handed to Python.
-BUCKETS = 1024
+_STAMP_COLUMNS = ("received_us", "run_id", "file_name", "line_no")
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def state_schema(tools: Sequence[str]) -> str:
-    """Per tool: the stamp of its last record (arrival micros, run, file, line) and the result."""
-    cols = []
-    for t in tools:
-        cols += [f"{t}_{name} {kind}" for name, kind in _STAMP] + [f"{t}_result string"]
-    return ", ".join(cols)
-
-
 def last_of_each(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each chunk without the records that a later one of the same path and tool replaces."""
     for pdf in chunks:
-        yield pdf.sort_values(_STAMP_COLUMNS, kind="stable").drop_duplicates(["path", "tool"], keep="last")
+        # Most records have no rival in their chunk; only the others are sorted.
+        rivals = pdf.duplicated(["path", "tool"], keep=False)
+        last = pdf[rivals].sort_values(list(_STAMP_COLUMNS), kind="stable").drop_duplicates(["path", "tool"], keep="last")
+        yield pd.concat([pdf[~rivals], last]) if len(last) else pdf
 
 
-def latest_records(chunks: Iterator[pd.DataFrame]) -> dict[str, dict[str, tuple]]:
-    """``{path: {tool: (received_us, run_id, file_name, line_no, result)}}``, the last of each.
-
-    Each chunk is reduced with a sort before its rows are looked at one by one, so the
-    loop runs over distinct (path, tool) pairs per chunk. Python orders strings by code
-    point, which is the byte order of their UTF-8 form.
-    """
-    latest: dict[str, dict[str, tuple]] = {}
-    for last in last_of_each(chunks):
-        for path, tool, received_us, run_id, file_name, line_no, result in zip(
-            last["path"].tolist(),
-            last["tool"].tolist(),
-            last["received_us"].tolist(),
-            last["run_id"].tolist(),
-            last["file_name"].tolist(),
-            last["line_no"].tolist(),
-            last["result"].tolist(),
-        ):
-            record = (int(received_us), int(run_id), file_name, int(line_no), result)
-            by_tool = latest.setdefault(path, {})
-            current = by_tool.get(tool)
-            if current is None or record[:4] > current[:4]:
-                by_tool[tool] = record
-    return latest
-
-
-class VerdictChanges(StatefulProcessor):
-    """Keeps each path's last record per tool and emits agreement changes per pair."""
-
-    def __init__(self, tools: Sequence[str], labels: Sequence[str]):
-        self.tools = tuple(tools)
-        self.pairs = list(zip(tool_pairs(self.tools), labels))
-        self.width = len(_STAMP) + 1
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.verdicts = handle.getMapState("verdicts", "path string", state_schema(self.tools))
-
-    def _agreeing(self, verdicts: dict) -> set[str]:
-        return {
-            label
-            for (a, b), label in self.pairs
-            if verdicts.get(a) is not None and verdicts.get(b) is not None and verdicts[a][-1] == verdicts[b][-1]
-        }
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for chunk in rows:
-            yield from self._apply(latest_records(iter([chunk])))
-
-    def _apply(self, latest: dict[str, dict[str, tuple]]) -> Iterator[pd.DataFrame]:
-        labels: list[str] = []
-        changes: list[int] = []
-        for path, fresh in latest.items():
-            saved = self.verdicts.getValue((path,))
-            verdicts = {}
-            for i, t in enumerate(self.tools):
-                entry = None if saved is None else tuple(saved[i * self.width:(i + 1) * self.width])
-                verdicts[t] = None if entry is None or entry[0] is None else entry
-            before = self._agreeing(verdicts)
-            for tool, record in fresh.items():
-                if tool in verdicts and (verdicts[tool] is None or record[:4] > verdicts[tool][:4]):
-                    verdicts[tool] = record
-            flat: list = []
-            for t in self.tools:
-                flat += list(verdicts[t]) if verdicts[t] is not None else [None] * self.width
-            self.verdicts.updateValue((path,), tuple(flat))
-            after = self._agreeing(verdicts)
-            for label in sorted(after - before):
-                labels.append(label)
-                changes.append(1)
-            for label in sorted(before - after):
-                labels.append(label)
-                changes.append(-1)
-        if labels:
-            yield pd.DataFrame({"pair": labels, "change": pd.Series(changes, dtype="int64")})
-
-    def close(self) -> None:
-        pass
-
-
-def running_counts(
-    lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME, buckets: int = BUCKETS
-) -> DataFrame:
-    """Streaming ``pair, n``: the sum of agreement changes per pair."""
+def running_verdicts(lines: DataFrame, tools: Sequence[str] = DEFAULT_TOOLS, prop: str = MIME) -> tuple[DataFrame, list[str]]:
+    """Streaming ``path`` and one column per tool with its stamped last record, and the names of these columns."""
     numbered, names = numbered_tools(compared_records(lines, tools, prop, keep=ORDER_COLUMNS), tools)
     records = numbered.select(
-        F.pmod(F.xxhash64("path"), F.lit(buckets)).alias("bucket"),
         "path",
         "tool",
         F.unix_micros("received_at").alias("received_us"),
@@ -150,20 +56,20 @@ def running_counts(
         "line_no",
         "result",
     )
-    changes = records.mapInPandas(last_of_each, records.schema).groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=VerdictChanges(names, pair_labels(tools)),
-        outputStructType=CHANGES_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-    )
-    return changes.groupBy("pair").agg(F.sum("change").cast("long").alias("n"))
+    return stamped_verdicts(records.mapInPandas(last_of_each, records.schema), names, order=_STAMP_COLUMNS), names
+
 
+def publish_counts(output_dir: str, names: Sequence[str], labels: Sequence[str]):
+    """foreachBatch sink: each trigger's complete table into its own batch folder.
 
-def publish_counts(output_dir: str):
-    """foreachBatch sink: each trigger's complete table into its own batch folder."""
+    Pairs without an agreeing path are written with ``n = 0``, so no trigger's table is empty.
+    """
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
+    def publish(verdicts: DataFrame, batch_id: int) -> None:
         target = f"{output_dir}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        found = count_agreements(unstamp(verdicts, names), names, labels=labels)
+        every = verdicts.sparkSession.createDataFrame([(label, 0) for label in labels], "pair string, n long")
+        counts = found.union(every).groupBy("pair").agg(F.sum("n").alias("n"))
         counts.coalesce(1).write.mode("errorifexists").parquet(target)
 
     return publish
@@ -176,39 +82,44 @@ def start(
     available_now: bool = True,
     tools: Sequence[str] = DEFAULT_TOOLS,
     prop: str = MIME,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Start the counting query; ``available_now`` processes what has arrived, then stops.
 
+    The state is divided into ``buckets`` by path, by default as many as the session's shuffle partitions.
     A query is always restarted with the tools, property and buckets it was begun with.
     """
+    verdicts, names = running_verdicts(lines, tools, prop)
     writer = (
-        running_counts(lines, tools, prop, buckets)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish_counts(output_dir))
+        verdicts.writeStream.outputMode("complete")
+        .foreachBatch(publish_counts(output_dir, names, pair_labels(tools)))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(**trigger)
-    return _start_with_rocksdb(lines.sparkSession, writer)
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if buckets is not None:
+        settings["spark.sql.shuffle.partitions"] = str(buckets)
+    return _start_with(lines.sparkSession, writer, settings)
 
 
-def _start_with_rocksdb(spark: SparkSession, writer) -> StreamingQuery:
-    """Start with the RocksDB state store; the session's own setting is restored after.
+def _start_with(spark: SparkSession, writer, settings: dict[str, str]) -> StreamingQuery:
+    """Start with ``settings``; the session's own are restored after.
 
     A query takes its configuration from a copy of the session made when it starts
-    (and from its checkpoint on restart), so the setting applies to this query only.
+    (and from its checkpoint on restart), so the settings apply to this query only.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB_PROVIDER)
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         return writer.start()
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -118,6 +118,23 @@ def test_any_tool_names_work_in_every_form(spark, scratch, odd_tool_lines):
     assert dict(spark_rows(streaming_agreement.latest_counts(spark, out))) == ODD_COUNTS
 
 
+def test_streaming_state_is_one_row_per_path_and_agreements_can_be_withdrawn(spark, scratch):
+    """The lines are made up for the test."""
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "counts")
+    schema = "run_id long, file_name string, line_no long, line string, received_at timestamp"
+
+    def count_after(day, lines):
+        rows = [(1, "f", i, line, datetime(2024, 3, day, tzinfo=timezone.utc)) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(inbox)
+        query = streaming_agreement.start(spark.readStream.schema(schema).parquet(inbox), os.path.join(scratch, "checkpoint"), out)
+        query.awaitTermination()
+        kept = [(s["operatorName"], s["numRowsTotal"]) for s in query.lastProgress["stateOperators"]]
+        return kept, spark_rows(streaming_agreement.latest_counts(spark, out))
+
+    assert count_after(5, ["a\tdroid\tmime\tx", "a\ttika\tmime\tx", "b\tdroid\tmime\tx"]) == ([("stateStoreSave", 2)], [("droid-tika", 1)])
+    assert count_after(6, ["a\ttika\tmime\ty"]) == ([("stateStoreSave", 2)], [])
+
+
 def test_a_path_in_a_third_of_the_rows_is_reduced_before_the_shuffle():
     hot = pd.DataFrame({"path": ["p"] * 900 + [f"q{i}" for i in range(100)], "tool": "droid", "received_us": 1, "run_id": 1, "file_name": "f", "line_no": range(1000), "result": "x"})
     assert len(next(streaming_agreement.last_of_each(iter([hot])))) == 101
